@@ -1,0 +1,44 @@
+"""The views of the input tables that many jobs start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from callrank.operators.overlap import clean_training_rows
+from callrank.operators.validation import labelled_rows, valid_rows
+from callrank.sources.tables import read_table
+
+
+def raw_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training and hold-out tables as they are."""
+    return raw_train(spark, data_dir), read_table(spark, data_dir, "holdout_contacts")
+
+
+def raw_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table as it is."""
+    return read_table(spark, data_dir, "train_contacts")
+
+
+def labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows whose outcome is known, whatever their other fields hold."""
+    return labelled_rows(raw_train(spark, data_dir))
+
+
+def valid_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid training rows, including those that also stand in the hold-out."""
+    return valid_rows(raw_train(spark, data_dir))
+
+
+def clean_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid training rows that don't stand in the hold-out: what models may learn from."""
+    return clean_training_rows(*raw_contacts(spark, data_dir))
+
+
+def valid_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid hold-out rows: what models are measured on."""
+    return valid_rows(read_table(spark, data_dir, "holdout_contacts"))
+
+
+def both_datasets(train: DataFrame, holdout: DataFrame) -> DataFrame:
+    """Training and hold-out rows in one table, told apart by `dataset`."""
+    return train.selectExpr("'train' AS dataset", "*").unionByName(
+        holdout.selectExpr("'holdout' AS dataset", "*")
+    )
