@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callrank import schema
-from callrank.functions.sql import first_match, is_in, literal
+from callrank.functions.sql import first_match, literal, look_up
 
 
 def age_group(age: str = "age") -> str:
@@ -18,9 +18,8 @@ def age_group(age: str = "age") -> str:
 
 def season(month: str = "month") -> str:
     """The season of a month; null for anything that is no month."""
-    return first_match(
-        {is_in(month, months): literal(name) for name, months in schema.SEASONS.items()}
-    )
+    seasons = {m: literal(name) for name, months in schema.SEASONS.items() for m in months}
+    return look_up(month, seasons)
 
 
 def feature_formulas(campaign_cap: str = "NULL", previous_cap: str = "NULL") -> dict[str, str]:

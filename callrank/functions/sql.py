@@ -58,10 +58,26 @@ def first_match(results: Mapping[str, str], otherwise: str = "NULL") -> str:
     return f"CASE {branches} ELSE {otherwise} END" if results else otherwise
 
 
-def position_in(value: str, choices: Iterable[str]) -> str:
-    """The position of `value` among some constants, from 0; null if it is none of them."""
-    known = f"CAST({literals(choices)} AS ARRAY<STRING>)"
-    return f"int(nullif(array_position({known}, {value}), 0) - 1)"
+def look_up(key: str, values: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The constant that stands beside `key`; `otherwise`, or null, for any other key."""
+    found = f"map_from_arrays({literals(values)}, {array(values.values())})[{key}]"
+    if not values:
+        return otherwise or "NULL"
+    return f"coalesce({found}, {otherwise})" if otherwise else found
+
+
+def position_in(value: str, choices: Iterable[str], first: int = 0) -> str:
+    """The position of `value` among some constants; null if it is none of them."""
+    return f"int({look_up(value, {c: str(i) for i, c in enumerate(choices, first)})})"
+
+
+def once(expression: str) -> str:
+    """A costly expression as a generator of one row, of which a select may have one.
+
+    The optimizer can't copy it into the filters that use its result. It also starts a new method
+    in the generated code, which keeps wide steps below the size that the JVM refuses to compile.
+    """
+    return f"explode(array({expression}))"
 
 
 def rows_of(structs: Iterable[str]) -> Column:

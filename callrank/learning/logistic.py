@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callrank.functions.sql import literal, literals, named
+from callrank.functions.sql import literal, named
 from callrank.learning.fitted import AdditiveFit
 from callrank.learning.preparation import Encoding
 from callrank.learning.training_set import Balance, TrainingSet
@@ -61,9 +61,7 @@ def fit_logistic(
     per_number = dict(zip(numbers, slopes))
     per_slot = dict(zip(slots, slopes[len(numbers) :]))
     terms = {name: f"{literal(per_number[name])} * {sql}" for name, sql in numbers.items()}
-    for name, code in preparation.codes().items():
-        effects = literals(per_slot[name, level] for level in preparation.levels[name])
-        terms[name] = f"coalesce(get({effects}, {code}), 0D)"
+    terms |= preparation.per_level(lambda *slot: literal(per_slot[slot]), otherwise="0D")
     by_term = per_number | {f"{name}_{level}": slope for (name, level), slope in per_slot.items()}
     return LogisticFit(training, intercept, terms, by_term | {INTERCEPT: intercept})
 

@@ -23,7 +23,8 @@ def fit_naive_bayes(
     """Count each feature's codes by class, and turn the smoothed counts into log-odds terms."""
     codes = _discrete_codes(training)
     counted = (
-        training.rows.selectExpr("label", f"posexplode({array(codes.values())}) AS (number, code)")
+        training.rows.select("label", *named(**codes))
+        .selectExpr("label", f"posexplode({array(codes)}) AS (number, code)")
         .groupBy("number", "code")
         .agg(*named(yes="count_if(label = 1)", no="count_if(label = 0)"))
     )

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from enum import StrEnum
+from fractions import Fraction
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from callrank import schema
 from callrank.functions.arithmetic import divide_up
 from callrank.functions.features import FeatureSet, feature_formulas
-from callrank.functions.sql import array, literal, literals, named, position_in, struct
+from callrank.functions.sql import array, literal, literals, look_up, named, position_in, struct
 from callrank.operators.ordering import running_totals
 from callrank.operators.quantiles import quantile, rank_integer_counts, value_at
+from callrank.session import together
 
 CAP_PERCENTILE = 99
 QUANTILE_BINS = 5
@@ -23,6 +27,8 @@ _CONSTANT_DEVIATION = 1e-12
 # Bin edges this close are one edge, and a value this close below an edge counts as on it.
 _EDGE_GAP = 1e-8
 _EDGE_ALLOWANCE = 1e-9
+# The features that a quantile caps or fills, with the integers that it is a quantile of.
+_BOUNDED = {"campaign_w": "campaign", "previous_w": "previous", "pdays_clean": "nullif(pdays, -1)"}
 
 
 class Encoding(StrEnum):
@@ -98,42 +104,74 @@ class Preparation:
         mean, deviation = self.means.get(name, 0.0), self.deviations.get(name, 0.0)
         return f"(({sql} - {literal(mean)}) / {literal(deviation or 1.0)})"
 
+    def per_level(self, value_of: Callable[[str, str], str], otherwise: str | None) -> dict[str, str]:
+        """SQL for each categorical feature: `value_of(feature, level)`, or `otherwise` if unseen."""
+        formulas = self.features.formulas()
+        return {
+            name: look_up(formulas[name], {lv: value_of(name, lv) for lv in levels}, otherwise)
+            for name, levels in self.levels.items()
+        }
+
     def codes(self) -> dict[str, str]:
         """SQL for each category's position among the training levels; null if it is unseen."""
         formulas = self.features.formulas()
         return {name: position_in(formulas[name], levels) for name, levels in self.levels.items()}
 
-    def hot_slots(self) -> list[str]:
-        """SQL for the slot that each categorical feature sets; null for an unseen level."""
-        hot, first = [], 0
-        for name, code in self.codes().items():
-            hot.append(f"({first} + {code})")
-            first += len(self.levels[name])
-        return hot
+    def hot_slots(self) -> str:
+        """SQL for the ascending array of the one-hot slots that a row sets."""
+        numbers = self.per_level(lambda *slot: str(self.slots.index(slot)), otherwise="-1")
+        return f"array_remove({array(numbers.values())}, -1)"
 
     def flags(self) -> str:
         """SQL for all one-hot slots as the bits of one bigint. Valid rows have at most 55."""
-        return " + ".join(f"coalesce(shiftleft(1L, {slot}), 0L)" for slot in self.hot_slots())
+        bits = self.per_level(lambda *slot: f"{1 << self.slots.index(slot)}L", otherwise="0L")
+        return " | ".join(bits.values())
+
+    def one_hot(self) -> str:
+        """SQL for the array of all slots, as 1 or 0."""
+
+        def indicators(name: str, level: str | None) -> str:
+            return literals(float(level == other) for other in self.levels[name])
 
+        found = self.per_level(indicators, otherwise=None)
+        return f"concat({', '.join(f'nvl({found[n]}, {indicators(n, None)})' for n in found)})"
 
-def _learn_quantiles(rows: DataFrame, membership: str) -> dict[tuple[int, str], float]:
-    """Per side: the caps of campaign and previous, and the median of pdays where there is one."""
-    sources = {"campaign": "campaign", "previous": "previous", "pdays": "nullif(pdays, -1)"}
+
+def _tally_bounded_fields(rows: DataFrame, sides: Sequence[str]) -> dict[tuple[int, str], Row]:
+    """Per side and feature of `_BOUNDED`: the quantile that replaces its high or null values, and
+    the count, sum and sum of squares of the values that stay as they are.
+    """
     counts = (
-        rows.selectExpr(
-            f"{membership} AS membership", f"posexplode({array(sources.values())}) AS (i, value)"
-        )
+        rows.selectExpr(_membership(sides), f"posexplode({array(_BOUNDED.values())}) AS (i, value)")
         .where("value IS NOT NULL")
-        .groupBy("membership", "i", "value")
-        .agg(*named(n="count(*)"))
-        .selectExpr("*", "posexplode(membership) AS (side, member)")
-        .where("member")
-        .groupBy("side", *named(field=f"{literals(sources)}[i]"), "value")
-        .agg(*named(n="sum(n)"))
+        .groupBy("i", "value")
+        .agg(*named(counts=array(f"sum(getbit(membership, {side}))" for side in range(len(sides)))))
+        .selectExpr("i", "value", "posexplode(counts) AS (side, n)")
+        .where("n > 0")
+    )
+    is_filled = "feature = 'pdays_clean'"
+    stays = f"{is_filled} OR cum_n - n <= {CAP_PERCENTILE} * (total_n - 1) div 100"
+    power_sums = (
+        f"sum(if({stays}, CAST({power} AS DECIMAL(19, 0)) * n, 0))"
+        for power in ("1", "value", "bigint(value) * value")
+    )
+    tallies = (
+        rank_integer_counts(counts, ["side", "i"])
+        .select("*", *named(feature=f"{literals(_BOUNDED)}[i]"))
+        .groupBy("side", "feature")
+        .agg(
+            *named(
+                quantile=f"if({is_filled}, {quantile(1, 2)}, {quantile(CAP_PERCENTILE, 100)})",
+                power_sums=array(power_sums),
+            )
+        )
     )
-    wanted = f"if(field = 'pdays', {quantile(1, 2)}, {quantile(CAP_PERCENTILE, 100)})"
-    found = rank_integer_counts(counts, ["side", "field"]).groupBy("side", "field")
-    return {(side, name): q for side, name, q in found.agg(*named(q=wanted)).collect()}
+    return {(row.side, row.feature): row for row in tallies.collect()}
+
+
+def _membership(sides: Sequence[str]) -> str:
+    bits = (f"if({condition}, {1 << side}L, 0L)" for side, condition in enumerate(sides))
+    return f"{' | '.join(bits)} AS membership"
 
 
 def _levels_seen() -> str:
@@ -146,58 +184,85 @@ def _levels_seen() -> str:
     return struct(**masks)
 
 
-def _decode_levels(seen: Row) -> dict[str, list[str]]:
+def _decode_levels(seen: Sequence[Row]) -> dict[str, list[str]]:
     return {
-        name: sorted(level for i, level in enumerate(levels) if seen[name] >> i & 1)
+        name: sorted(lv for i, lv in enumerate(levels) if any(s[name] >> i & 1 for s in seen))
         for name, levels in schema.FEATURE_LEVELS.items()
     }
 
 
 def learn_levels(rows: DataFrame) -> dict[str, list[str]]:
     """The levels of each categorical feature that valid rows have, in code point order."""
-    return _decode_levels(rows.agg(*named(seen=_levels_seen())).first().seen)
+    return _decode_levels([rows.agg(*named(seen=_levels_seen())).first().seen])
 
 
-def learn_preparations(rows: DataFrame, sides: Sequence[str]) -> list[Preparation]:
-    """Learn one preparation from the valid rows that meet each condition, all in two scans."""
-    membership = array(sides)
-    quantiles = _learn_quantiles(rows, membership)
-
-    def of_side(name: str) -> str:
-        return f"{literals(quantiles.get((side, name), 0.0) for side in range(len(sides)))}[side]"
-
-    formulas = feature_formulas(of_side("campaign"), of_side("previous"))
-    formulas["pdays_clean"] = f"coalesce({formulas['pdays_clean']}, {of_side('pdays')})"
-    numeric = FeatureSet(with_duration=True).numeric
-    summaries = (
-        rows.selectExpr("*", f"posexplode({membership}) AS (side, member)")
-        .where("member")
-        .groupBy("side")
+def _summarise_parts(rows: DataFrame, sides: Sequence[str]) -> list[Row]:
+    """Counts, levels and the other features' moments, for each set of rows on the same sides."""
+    formulas = feature_formulas()
+    free = [name for name in FeatureSet(with_duration=True).numeric if name not in _BOUNDED]
+    return (
+        rows.select("*", *named(**{f"_{name}": f"double({formulas[name]})" for name in free}))
+        .groupBy(F.expr(_membership(sides)))
         .agg(
             *named(
                 rows="count(*)",
                 conversions="sum(label)",
-                means=struct(**{name: f"avg({formulas[name]})" for name in numeric}),
-                deviations=struct(**{name: f"stddev_pop({formulas[name]})" for name in numeric}),
+                means=struct(**{name: f"avg(_{name})" for name in free}),
+                variances=struct(**{name: f"var_pop(_{name})" for name in free}),
                 seen=_levels_seen(),
             )
         )
+        .collect()
+    )
+
+
+def _pooled_moments(parts: Sequence[Row], name: str, rows: int) -> tuple[float, float]:
+    mean = math.fsum(part.rows * part.means[name] for part in parts) / rows
+    spreads = (p.rows * (p.variances[name] + (p.means[name] - mean) ** 2) for p in parts)
+    return mean, math.fsum(spreads) / rows
+
+
+def _bounded_moments(tally: Row | None, rows: int) -> tuple[float, float]:
+    if tally is None:
+        return 0.0, 0.0
+    kept, total, squares = map(int, tally.power_sums)
+    replacement = Fraction(tally.quantile)
+    mean = (total + (rows - kept) * replacement) / rows
+    return float(mean), float((squares + (rows - kept) * replacement**2) / rows - mean**2)
+
+
+def _combine(parts: Sequence[Row], tallies: Mapping[str, Row | None]) -> Preparation:
+    if not parts:
+        return Preparation()
+    rows = sum(part.rows for part in parts)
+    moments = {name: _pooled_moments(parts, name, rows) for name in parts[0].means.asDict()}
+    moments |= {name: _bounded_moments(tally, rows) for name, tally in tallies.items()}
+    deviations = {name: math.sqrt(variance) for name, (_, variance) in moments.items()}
+    return Preparation(
+        FeatureSet(tallies["campaign_w"].quantile, tallies["previous_w"].quantile),
+        rows,
+        sum(part.conversions for part in parts),
+        tallies["pdays_clean"].quantile if tallies["pdays_clean"] else None,
+        {name: mean for name, (mean, _) in moments.items()},
+        {name: d if d > _CONSTANT_DEVIATION else 0.0 for name, d in deviations.items()},
+        _decode_levels([part.seen for part in parts]),
     )
-    preparations = [Preparation()] * len(sides)
-    for found in summaries.collect():
-        preparations[found.side] = Preparation(
-            FeatureSet(quantiles[found.side, "campaign"], quantiles[found.side, "previous"]),
-            found.rows,
-            found.conversions,
-            quantiles.get((found.side, "pdays")),
-            found.means.asDict(),
-            {
-                name: deviation if deviation > _CONSTANT_DEVIATION else 0.0
-                for name, deviation in found.deviations.asDict().items()
-            },
-            _decode_levels(found.seen),
+
+
+def learn_preparations(rows: DataFrame, sides: Sequence[str]) -> list[Preparation]:
+    """Learn one preparation from the valid rows that meet each condition, all in two scans."""
+    parts, tallies = together(
+        rows.sparkSession,
+        lambda: _summarise_parts(rows, sides),
+        lambda: _tally_bounded_fields(rows, sides),
+    )
+    return [
+        _combine(
+            [part for part in parts if part.membership >> side & 1],
+            {name: tallies.get((side, name)) for name in _BOUNDED},
         )
-    return preparations
+        for side in range(len(sides))
+    ]
 
 
 def learn_preparation(rows: DataFrame) -> Preparation:
@@ -207,8 +272,8 @@ def learn_preparation(rows: DataFrame) -> Preparation:
 
 def learn_caps(rows: DataFrame, with_duration: bool = False) -> FeatureSet:
     """Learn only what the features themselves need, in one scan."""
-    quantiles = _learn_quantiles(rows, array(["true"]))
-    return FeatureSet(quantiles.get((0, "campaign")), quantiles.get((0, "previous")), with_duration)
+    caps = {name: t.quantile for (_, name), t in _tally_bounded_fields(rows, ["true"]).items()}
+    return FeatureSet(caps.get("campaign_w"), caps.get("previous_w"), with_duration)
 
 
 def learn_bin_edges(rows: DataFrame, features: FeatureSet) -> dict[str, list[float]]:

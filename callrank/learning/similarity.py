@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from callrank.config import SEED
 from callrank.functions.arithmetic import random_fraction, random_key
-from callrank.functions.sql import array, named
+from callrank.functions.features import season
+from callrank.functions.sql import array, named, once
 from callrank.learning.preparation import Encoding, Preparation
 from callrank.operators.joins import balanced_join
 from callrank.operators.neighbours import nearest, nearest_others
@@ -16,25 +17,28 @@ PARTNER_COUNT = 5
 _SYNTHETIC_SCHEMA = (
     "synthetic_no bigint, base_id bigint, partner_id bigint, gap double, vector array<double>"
 )
-
-
-def _locality(preparation: Preparation, encoding: Encoding) -> str:
-    """A sort key that starts with whatever sets leads farthest apart in the encoding."""
-    code = preparation.codes()
-    if encoding is Encoding.STANDARDISED:
-        leading = ["int(pdays != -1)", "signum(balance)", "int(contact = 'unknown')"]
-        leading += [code["housing"], code["loan"], code["poutcome"], "int(campaign > 4)"]
-        leading += [code["season"], "day / 8", "age / 15"]
-    else:
-        leading = ["pdays / 32", "signum(balance)", "age / 3", "campaign / 3", "pdays / 4"]
-        leading += ["log1p(abs(double(balance))) / 2", "age"]
-    return array([*(f"int(floor({sql}))" for sql in leading), f"hash({preparation.flags()})"])
+# Sort keys that start with whatever sets leads farthest apart in each encoding.
+_LOCALITY = {
+    Encoding.STANDARDISED: (
+        *("pdays != -1", "signum(balance)", "contact = 'unknown'", "housing = 'yes'"),
+        *("loan = 'yes'", "poutcome = 'success'", "campaign > 4", f"hash({season()})"),
+        *("day div 8", "age div 15"),
+    ),
+    Encoding.ONE_HOT: (
+        *("shiftright(pdays, 5)", "signum(balance)", "age div 3", "campaign div 3"),
+        *("pdays div 4", "log1p(abs(double(balance))) / 2", "age"),
+    ),
+}
 
 
 def as_points(leads: DataFrame, preparation: Preparation, encoding: Encoding) -> DataFrame:
     """The leads' design vectors in the compact form that the neighbour search takes."""
-    derived = named(flags=preparation.flags(), locality=_locality(preparation, encoding))
-    return leads.select("lead_id", "label", *derived, *named(**preparation.numbers(encoding)))
+    locality = array([*(f"int({sql})" for sql in _LOCALITY[encoding]), "hash(flags)"])
+    return (
+        leads.select("*", *named(flags=preparation.flags()))
+        .select("*", *named(locality=once(locality)))
+        .select("lead_id", "label", "flags", "locality", *named(**preparation.numbers(encoding)))
+    )
 
 
 def similar_converters(rows: DataFrame, preparation: Preparation) -> DataFrame:
@@ -63,14 +67,16 @@ def synthetic_converters(
 
     Each `vector` lies `gap` of the way from a random converter to one of its five nearest.
     """
+    if encoding is Encoding.NATIVE:
+        raise ValueError("category codes can't be interpolated: oversample in one-hot form")
     spark, converters = rows.sparkSession, preparation.conversions
     wanted = preparation.rows - 2 * converters
     if wanted <= 0 or converters <= PARTNER_COUNT:
         return small_table(spark, [], _SYNTHETIC_SCHEMA)
 
-    numbers = preparation.features.numeric
+    numbers, slots = preparation.features.numeric, len(preparation.slots)
     points = checkpoint(as_points(rows.where("label = 1"), preparation, encoding))
-    point = f"struct({', '.join(numbers)}, flags)"
+    point = f"struct({array(numbers)} AS numbers, flags)"
     bases = with_position(points.select("lead_id", *named(base=point)))
     partners = points.select(*named(neighbour_id="lead_id", partner=point))
     pairs = balanced_join(
@@ -87,13 +93,12 @@ def synthetic_converters(
             gap=random_fraction("id", seed, "gap"),
         )
     )
-
-    def coordinates(end: str) -> list[str]:
-        slots = range(len(preparation.slots))
-        return [f"{end}.{name}" for name in numbers] + [f"getbit({end}.flags, {i})" for i in slots]
-
-    between = (f"{a} + gap * ({b} - {a})" for a, b in zip(*map(coordinates, ("base", "partner"))))
+    ends = [[f"getbit({end}.flags, {i})" for end in ("base", "partner")] for i in range(slots)]
+    between = (
+        "concat(zip_with(base.numbers, partner.numbers, (a, b) -> a + gap * (b - a)), "
+        f"{array(f'{a} + gap * ({b} - {a})' for a, b in ends)})"
+    )
     return draws.join(pairs, ["position", "neighbour_no"]).select(
         "synthetic_no",
-        *named(base_id="lead_id", partner_id="neighbour_id", gap="gap", vector=array(between)),
+        *named(base_id="lead_id", partner_id="neighbour_id", gap="gap", vector=between),
     )

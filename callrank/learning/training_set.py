@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from enum import StrEnum
+from itertools import product
 from threading import Lock
 
 from pyspark.ml.functions import array_to_vector
@@ -11,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callrank.config import SEED
-from callrank.functions.sql import array, literal, named
+from callrank.functions.sql import array, literal, named, once
 from callrank.learning.preparation import Encoding, Preparation, learn_preparation
 from callrank.learning.similarity import synthetic_converters
 from callrank.session import checkpoint, parallelism
 
-_SMALLEST_PARTITION = 8_000
+_SMALLEST_PARTITION = 16_000
 _LARGEST_PARTITION = 1_000_000
 
 
@@ -28,16 +29,6 @@ class Balance(StrEnum):
     SMOTE = "smote"
 
 
-def lay_out(rows: DataFrame, count: int) -> DataFrame:
-    """Store rows in an order that depends only on their ids, so that seeded fits repeat.
-
-    Fitting passes over the rows hundreds of times, so few rows get few partitions.
-    """
-    to_fill_cluster = min(parallelism(rows.sparkSession), count / _SMALLEST_PARTITION)
-    partitions = math.ceil(max(2, to_fill_cluster, count / _LARGEST_PARTITION))
-    return checkpoint(rows.repartition(partitions, "lead_id").sortWithinPartitions("lead_id"))
-
-
 def _as_features(values: str, preparation: Preparation, encoding: Encoding) -> Column:
     """An array as the vector `features`, with the attributes that tell MLlib what it holds."""
     first = len(preparation.features.numeric)
@@ -56,12 +47,15 @@ def vectorise(leads: DataFrame, preparation: Preparation, encoding: Encoding) ->
     """Add the vector `features`. An unseen level sets no slot, or gets a code of its own."""
     if encoding is Encoding.NATIVE:
         codes = preparation.codes().items()
-        categories = [f"coalesce({code}, {len(preparation.levels[name])})" for name, code in codes]
+        categories = array(f"nvl({code}, {len(preparation.levels[name])}D)" for name, code in codes)
     else:
-        leads = leads.select("*", *named(_flags=preparation.flags()))
-        categories = [f"getbit(_flags, {slot})" for slot in range(len(preparation.slots))]
-    values = array([*preparation.numbers(encoding).values(), *categories])
-    return leads.select("*", _as_features(values, preparation, encoding)).drop("_flags")
+        categories = preparation.one_hot()
+    values = f"concat({array(preparation.numbers(encoding).values())}, _categories)"
+    return (
+        leads.select("*", *named(_categories=categories))
+        .select("*", *named(_values=once(values)))
+        .select(*leads.columns, _as_features("_values", preparation, encoding))
+    )
 
 
 class TrainingSet:
@@ -71,45 +65,51 @@ class TrainingSet:
         self.rows = rows
         self.preparation = preparation
         self.seed = seed
-        self._synthetic: dict[Encoding, DataFrame] = {}
-        self._locks = {encoding: Lock() for encoding in Encoding}
+        self._vectors: dict[tuple[Encoding, bool], DataFrame] = {}
+        self._locks = {key: Lock() for key in product(Encoding, (False, True))}
 
     @classmethod
     def of(cls, rows: DataFrame, seed: int = SEED) -> TrainingSet:
         """Store the rows and learn their preparation."""
         stored = checkpoint(rows)
-        preparation = learn_preparation(stored)
-        return cls(lay_out(stored, preparation.rows), preparation, seed)
+        return cls(stored, learn_preparation(stored), seed)
 
     def seeing_duration(self) -> TrainingSet:
         """The same rows with the call's duration among the features."""
         return TrainingSet(self.rows, self.preparation.seeing_duration(), self.seed)
 
     def examples(self, encoding: Encoding, balance: Balance) -> DataFrame:
-        """The rows as `lead_id`, `label`, `weight` and `features`, balanced as asked."""
+        """The rows as `lead_id`, `label`, `weight` and `features`, balanced as asked.
+
+        The vectors are stored once and shared by all fits that need them.
+        """
+        key = (encoding, balance is Balance.SMOTE)
+        with self._locks[key]:
+            if key not in self._vectors:
+                self._vectors[key] = self._store_vectors(*key)
         weight = "1D"
         if balance is Balance.WEIGHTS:
             no, yes = (literal(self.preparation.class_weight(label)) for label in (0, 1))
             weight = f"if(label = 1, {yes}, {no})"
-        real = vectorise(self.rows, self.preparation, encoding).select(
-            "lead_id", *named(weight=weight, label="double(label)"), "features"
+        return self._vectors[key].select("*", *named(weight=weight))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Order rows by their ids alone, so that seeded fits repeat however the input is stored.
+
+        Fitting passes over the rows hundreds of times, so few rows get few partitions.
+        """
+        count = self.preparation.rows
+        to_fill_cluster = min(parallelism(rows.sparkSession), count / _SMALLEST_PARTITION)
+        partitions = math.ceil(max(2, to_fill_cluster, count / _LARGEST_PARTITION))
+        return rows.repartition(partitions, "lead_id").sortWithinPartitions("lead_id")
+
+    def _store_vectors(self, encoding: Encoding, oversampled: bool) -> DataFrame:
+        preparation = self.preparation
+        real = vectorise(self.rows if oversampled else self._laid_out(self.rows), preparation, encoding)
+        vectors = real.selectExpr("lead_id", "double(label) AS label", "features")
+        if not oversampled:
+            return checkpoint(vectors)
+        synthetic = synthetic_converters(self.rows, preparation, encoding, self.seed).select(
+            *named(lead_id="-synthetic_no", label="1D"), _as_features("vector", preparation, encoding)
         )
-        if balance is not Balance.SMOTE:
-            return real
-        return real.unionByName(
-            self._synthetic_rows(encoding).select(
-                "lead_id",
-                *named(weight="1D", label="1D"),
-                _as_features("vector", self.preparation, encoding),
-            )
-        )
-
-    def _synthetic_rows(self, encoding: Encoding) -> DataFrame:
-        if encoding is Encoding.NATIVE:
-            raise ValueError("category codes can't be interpolated: oversample in one-hot form")
-        with self._locks[encoding]:
-            if encoding not in self._synthetic:
-                made = synthetic_converters(self.rows, self.preparation, encoding, self.seed)
-                numbered = made.selectExpr("-synthetic_no AS lead_id", "vector")
-                self._synthetic[encoding] = lay_out(numbered, self.preparation.rows)
-            return self._synthetic[encoding]
+        return checkpoint(self._laid_out(vectors.unionByName(synthetic)))

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callrank.session import estimated_bytes
+from callrank.session import estimated_bytes, rows_per_task
 from callrank.sources.tables import small_table
 
-ROWS_PER_PIECE = 250_000
 _SAMPLED_PER_PIECE = 200
 # The heaviest keys are split here. Any further ones are left to adaptive execution.
 _MAX_HOT_KEYS = 10_000
@@ -21,18 +20,14 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def split_hot_keys(
-    rows: DataFrame,
-    partner: DataFrame,
-    key: str,
-    row_id: str,
-    salt: str,
-    rows_per_piece: int = ROWS_PER_PIECE,
+    rows: DataFrame, partner: DataFrame, key: str, row_id: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of each hot key into pieces, and give every piece the key's partner rows.
 
     Both results have the piece's number in the column `salt`. Hot keys are found in a sample,
     which decides only how the work is divided.
     """
+    rows_per_piece = rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_PIECE / rows_per_piece)
     hot_keys = (
         rows.sample(fraction=fraction, seed=0)
@@ -61,7 +56,6 @@ def balanced_join(
     row_id: str,
     how: str = "inner",
     lookup_id: str | None = None,
-    rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """Join on `keys`, null equalling null, without sending a hot key to a single task.
 
@@ -74,7 +68,6 @@ def balanced_join(
         row_id: An expression that tells the rows of one key apart.
         how: inner, left, left_semi or left_anti.
         lookup_id: Like `row_id`, for an inner join whose lookup may have hot keys too.
-        rows_per_piece: How many rows of one key a task should get.
     """
     if lookup_id and how != "inner":
         raise ValueError("only an inner join can split hot keys on both sides")
@@ -83,11 +76,13 @@ def balanced_join(
     if fits_broadcast(lookup):
         return left.join(F.broadcast(right), "_key", how).drop("_key")
 
+    if how in ("left_semi", "left_anti"):
+        right = right.select("_key").distinct()
     on = ["_key", "_left_salt"]
-    left, right = split_hot_keys(left, right, "_key", row_id, "_left_salt", rows_per_piece)
+    left, right = split_hot_keys(left, right, "_key", row_id, "_left_salt")
     if lookup_id:
         on.append("_right_salt")
-        right, left = split_hot_keys(right, left, "_key", lookup_id, "_right_salt", rows_per_piece)
+        right, left = split_hot_keys(right, left, "_key", lookup_id, "_right_salt")
     # The keys cross the shuffle only once, inside the struct.
     joined = left.drop(*keys).join(right, on, how).select("*", "_key.*").drop(*on)
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))

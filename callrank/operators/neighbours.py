@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from callrank.functions.sql import named
-from callrank.operators.joins import ROWS_PER_PIECE, balanced_join, split_hot_keys
+from callrank.operators.joins import balanced_join, split_hot_keys
 from callrank.operators.ordering import running_totals
-from callrank.session import checkpoint, parallelism
+from callrank.session import checkpoint, parallelism, rows_per_task
 from callrank.sources.workspace import scratch_table
 
 BLOCK_ROWS = 2_048
@@ -132,12 +132,13 @@ class _Blocks:
         """Run `kernel(queries, block)` for each block and each piece of its visiting queries."""
         # Both sides stem from one table; fresh aliases keep their columns apart in the cogroup.
         corpus, keys = self.corpus.toDF(*self.corpus.columns), ["block"]
-        if self.query_count > ROWS_PER_PIECE:
+        query_pieces = self.query_count // rows_per_task(visits.sparkSession)
+        if query_pieces:
             visits, corpus = split_hot_keys(visits, corpus, "block", "lead_id", "piece")
             keys.append("piece")
         # Left alone, Spark would size these tasks by their bytes, but their cost is arithmetic.
         to_fill_cluster = min(4 * self.count, 2 * parallelism(visits.sparkSession))
-        by_size = max(self.count // _BLOCKS_PER_TASK, self.query_count // ROWS_PER_PIECE)
+        by_size = max(self.count // _BLOCKS_PER_TASK, query_pieces)
         tasks = min(_MAX_TASKS, max(to_fill_cluster, by_size))
         left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (visits, corpus))
         return left.cogroup(right).applyInArrow(lambda q, block: kernel(q, block), result_schema)
@@ -159,7 +160,7 @@ class _Blocks:
         """One row per query and `block` that may hold a point closer than the query's `reach`."""
         gaps = [f"greatest(min_{name} - {name}, {name} - max_{name}, 0D)" for name in self.numbers]
         differing = "bit_count(flags) + fewest_flags - 2 * bit_count(flags & any_flags)"
-        least_squared = " + ".join([*(f"{gap} * {gap}" for gap in gaps), f"greatest({differing}, 0)"])
+        least_squared = " + ".join([*(f"pow({gap}, 2)" for gap in gaps), f"greatest({differing}, 0)"])
         visits = queries.drop("block").selectExpr("*", "0L AS block")
         for height, boxes in reversed(list(enumerate(self._box_levels(fan_out)))):
             children = boxes.select("*", *named(block=f"box div {fan_out}"))

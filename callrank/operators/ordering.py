@@ -11,13 +11,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from callrank.functions.sql import named, struct
-from callrank.session import parallelism
+from callrank.session import parallelism, rows_per_task
 
 _SMALLEST_SLICE = 2_000
-_LARGEST_SLICE = 1_000_000
 _MAX_SLICE_BITS = 15
 _SAMPLES_PER_SLICE = 16
 
@@ -38,7 +36,7 @@ def count_at_most(df: DataFrame, name: str, value: str, cuts: str, bits: int) ->
 
 def _slice_bits(df: DataFrame, rows: int) -> int:
     to_fill_cluster = min(4 * parallelism(df.sparkSession), rows / _SMALLEST_SLICE)
-    slices = max(2, to_fill_cluster, rows / _LARGEST_SLICE)
+    slices = max(2, to_fill_cluster, rows / rows_per_task(df.sparkSession))
     return min(_MAX_SLICE_BITS, math.ceil(math.log2(slices)))
 
 
@@ -51,10 +49,13 @@ def _with_sampled_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     fraction = min(1.0, (_SAMPLES_PER_SLICE << bits) / max(rows, 1))
     sample = sorted(keys.sample(fraction=fraction, seed=0).collect())
     cuts = [sample[i * len(sample) >> bits].asDict() for i in range(1, 1 << bits) if sample]
-    with_cuts = df.withColumn(
-        "_cuts", F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(keys.schema))
+    key_type = keys.schema.simpleString()
+    keyed = df.select(
+        "*",
+        F.expr(f"CAST({struct(**key)} AS {key_type}) AS _key"),
+        F.from_json(F.lit(json.dumps(cuts, default=str)), f"array<{key_type}>").alias("_cuts"),
     )
-    return count_at_most(with_cuts, "_slice", struct(**key), "_cuts", bits).drop("_cuts")
+    return count_at_most(keyed, "_slice", "_key", "_cuts", bits).drop("_key", "_cuts")
 
 
 def running_totals(
@@ -68,7 +69,7 @@ def running_totals(
 
     Args:
         df: The rows. They are scanned several times, so pass a table or a checkpoint.
-        by: The columns that form the groups; none for one list of all rows.
+        by: The non-null columns that form the groups; none for one list of all rows.
         order: Expressions that order a group's rows, ascending and without ties.
         sums: The non-null expression to add up under each name. Summing "1" gives the rank.
         slices: An expression that never falls along `order` and splits every group into a
@@ -78,13 +79,12 @@ def running_totals(
         sliced = _with_sampled_slices(df, [*by, *order])
     else:
         sliced = df.selectExpr("*", f"{slices} AS _slice")
-    # A struct compares equal on null fields, so rows with null group values keep their group.
-    sliced = sliced.selectExpr("*", f"struct({', '.join([*by, '_slice'])}) AS _cell")
 
-    group = f"PARTITION BY {', '.join(f'_cell.{column}' for column in by)}" if by else ""
+    cell = ["_slice", *by]
+    group = f"PARTITION BY {', '.join(by)}" if by else ""
     so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    across_slices = f"({group} ORDER BY _cell._slice {so_far})"
-    within_slice = f"(PARTITION BY _cell ORDER BY {', '.join(order)} {so_far})"
+    across_slices = f"({group} ORDER BY _slice {so_far})"
+    within_slice = f"(PARTITION BY {', '.join(cell)} ORDER BY {', '.join(order)} {so_far})"
 
     subtotals, offsets, local, cumulative = {}, {}, {}, {}
     for name, value in sums.items():
@@ -94,10 +94,10 @@ def running_totals(
         local[f"_local_{name}"] = f"sum({value}) OVER {within_slice}"
         cumulative[f"cum_{name}"] = f"_before_{name} + _local_{name}"
 
-    starts = sliced.groupBy("_cell").agg(*named(**subtotals)).select("_cell", *named(**offsets))
+    starts = sliced.groupBy(*cell).agg(*named(**subtotals)).select(*cell, *named(**offsets))
     return (
         sliced.select("*", *named(**local))
-        .join(starts, "_cell")
+        .join(starts, cell, "left")
         .select(*df.columns, *named(**cumulative), *(f"total_{name}" for name in sums))
     )
 

@@ -34,13 +34,12 @@ def flag_overlap(train: DataFrame, holdout: DataFrame) -> DataFrame:
 
 def clean_training_rows(train: DataFrame, holdout: DataFrame) -> DataFrame:
     """The valid training rows that don't stand in the hold-out, with their `label`."""
-    shared = holdout.select(*FIELDS).distinct()
-    return balanced_join(valid_rows(train), shared, FIELDS, row_id="lead_id", how="left_anti")
+    return balanced_join(valid_rows(train), holdout, FIELDS, row_id="lead_id", how="left_anti")
 
 
 def require_no_overlap(train: DataFrame, holdout: DataFrame) -> None:
     """Fail if any training row stands in the hold-out."""
-    remaining = flag_overlap(train, holdout).where("in_holdout").count()
+    remaining = balanced_join(train, holdout, FIELDS, row_id="lead_id", how="left_semi").count()
     if remaining:
         raise ValueError(f"{remaining} training rows still stand in the hold-out")
 

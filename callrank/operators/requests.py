@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from callrank import schema
 from callrank.functions.delimited import is_integer
-from callrank.functions.sql import array, first_match, is_in, literal, literals, named
+from callrank.functions.sql import array, first_match, is_in, literal, literals, named, once
 from callrank.operators.validation import INCONSISTENT_HISTORY
 
 
@@ -18,11 +18,10 @@ def _parse(requests: DataFrame) -> DataFrame:
     enclosed = """try_parse_json(concat('[', body, ',"', _seal, '"]'))"""
     sealed = "try_variant_get(_json, '$[1]', 'string') = _seal"
     record = f"if({sealed}, try_variant_get(_json, '$[0]', 'map<string, string>'), NULL)"
-    # The generators keep the optimizer from repeating the parse in every filter on a value.
     return (
         requests.select("*", *named(_seal="md5(body)"))
-        .select("*", *named(_json=f"explode(array({enclosed}))"))
-        .select("*", *named(_record=f"explode(array({record}))"))
+        .select("*", *named(_json=once(enclosed)))
+        .select("*", *named(_record=once(record)))
     )
 
 
@@ -65,11 +64,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return (
         _parse(requests)
         .select("*", *named(**texts, **numbers))
-        .select(
-            *requests.columns,
-            "_record",
-            *named(_faults=f"sort_array(array_except({faults}, array(NULL)))", **typed),
-        )
-        .select("*", *named(reasons=first_match(reasons, "_faults"), accepted="size(reasons) = 0"))
-        .drop("_record", "_faults")
+        .select("*", *named(_faults=once(f"sort_array(array_except({faults}, array(NULL)))")))
+        .select(*requests.columns, "_record", "_faults", *named(**typed))
+        .select("*", *named(reasons=once(first_match(reasons, "_faults"))))
+        .select(*requests.columns, *typed, "reasons", *named(accepted="size(reasons) = 0"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from callrank import schema
 from callrank.functions import delimited
-from callrank.functions.sql import array, first_match, is_in, literal, literals, named
+from callrank.functions.sql import array, first_match, is_in, literal, literals, named, once
 from callrank.operators.joins import balanced_join
 from callrank.operators.ordering import running_totals
 from callrank.operators.validation import LABEL, Rule, findings, summarise_findings
@@ -64,8 +64,7 @@ def _data_rows(lines: DataFrame, layout: DataFrame, **from_layout: str) -> DataF
     joined = balanced_join(
         spread(lines.where("line != ''"), "line_id"), needed, ["upload_id"], row_id="line_id"
     )
-    # The generator keeps the optimizer from repeating the split in every filter on a cell.
-    split = f"explode(array({delimited.split_cells('line', 'separator')}))"
+    split = once(delimited.split_cells("line", "separator"))
     texts = {
         field: delimited.unescape(f"get(cells, positions[{i}])")
         for i, field in enumerate(schema.FIELDS)
@@ -109,7 +108,7 @@ def check_rows(layout: DataFrame, lines: DataFrame) -> DataFrame:
         "status = 'out_of_range'": findings(_RANGE_RULES),
     }
     numbers = {f: f"if(status = 'sound', try_cast({f} AS DOUBLE), NULL)" for f in schema.RANGES}
-    return rows.select("*", *named(status=status)).select(
+    return rows.select("*", *named(status=once(status))).select(
         *("upload_id", "line_id", "line", "status"),
         *schema.CATEGORICAL,
         *named(

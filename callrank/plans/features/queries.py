@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callrank.config import FOLD_COUNT, SEED
-from callrank.functions.sql import array, named
+from callrank.functions.sql import named
 from callrank.learning import similarity
 from callrank.learning.preparation import (
     Encoding,
@@ -47,10 +47,7 @@ def linear_design_matrix(
         "dataset",
         "lead_id",
         *named(**{f"z_{name}": sql for name, sql in numbers.items()}),
-        *named(
-            n_slots=str(len(preparation.slots)),
-            hot_slots=f"array_except({array(preparation.hot_slots())}, array(NULL))",
-        ),
+        *named(n_slots=str(len(preparation.slots)), hot_slots=preparation.hot_slots()),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callrank.operators.overlap import clean_training_rows
 from callrank.operators.validation import labelled_rows, valid_rows
-from callrank.sources.tables import read_table
+from callrank.sources.tables import read_table, spread
 
 
 def raw_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -29,7 +29,8 @@ def valid_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid training rows that don't stand in the hold-out: what models may learn from."""
-    return clean_training_rows(*raw_contacts(spark, data_dir))
+    train, holdout = raw_contacts(spark, data_dir)
+    return clean_training_rows(spread(train, "lead_id"), holdout)
 
 
 def valid_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
+# The setting for how many rows of one key, or of one stretch of a ranking, a task should get.
+ROWS_PER_TASK = "spark.callrank.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 250_000
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,6 +58,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a task should get before the key is split."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which rests on file sizes and costs no job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
