@@ -15,12 +15,14 @@ from callrank.learning.logistic import fit_logistic
 from callrank.learning.naive_bayes import fit_naive_bayes
 from callrank.learning.preparation import Encoding
 from callrank.learning.training_set import Balance, TrainingSet
+from callrank.sources.tables import spread
 
-# Boosting watches this share of the rows to see when to stop. Below this many rows that would be
-# too few to tell, and it stops after a fixed number of trees instead.
-_WATCHED_SHARE = 0.2
-_FEWEST_ROWS_TO_WATCH = 1_000
-_TREES_FOR_FEW_ROWS = 20
+# To grow beyond a few trees, boosting holds back a share of the rows and watches their loss to see
+# when to stop. That takes enough rows for the loss to mean something.
+_MOST_UNWATCHED_TREES = 20
+_WATCHED_SHARE = 0.1
+_FEWEST_ROWS_TO_WATCH = 2_000
+_TREES_WORTH_SPREADING = 100
 
 
 def _fit_prior(training: TrainingSet, encoding: Encoding, balance: Balance) -> ConstantFit:
@@ -68,8 +70,11 @@ def _fit_forest(
         weightCol="weight",
         seed=training.seed,
     )
-    model = learner.fit(training.examples(encoding, balance))
-    return TreeFit(training, encoding, model, "prediction")
+    # Every pass serves all trees, so even few rows are work for every core.
+    examples = training.examples(encoding, balance)
+    if trees >= _TREES_WORTH_SPREADING:
+        examples = spread(examples, "lead_id").sortWithinPartitions("lead_id")
+    return TreeFit(training, encoding, learner.fit(examples), "prediction")
 
 
 def _fit_boosted(
@@ -87,7 +92,7 @@ def _fit_boosted(
 ) -> TreeFit:
     examples = training.examples(encoding, balance)
     learner = GBTClassifier(
-        maxIter=min(max_trees, _TREES_FOR_FEW_ROWS),
+        maxIter=min(max_trees, _MOST_UNWATCHED_TREES),
         stepSize=learning_rate,
         maxDepth=max_depth,
         subsamplingRate=row_share,
@@ -96,7 +101,7 @@ def _fit_boosted(
         weightCol="weight",
         seed=training.seed,
     )
-    if training.preparation.rows >= _FEWEST_ROWS_TO_WATCH:
+    if max_trees > _MOST_UNWATCHED_TREES and training.preparation.rows >= _FEWEST_ROWS_TO_WATCH:
         watched = f"{random_fraction('lead_id', training.seed, 'watch')} < {_WATCHED_SHARE}D"
         examples = examples.select("*", *named(watched=watched))
         learner.setParams(
@@ -175,7 +180,7 @@ ALGORITHMS = {
         Encoding.NATIVE,
         _ANY_BALANCE,
         2,
-        {"trees": 400, "max_depth": 7, "leaf_rows": 5, "feature_share": "sqrt"},
+        {"trees": 400, "max_depth": 6, "leaf_rows": 5, "feature_share": "sqrt"},
     ),
     "boosted": Algorithm(
         _fit_boosted,
@@ -219,10 +224,10 @@ Sizes = Mapping[str, Mapping[str, object]]
 
 # Smaller models for comparisons, which fit each of them many times. Pass {} for the full sizes.
 COMPACT_SIZES: Sizes = {
-    "forest": {"trees": 40},
-    "boosted": {"max_trees": 20},
-    "network": {"iterations": 20},
-    "margin": {"iterations": 20},
+    "forest": {"trees": 30},
+    "boosted": {"max_trees": 15, "max_depth": 4},
+    "network": {"iterations": 15},
+    "margin": {"iterations": 15},
 }
 
 

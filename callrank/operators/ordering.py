@@ -40,7 +40,7 @@ def _slice_bits(df: DataFrame, rows: int) -> int:
     return min(_MAX_SLICE_BITS, math.ceil(math.log2(slices)))
 
 
-def _with_sampled_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `_slice`, cutting at points of a bounded sample. The cuts affect only the balance."""
     key = {f"key_{i}": expression for i, expression in enumerate(order)}
     rows = df.count()
@@ -76,7 +76,7 @@ def running_totals(
             bounded number of bounded slices. Without it, slices are found by sampling.
     """
     if slices is None:
-        sliced = _with_sampled_slices(df, [*by, *order])
+        sliced = with_slices(df, [*by, *order])
     else:
         sliced = df.selectExpr("*", f"{slices} AS _slice")
 
