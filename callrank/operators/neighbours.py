@@ -50,6 +50,8 @@ def _closest(
 
     A single-precision matrix product screens the rows; the survivors are measured exactly.
     """
+    if len(queries) == 0 or len(block) == 0:
+        return
     values, flags = _coordinates(queries, numbers)
     block_values, block_flags = _coordinates(block, numbers)
     reach = queries["reach"].to_numpy()
@@ -82,7 +84,8 @@ def _bound_reach(queries: pa.Table, block: pa.Table, *, numbers: Sequence[str],
     reach = np.zeros(len(queries))
     for query, _, squared in _closest(queries, block, numbers, k):
         np.maximum.at(reach, query, squared)
-    return queries.set_column(queries.schema.get_field_index("reach"), "reach", pa.array(reach))
+    kept = queries.select(["lead_id", *numbers, "flags", "block", "home"])
+    return kept.append_column("reach", pa.array(reach))
 
 
 def _candidates(queries: pa.Table, block: pa.Table, *, numbers: Sequence[str], k: int) -> pa.Table:
