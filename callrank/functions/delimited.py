@@ -61,10 +61,26 @@ def header_cells(header: str, separator: str) -> str:
     return f"coalesce({split_cells(unmarked, separator)}, array())"
 
 
+def without_cells(cells: str, positions: str) -> str:
+    """The cells that remain when those at an array of positions, usually one or none, go."""
+    before = f"slice({cells}, 1, {positions}[0])"
+    after = f"slice({cells}, {positions}[0] + 2, size({cells}))"
+    return first_match(
+        {f"size({positions}) = 0": cells, f"size({positions}) = 1": f"concat({before}, {after})"},
+        otherwise=f"filter({cells}, (cell, i) -> NOT array_contains({positions}, i))",
+    )
+
+
 def comma_separated(cells: str) -> str:
     """Cells from `split_cells` as one comma-separated line, quoted where they need it."""
-    quoted = """if(contains(cell, ',') OR contains(cell, '"'), concat('"', cell, '"'), cell)"""
-    return f"array_join(transform({cells}, cell -> {quoted}), ',')"
+
+    def needs_quotes(text: str) -> str:
+        return f"""(contains({text}, ',') OR contains({text}, '"'))"""
+
+    quoted = f"""if({needs_quotes("cell")}, concat('"', cell, '"'), cell)"""
+    # Lambdas are interpreted, so the usual line, which needs no quotes at all, is spared them.
+    any_cell = needs_quotes(f"concat_ws('', {cells})")
+    return f"concat_ws(',', if({any_cell}, transform({cells}, cell -> {quoted}), {cells}))"
 
 
 def is_integer(text: str) -> str:

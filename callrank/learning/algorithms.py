@@ -155,6 +155,7 @@ class Algorithm:
         settings: Its default settings.
         deployable: Whether it exports a model that ranks leads and explains its scores.
         gives_probabilities: Whether its scores are probabilities.
+        needs_both_classes: Whether it can be fitted only on rows of both classes.
     """
 
     fit: Callable[..., Fitted]
@@ -164,6 +165,7 @@ class Algorithm:
     settings: Mapping[str, object] = field(default_factory=dict)
     deployable: bool = True
     gives_probabilities: bool = True
+    needs_both_classes: bool = True
 
 
 _ANY_BALANCE = tuple(Balance)
@@ -199,7 +201,13 @@ ALGORITHMS = {
     ),
     "naive_bayes": Algorithm(fit_naive_bayes, Encoding.NATIVE, _UNBALANCED, 4, {"smoothing": 1.0}),
     "neighbours": Algorithm(
-        _fit_neighbours, Encoding.STANDARDISED, _UNBALANCED, 2, {"voters": 51}, deployable=False
+        _fit_neighbours,
+        Encoding.STANDARDISED,
+        _UNBALANCED,
+        2,
+        {"voters": 51},
+        deployable=False,
+        needs_both_classes=False,
     ),
     "network": Algorithm(
         _fit_network,
@@ -249,8 +257,9 @@ class Candidate:
         """
         entry = ALGORITHMS[algorithm]
         weighted = Balance.WEIGHTS in entry.balances and algorithm != "boosted"
+        balance = Balance.WEIGHTS if weighted else Balance.NONE
         settings = {**entry.settings, **(sizes or {}).get(algorithm, {})}
-        return cls(algorithm, entry.encoding, Balance.WEIGHTS if weighted else Balance.NONE, settings)
+        return cls(algorithm, entry.encoding, balance, settings)
 
     def balanced_by(self, balance: Balance) -> Candidate:
         """The same recipe with another balance. Oversampling turns category codes one-hot."""
@@ -272,7 +281,7 @@ class Candidate:
         """Fit the model. Rows of only one class teach nothing beyond their conversion rate."""
         if self.with_duration:
             training = training.seeing_duration()
-        if not training.preparation.has_both_classes:
+        algorithm = ALGORITHMS[self.algorithm]
+        if algorithm.needs_both_classes and not training.preparation.has_both_classes:
             return ConstantFit(training)
-        fit = ALGORITHMS[self.algorithm].fit
-        return fit(training, self.encoding, self.balance, **self.settings)
+        return algorithm.fit(training, self.encoding, self.balance, **self.settings)

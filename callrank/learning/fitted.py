@@ -116,8 +116,12 @@ class TreeFit(MllibFit):
 
         boosted = isinstance(self.model, GBTClassificationModel)
         # MLlib's boosted margin is half the log-odds; other trees average their rates.
-        scales = [2 * w for w in self.model.treeWeights] if boosted else [1 / len(nodes)] * len(nodes)
-        trees = [[self._node(n, scale) for n in tree] for tree, scale in zip(nodes.values(), scales)]
+        factor = 2 if boosted else 1 / len(nodes)
+        weights = self.model.treeWeights if boosted else [1] * len(nodes)
+        trees = [
+            [self._node(node, factor * weight) for node in tree]
+            for tree, weight in zip(nodes.values(), weights)
+        ]
         return TreeEnsemble(self.training.preparation.features, 0.0, trees, boosted)
 
     def _node(self, saved: Row, scale: float) -> Node:

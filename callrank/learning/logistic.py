@@ -11,6 +11,7 @@ from callrank.functions.sql import literal, named
 from callrank.learning.fitted import AdditiveFit
 from callrank.learning.preparation import Encoding
 from callrank.learning.training_set import Balance, TrainingSet
+from callrank.session import cached
 from callrank.sources.tables import small_table
 
 INTERCEPT = "intercept"
@@ -56,7 +57,8 @@ def fit_logistic(
     solver = GeneralizedLinearRegression(
         family="binomial", fitIntercept=False, weightCol="weight", tol=1e-4, maxIter=50
     )
-    *slopes, intercept = map(float, solver.fit(examples).coefficients)
+    with cached(examples):
+        *slopes, intercept = map(float, solver.fit(examples).coefficients)
 
     per_number = dict(zip(numbers, slopes))
     per_slot = dict(zip(slots, slopes[len(numbers) :]))

@@ -91,12 +91,13 @@ class Preparation:
 
     def numbers(self, encoding: Encoding) -> dict[str, str]:
         """SQL for the numeric features in an encoding."""
-        formulas = self.features.formulas()
+        formulas, names = self.features.formulas(), self.features.numeric
         if encoding is Encoding.STANDARDISED:
-            return {name: self._standardised(name, formulas[name]) for name in self.features.numeric}
+            return {name: self._standardised(name, formulas[name]) for name in names}
         # Mirrored days differ in their last bit, which a tree must not take for a split point.
-        formulas |= {name: f"rint({formulas[name]} * 1e12D) / 1e12D" for name in ("day_sin", "day_cos")}
-        return {name: f"coalesce(double({formulas[name]}), -1D)" for name in self.features.numeric}
+        for name in ("day_sin", "day_cos"):
+            formulas[name] = f"rint({formulas[name]} * 1e12D) / 1e12D"
+        return {name: f"coalesce(double({formulas[name]}), -1D)" for name in names}
 
     def _standardised(self, name: str, sql: str) -> str:
         if name == "pdays_clean":
@@ -104,8 +105,10 @@ class Preparation:
         mean, deviation = self.means.get(name, 0.0), self.deviations.get(name, 0.0)
         return f"(({sql} - {literal(mean)}) / {literal(deviation or 1.0)})"
 
-    def per_level(self, value_of: Callable[[str, str], str], otherwise: str | None) -> dict[str, str]:
-        """SQL for each categorical feature: `value_of(feature, level)`, or `otherwise` if unseen."""
+    def per_level(
+        self, value_of: Callable[[str, str], str], otherwise: str | None
+    ) -> dict[str, str]:
+        """SQL per categorical feature: `value_of(feature, level)`, or `otherwise` if unseen."""
         formulas = self.features.formulas()
         return {
             name: look_up(formulas[name], {lv: value_of(name, lv) for lv in levels}, otherwise)

@@ -104,12 +104,14 @@ class TrainingSet:
         return rows.repartition(partitions, "lead_id").sortWithinPartitions("lead_id")
 
     def _store_vectors(self, encoding: Encoding, oversampled: bool) -> DataFrame:
-        preparation = self.preparation
-        real = vectorise(self.rows if oversampled else self._laid_out(self.rows), preparation, encoding)
-        vectors = real.selectExpr("lead_id", "double(label) AS label", "features")
+        def vectors(rows: DataFrame) -> DataFrame:
+            vectorised = vectorise(rows, self.preparation, encoding)
+            return vectorised.selectExpr("lead_id", "double(label) AS label", "features")
+
         if not oversampled:
-            return checkpoint(vectors)
-        synthetic = synthetic_converters(self.rows, preparation, encoding, self.seed).select(
-            *named(lead_id="-synthetic_no", label="1D"), _as_features("vector", preparation, encoding)
+            return checkpoint(vectors(self._laid_out(self.rows)))
+        synthetic = synthetic_converters(self.rows, self.preparation, encoding, self.seed).select(
+            *named(lead_id="-synthetic_no", label="1D"),
+            _as_features("vector", self.preparation, encoding),
         )
-        return checkpoint(self._laid_out(vectors.unionByName(synthetic)))
+        return checkpoint(self._laid_out(vectors(self.rows).unionByName(synthetic)))

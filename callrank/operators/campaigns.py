@@ -11,7 +11,6 @@ from callrank.functions.sql import literal, named, rows_of, struct
 from callrank.models.scoring import PUBLISHED_DECIMALS, PUBLISHED_PROBABILITY, ScoringModel
 from callrank.operators.ordering import running_totals
 from callrank.operators.ranking import at_percentages
-from callrank.operators.uploads import DURATION_POSITIONS, without_duration
 
 # Published probabilities are added up as whole numbers of this many per conversion.
 _POINTS = 10**PUBLISHED_DECIMALS
@@ -54,8 +53,7 @@ def ranked_text(ranked: DataFrame, layout: DataFrame) -> DataFrame:
     `layout` holds the accepted uploads. A large upload spans consecutive partitions, of which the
     first starts with the header.
     """
-    names = without_duration("names", DURATION_POSITIONS)
-    header = f"concat('rank,', {names}, ',probability,decile,contact_recommended')"
+    header = "concat('rank,', carried, ',probability,decile,contact_recommended')"
     results = f"{fixed('probability', PUBLISHED_DECIMALS)}, decile, contact_recommended"
     line = f"concat_ws(',', lead_rank, carried, {results})"
     return (

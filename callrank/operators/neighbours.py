@@ -16,6 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callrank.functions.sql import named
@@ -25,7 +26,7 @@ from callrank.session import checkpoint, parallelism, rows_per_task
 from callrank.sources.workspace import scratch_table
 
 BLOCK_ROWS = 2_048
-BOXES_PER_PARENT = 128
+BOXES_PER_PARENT = 32
 _BLOCKS_PER_TASK = 64
 _MAX_TASKS = 100_000
 _QUERIES_PER_PRODUCT = 256
@@ -163,9 +164,10 @@ class _Blocks:
         """One row per query and `block` that may hold a point closer than the query's `reach`."""
         gaps = [f"greatest(min_{name} - {name}, {name} - max_{name}, 0D)" for name in self.numbers]
         differing = "bit_count(flags) + fewest_flags - 2 * bit_count(flags & any_flags)"
-        least_squared = " + ".join([*(f"pow({gap}, 2)" for gap in gaps), f"greatest({differing}, 0)"])
-        visits = queries.drop("block").selectExpr("*", "0L AS block")
-        for height, boxes in reversed(list(enumerate(self._box_levels(fan_out)))):
+        least_squared = "".join(f"pow({gap}, 2) + " for gap in gaps) + f"greatest({differing}, 0)"
+        levels = self._box_levels(fan_out)
+        visits = queries.withColumn("block", F.expr(f"home div {fan_out ** len(levels)}"))
+        for height, boxes in reversed(list(enumerate(levels))):
             children = boxes.select("*", *named(block=f"box div {fan_out}"))
             visits = (
                 balanced_join(visits, children, ["block"], row_id="lead_id")

@@ -7,17 +7,22 @@ gives the same answer.
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callrank.functions.sql import named, struct
 from callrank.session import parallelism, rows_per_task
 
-_SMALLEST_SLICE = 2_000
+_SMALLEST_SLICE = 8_000
+# Slices are hashed to tasks, which evens out only if each task gets a good many.
+_SLICES_PER_CORE = 32
 _MAX_SLICE_BITS = 15
 _SAMPLES_PER_SLICE = 16
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def count_at_most(df: DataFrame, name: str, value: str, cuts: str, bits: int) -> DataFrame:
@@ -35,7 +40,7 @@ def count_at_most(df: DataFrame, name: str, value: str, cuts: str, bits: int) ->
 
 
 def _slice_bits(df: DataFrame, rows: int) -> int:
-    to_fill_cluster = min(4 * parallelism(df.sparkSession), rows / _SMALLEST_SLICE)
+    to_fill_cluster = min(_SLICES_PER_CORE * parallelism(df.sparkSession), rows / _SMALLEST_SLICE)
     slices = max(2, to_fill_cluster, rows / rows_per_task(df.sparkSession))
     return min(_MAX_SLICE_BITS, math.ceil(math.log2(slices)))
 
@@ -58,6 +63,27 @@ def with_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return count_at_most(keyed, "_slice", "_key", "_cuts", bits).drop("_key", "_cuts")
 
 
+def _offsets_in_groups(subtotals: DataFrame, by: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """For each slice of each group, the sums of the slices before it and of the whole group."""
+    group, offsets = f"PARTITION BY {', '.join(by)}", {}
+    for name in names:
+        so_far = f"sum(_{name}) OVER ({group} ORDER BY _slice {_SO_FAR})"
+        offsets[f"_before_{name}"] = f"{so_far} - _{name}"
+        offsets[f"total_{name}"] = f"sum(_{name}) OVER ({group})"
+    return subtotals.select("_slice", *by, *named(**offsets))
+
+
+def _offsets_in_list(subtotals: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The same for a single list, whose bounded number of slices can be added up right here."""
+    table = subtotals.toArrow().sort_by("_slice")
+    offsets = {"_slice": table["_slice"]}
+    for name in names:
+        amounts = table[f"_{name}"].to_numpy()
+        offsets[f"_before_{name}"] = amounts.cumsum() - amounts
+        offsets[f"total_{name}"] = np.full_like(amounts, amounts.sum())
+    return subtotals.sparkSession.createDataFrame(pa.table(offsets))
+
+
 def running_totals(
     df: DataFrame,
     by: Sequence[str],
@@ -81,23 +107,14 @@ def running_totals(
         sliced = df.selectExpr("*", f"{slices} AS _slice")
 
     cell = ["_slice", *by]
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    across_slices = f"({group} ORDER BY _slice {so_far})"
-    within_slice = f"(PARTITION BY {', '.join(cell)} ORDER BY {', '.join(order)} {so_far})"
-
-    subtotals, offsets, local, cumulative = {}, {}, {}, {}
-    for name, value in sums.items():
-        subtotals[f"_sum_{name}"] = f"sum({value})"
-        offsets[f"_before_{name}"] = f"sum(_sum_{name}) OVER {across_slices} - _sum_{name}"
-        offsets[f"total_{name}"] = f"sum(_sum_{name}) OVER ({group})"
-        local[f"_local_{name}"] = f"sum({value}) OVER {within_slice}"
-        cumulative[f"cum_{name}"] = f"_before_{name} + _local_{name}"
-
-    starts = sliced.groupBy(*cell).agg(*named(**subtotals)).select(*cell, *named(**offsets))
+    subtotals = sliced.groupBy(*cell).agg(*named(**{f"_{n}": f"sum({x})" for n, x in sums.items()}))
+    offsets = _offsets_in_groups(subtotals, by, sums) if by else _offsets_in_list(subtotals, sums)
+    window = f"(PARTITION BY {', '.join(cell)} ORDER BY {', '.join(order)} {_SO_FAR})"
+    local = {f"_local_{name}": f"sum({value}) OVER {window}" for name, value in sums.items()}
+    cumulative = {f"cum_{name}": f"_before_{name} + _local_{name}" for name in sums}
     return (
         sliced.select("*", *named(**local))
-        .join(starts, cell, "left")
+        .join(offsets, cell, "left")
         .select(*df.columns, *named(**cumulative), *(f"total_{name}" for name in sums))
     )
 

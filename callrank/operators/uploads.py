@@ -40,9 +40,14 @@ _TRAINING_RULES = _level_rules(schema.LEVELS) + [
 
 
 def layouts(uploads: DataFrame) -> DataFrame:
-    """Each upload's separator and names, and the position of each field (-1 if it is absent)."""
+    """Each upload's separator and names, and the position of each field (-1 if it is absent).
+
+    `durations` are the positions of all columns called duration, and `carried` is the header
+    without them, for output.
+    """
     positions = (f"int(array_position(names, {literal(field)})) - 1" for field in schema.FIELDS)
     ignored = literals([schema.LEAKAGE, schema.OUTCOME])
+    if_duration = f"(name, i) -> if(name = {literal(schema.LEAKAGE)}, i, NULL)"
     return uploads.select(
         "upload_id",
         *named(
@@ -52,6 +57,8 @@ def layouts(uploads: DataFrame) -> DataFrame:
             positions=array(positions),
             missing_columns=f"array_except({literals(schema.INPUTS)}, names)",
             ignored_columns=f"array_intersect({ignored}, names)",
+            durations=f"array_compact(transform(names, {if_duration}))",
+            carried=delimited.comma_separated(delimited.without_cells("names", "durations")),
         ),
     )
 
@@ -74,28 +81,13 @@ def _data_rows(lines: DataFrame, layout: DataFrame, **from_layout: str) -> DataF
     )
 
 
-def without_duration(cells: str, dropped: str = "durations") -> str:
-    """SQL for a line of comma-separated text from all cells but those at `dropped` positions."""
-    return delimited.comma_separated(
-        f"filter({cells}, (cell, i) -> NOT array_contains({dropped}, i))"
-    )
-
-
-# The positions of all columns named duration, as SQL over a layout.
-DURATION_POSITIONS = (
-    f"array_compact(transform(names, (name, i) -> if(name = {literal(schema.LEAKAGE)}, i, NULL)))"
-)
-
-
 def check_rows(layout: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per data row, with its `status` and, where it is sound, the 15 typed inputs.
 
     `findings` lists the offending cells of a row with bad values. `converted` is 1 or 0, or null
     if the upload has no outcome column. `carried` is the row without its duration, for output.
     """
-    rows = _data_rows(
-        lines, layout, complete="size(missing_columns) = 0", durations=DURATION_POSITIONS
-    )
+    rows = _data_rows(lines, layout, complete="size(missing_columns) = 0", durations="durations")
     faults = [
         "ragged",
         "NOT complete",
@@ -108,15 +100,18 @@ def check_rows(layout: DataFrame, lines: DataFrame) -> DataFrame:
         "status = 'out_of_range'": findings(_RANGE_RULES),
     }
     numbers = {f: f"if(status = 'sound', try_cast({f} AS DOUBLE), NULL)" for f in schema.RANGES}
-    return rows.select("*", *named(status=once(status))).select(
-        *("upload_id", "line_id", "line", "status"),
-        *schema.CATEGORICAL,
-        *named(
-            **numbers,
-            findings=first_match(found),
-            converted="int(y IN ('yes', '1'))",
-            carried=without_duration("cells"),
-        ),
+    return (
+        rows.select("*", *named(status=once(status)))
+        .select("*", *named(kept=delimited.without_cells("cells", "durations")))
+        .select(
+            *("upload_id", "line_id", "line", "status", *schema.CATEGORICAL),
+            *named(
+                **numbers,
+                findings=first_match(found),
+                converted="int(y IN ('yes', '1'))",
+                carried=delimited.comma_separated("kept"),
+            ),
+        )
     )
 
 
@@ -165,8 +160,10 @@ def check_training_rows(layout: DataFrame, lines: DataFrame) -> DataFrame:
     faults = {"ragged": "'ragged'"}
     faults |= {rule.broken: literal(f"{rule.name}:{rule.field}") for rule in _TRAINING_RULES}
     typed = {f: f"try_cast({f} AS INT)" if f in schema.NUMERIC else f for f in schema.FIELDS}
-    return _data_rows(lines, layout.where(f"{_header_fault()} IS NULL")).select(
-        "upload_id", "line_id", *named(fault=first_match(faults), **typed)
+    return (
+        _data_rows(lines, layout.where(f"{_header_fault()} IS NULL"))
+        .select("*", *named(fault=once(first_match(faults))))
+        .select("upload_id", "line_id", "fault", *named(**typed))
     )
 
 

@@ -4,7 +4,9 @@ WITH sorted AS (
     GROUP BY dataset, model
 ),
 -- No score lies between an interpolated edge and the score below it, which can stand in for it.
-edges AS (SELECT dataset, model, [xs[k * steps // 10 + 1] FOR k IN range(1, 10)] AS lows FROM sorted)
+edges AS (
+    SELECT dataset, model, [xs[k * steps // 10 + 1] FOR k IN range(1, 10)] AS lows FROM sorted
+)
 SELECT
     dataset,
     model,

@@ -21,7 +21,8 @@ cells AS (
     SELECT
         field, kind, bin, label,
         count(*) AS seen,
-        sum(count(*)) OVER (PARTITION BY field, bin) * sum(count(*)) OVER (PARTITION BY field, label)
+        sum(count(*)) OVER (PARTITION BY field, bin)
+            * sum(count(*)) OVER (PARTITION BY field, label)
             / sum(count(*)) OVER (PARTITION BY field) AS expected
     FROM binned
     GROUP BY field, kind, bin, label

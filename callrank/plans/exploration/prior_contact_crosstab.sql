@@ -1,5 +1,6 @@
 WITH signs AS (
-    SELECT if(pdays = -1, 'yes', 'no') AS a, if(previous = 0, 'yes', 'no') AS b, poutcome AS c, label
+    SELECT
+        if(pdays = -1, 'yes', 'no') AS a, if(previous = 0, 'yes', 'no') AS b, poutcome AS c, label
     FROM train
     WHERE is_valid
 )

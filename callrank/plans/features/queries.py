@@ -24,9 +24,8 @@ from callrank.plans.inputs import (
     valid_holdout,
     valid_train,
 )
-from callrank.session import checkpoint
 from callrank.sources.tables import small_table
-from callrank.sources.workspace import Workspace
+from callrank.sources.workspace import Workspace, scratch_table
 
 SUBSAMPLE_ROWS = 10_000
 
@@ -38,7 +37,7 @@ def linear_design_matrix(
 
     Writes `preparation.json`, from which `Preparation.from_document` treats new rows alike.
     """
-    train = checkpoint(clean_train(spark, data_dir))
+    train = scratch_table(clean_train(spark, data_dir))
     preparation = learn_preparation(train)
     with Workspace(spark, workspace).run("linear_design_matrix") as out:
         out.write_json("preparation.json", preparation.to_document())
@@ -64,7 +63,7 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quintile_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the continuous features into up to five ordered bins, for models of discrete inputs."""
-    train = checkpoint(clean_train(spark, data_dir))
+    train = scratch_table(clean_train(spark, data_dir))
     features = learn_caps(train)
     bins = bin_numbers(features, learn_bin_edges(train, features))
     return both_datasets(train, valid_holdout(spark, data_dir)).select(
@@ -96,7 +95,7 @@ def stratified_subsample(
 
 def fold_fitted_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each fold's training side learns, to check that it is stable and leak-free."""
-    rows = checkpoint(sampling.cyclic_folds(valid_train(spark, data_dir)))
+    rows = scratch_table(sampling.cyclic_folds(valid_train(spark, data_dir)))
     sides = [*(f"fold != {fold}" for fold in range(FOLD_COUNT)), "true"]
     *preparations, everything = learn_preparations(rows, sides)
 
@@ -129,11 +128,11 @@ def fold_fitted_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five most similar converters of every converter in the clean training data."""
-    train = checkpoint(clean_train(spark, data_dir))
+    train = scratch_table(clean_train(spark, data_dir))
     return similarity.similar_converters(train, learn_preparation(train))
 
 
 def minority_oversampling(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Make the synthetic converters that would balance the clean training data."""
-    train = checkpoint(clean_train(spark, data_dir))
+    train = scratch_table(clean_train(spark, data_dir))
     return similarity.synthetic_converters(train, learn_preparation(train), Encoding.ONE_HOT, seed)

@@ -26,7 +26,9 @@ def _layouts_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return layout, read_table(spark, data_dir, "upload_lines")
 
 
-def _scored_rows(spark: SparkSession, data_dir: str, workspace: str | None, *extra: str) -> DataFrame:
+def _scored_rows(
+    spark: SparkSession, data_dir: str, workspace: str | None, *extra: str
+) -> DataFrame:
     """Parse and score every data row once, and store what the ranking needs of it."""
     checked = uploads.check_rows(*_layouts_and_lines(spark, data_dir))
     scored = campaigns.score_rows(checked, load_final_model(spark, data_dir, workspace))

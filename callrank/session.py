@@ -1,8 +1,9 @@
 """Session settings, and helpers for running work on whichever session the caller brings."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,6 +54,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

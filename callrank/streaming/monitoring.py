@@ -8,10 +8,11 @@ from callrank.functions.arithmetic import lift, percent, ratio
 from callrank.functions.sql import named
 from callrank.operators.requests import check_requests
 from callrank.operators.validation import IS_LABELLED, labelled_rows
+from callrank.session import cached
 from callrank.sources.model_store import load_final_model
 from callrank.sources.tables import stream_table
 from callrank.sources.workspace import Workspace
-from callrank.streaming.running import cached, first_deliveries, run_available
+from callrank.streaming.running import first_deliveries, run_available
 from callrank.streaming.tables import BatchTable, KeyedTable
 
 DRIFT_WINDOW = "3 days"

@@ -8,10 +8,11 @@ from callrank.operators.campaigns import score_rows
 from callrank.operators.explanation import top_features
 from callrank.operators.requests import check_requests
 from callrank.operators.uploads import check_rows, layouts
+from callrank.session import cached
 from callrank.sources.model_store import load_final_model
 from callrank.sources.tables import read_table, stream_table
 from callrank.sources.workspace import Workspace
-from callrank.streaming.running import cached, first_deliveries, run_available
+from callrank.streaming.running import first_deliveries, run_available
 from callrank.streaming.tables import BatchTable, KeyedTable
 
 _ANSWER = "probability double, decile int, contact_recommended boolean"
@@ -43,8 +44,8 @@ def stream_score_requests(
             scored.append(batch_id, answers)
             refused.append(batch_id, checked.where("NOT accepted"))
 
-    requests = stream_table(spark, data_dir, "lead_requests", files_per_batch)
-    run_available(first_deliveries(requests.select("request_id", "body"), "request_id"), folder, handle)
+    log = stream_table(spark, data_dir, "lead_requests", files_per_batch)
+    run_available(first_deliveries(log.select("request_id", "body"), "request_id"), folder, handle)
     verdicts = refused.read().select("request_id", "accepted")
     return scored.read().unionByName(verdicts, allowMissingColumns=True)
 
@@ -104,10 +105,11 @@ def stream_latest_scores(
     )
     accepted = check_requests(first_deliveries(requests, "request_id")).where("accepted")
     answer = f"{PUBLISHED_PROBABILITY} AS probability, decile, contact_recommended"
+    latest_answer = f"max(struct(requested_at, request_id, {answer}))"
     newest = (
         model.score(accepted)
         .groupBy("prospect_id")
-        .agg(*named(n_requests="count(*)", newest=f"max(struct(requested_at, request_id, {answer}))"))
+        .agg(*named(n_requests="count(*)", newest=latest_answer))
         .select("prospect_id", "n_requests", "newest.*")
     )
     run_available(newest, folder, lambda changed, batch_id: prospects.upsert(batch_id, changed))

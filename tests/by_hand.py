@@ -201,7 +201,7 @@ class DataRow:
 
     @property
     def lead(self) -> dict:
-        return {f: self.cells[f] if f in schema.LEVELS else float(self.cells[f]) for f in schema.INPUTS}
+        return self.cells | {field: float(self.cells[field]) for field in schema.NUMERIC_INPUTS}
 
 
 class Upload:

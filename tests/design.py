@@ -37,17 +37,20 @@ class Design:
         return [by_hand.features(row, *self.caps) for row in rows]
 
     def _numbers(self, rows: list[dict]) -> np.ndarray:
-        return np.array([[r[f] for f in schema.NUMERIC_FEATURES] for r in self.features(rows)], float)
+        derived = self.features(rows)
+        return np.array([[row[name] for name in schema.NUMERIC_FEATURES] for row in derived], float)
 
     def _one_hot(self, rows: list[dict]) -> np.ndarray:
-        return np.array([[r[name] == level for name, level in self.slots] for r in self.features(rows)])
+        derived = self.features(rows)
+        return np.array([[row[name] == level for name, level in self.slots] for row in derived])
 
     def unscaled(self, rows: list[dict]) -> np.ndarray:
         return np.hstack([np.nan_to_num(self._numbers(rows), nan=-1), self._one_hot(rows)])
 
     def standardised(self, rows: list[dict]) -> np.ndarray:
-        medians = np.nan_to_num(np.nanmedian(self._numbers(self.rows), axis=0))
-        fitted, wanted = (np.where(np.isnan(x), medians, x) for x in map(self._numbers, (self.rows, rows)))
+        raw = self._numbers(self.rows), self._numbers(rows)
+        medians = np.nan_to_num(np.nanmedian(raw[0], axis=0))
+        fitted, wanted = (np.where(np.isnan(numbers), medians, numbers) for numbers in raw)
         scales = np.where(fitted.std(axis=0) > 0, fitted.std(axis=0), 1)
         return np.hstack([(wanted - fitted.mean(axis=0)) / scales, self._one_hot(rows)])
 

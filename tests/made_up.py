@@ -138,7 +138,7 @@ def _uploads(rng: random.Random) -> tuple[list[dict], list[dict]]:
         file(inputs, ",", one_each("job", *"gfedcba", "", '"x""y"') + one_each("day", 0)),
         file(inputs, ",", one_each("age", "+30", "3e1", " 30", "30.", "٣٠", "NaN", "")),
         file(inputs, ",", one_each("age", 17, 17, "100.00000000000000000001", "100.000")),
-        file(inputs, ",", one_each("pdays", "-1.5") + one_each("previous", "-0." + "0" * 400 + "1")),
+        file(inputs, ",", one_each("pdays", "-1.5") + one_each("previous", f"-0.{1:0400}")),
         file(fields, ";", some(2) + one_each("duration", 2**31)),
         file(fields, ";", one_each("balance", "1.0") + one_each("y", 1)),
         file(fields, ";", one_each("age", "-007", 2**31 - 1)),
@@ -193,7 +193,7 @@ def _requests(rng: random.Random) -> list[dict]:
 
 
 def _events(rng: random.Random) -> list[dict]:
-    times = [None, datetime(1969, 12, 31, 23), *(START + timedelta(hours=12 * i) for i in range(20))]
+    times = [None, datetime(1969, 12, 31, 23), *(START + timedelta(days=i / 2) for i in range(20))]
     rows = [
         {
             "event_id": i,

@@ -58,7 +58,8 @@ def test_decile_cuts(spark, data_dir):
 
 def test_metrics_of_logged_scores(spark, data_dir):
     exact = score_logs.ranking_metrics(spark, data_dir).where("dataset = 'train'").collect()
-    found = {row.model: row for row in score_logs.approximate_ranking_metrics(spark, data_dir).collect()}
+    estimates = score_logs.approximate_ranking_metrics(spark, data_dir).collect()
+    found = {row.model: row for row in estimates}
     assert len(found) == len(exact)
     for row in exact:
         for name in ("n", "conversions", "roc_auc", "pr_auc"):
@@ -92,4 +93,5 @@ def test_neighbour_information_equals_a_count_over_all_pairs(spark, odd_dir):
             within = gaps <= np.sort(gaps[alike])[3]
             local = digamma((within & alike).sum() - 1) - digamma(within.sum() - 1)
             terms.append(digamma(len(known)) - digamma(alike.sum()) + local)
-        assert (row.n, row.mutual_info) == pytest.approx((len(known), max(0, np.mean(terms))), abs=1e-8)
+        assert row.n == len(known)
+        assert row.mutual_info == pytest.approx(max(0, np.mean(terms)), abs=1e-8)

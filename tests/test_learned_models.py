@@ -21,6 +21,7 @@ LEAST_AUC = {
     "neural_network_scores": 0.68,
     "margin_classifier_scores": 0.68,
 }
+COMPARISONS = {"<=": "le", ">": "gt", "=": "eq", "!=": "ne"}
 TINY = {"forest": {"trees": 3}, "boosted": {"max_trees": 3}}
 
 
@@ -72,11 +73,12 @@ def test_rules_as_printed_split_the_training_rows(results, design):
     def matches(rule: str, rows: pd.DataFrame) -> pd.Series:
         holds = pd.Series(True, rows.index)
         for feature, operator, value in map(str.split, rule.split(" AND ")):
-            compare = getattr(rows[feature], {"<=": "le", ">": "gt", "=": "eq", "!=": "ne"}[operator])
+            compare = getattr(rows[feature], COMPARISONS[operator])
             holds &= compare(float(value) if operator in ("<=", ">") else value)
         return holds
 
-    train, holdout = (pd.DataFrame(design.features(r)).fillna(-1) for r in (design.rows, design.holdout))
+    train = pd.DataFrame(design.features(design.rows)).fillna(-1)
+    holdout = pd.DataFrame(design.features(design.holdout)).fillna(-1)
     rules = results["business_rules_tree"]
     assert (sum(matches(rule, train) for rule in rules.rule) == 1).all()
     for row in rules.itertuples():

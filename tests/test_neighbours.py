@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from callrank import schema
 from callrank.operators.neighbours import nearest
 from callrank.sources.tables import small_table
 from tests.design import Design
@@ -85,5 +84,6 @@ def test_the_51_nearest_training_rows_vote(results, design):
     for lead, around in zip(design.holdout, exact):
         radius, row = np.sort(around)[50], found[lead["lead_id"]]
         assert row["radius"] == pytest.approx(radius, abs=1e-9)
-        certain, possible = (design.labels[around <= radius + slack].sum() for slack in (-1e-9, 1e-9))
+        certain = design.labels[around < radius - 1e-9].sum()
+        possible = design.labels[around < radius + 1e-9].sum()
         assert certain <= round(51 * row["score"]) <= possible

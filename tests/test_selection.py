@@ -15,7 +15,9 @@ from tests.support import run_jobs
 TINY = {"forest": {"trees": 3}, "boosted": {"max_trees": 2, "max_depth": 3}}
 
 
-@pytest.mark.parametrize(("lead", "wanted"), [(0.002, "native"), (0.004, "one_hot"), (-0.1, "native")])
+@pytest.mark.parametrize(
+    ("lead", "wanted"), [(0.002, "native"), (0.004, "one_hot"), (-0.1, "native")]
+)
 def test_one_hot_must_be_clearly_better(spark, lead, wanted):
     summary = small_table(
         spark,
@@ -72,7 +74,8 @@ def test_an_unsupported_balance_is_refused():
 
 def test_comparisons_choose_one_and_expose_leakage(spark, sample_dir):
     names = ["leakage_cost", "compare_encodings", "model_decision_matrix"]
-    leakage, *choices = (job.result() for job in run_jobs(spark, sample_dir, names, sizes=TINY).values())
+    jobs = run_jobs(spark, sample_dir, names, sizes=TINY)
+    leakage, *choices = (job.result() for job in jobs.values())
     assert [(len(rows), sum(row["chosen"] for row in rows)) for rows in choices] == [(2, 1), (5, 1)]
     auc = {(row["feature_set"], row["measured_on"]): row["roc_auc"] for row in leakage}
     assert len(auc) == 4
@@ -87,5 +90,6 @@ def test_a_search_keeps_to_its_budget_and_marks_its_best_trial(spark, sample_dir
     assert [trial for trial in trials if trial.is_best] == [best]
     assert trials[-1].best_so_far == best.pr_auc_mean
     assert best.improvement == pytest.approx(best.pr_auc_mean - best.default_pr_auc)
-    summary = Workspace(spark, str(tmp_path)).latest("tune_hyperparameters").read_json("summary.json")
+    written = Workspace(spark, str(tmp_path)).latest("tune_hyperparameters")
+    summary = written.read_json("summary.json")
     assert summary["best_settings"] == {"max_depth": best.max_depth, "leaf_rows": best.leaf_rows}

@@ -50,8 +50,9 @@ def test_quantiles_are_exact(spark, rows):
 
 def test_only_hot_keys_are_split(spark, rows):
     unique_or_hot = rows.selectExpr("id", "if(key = 'hot', key, string(id)) AS key")
+    partners = unique_or_hot.select("key").distinct()
     with as_if_large(spark):
-        left, right = split_hot_keys(unique_or_hot, unique_or_hot.drop("id").distinct(), "key", "id", "s")
+        left, right = split_hot_keys(unique_or_hot, partners, "key", "id", "s")
         assert left.groupBy("key", "s").count().agg(*named(n="max(count)")).first().n <= 40
         assert right.groupBy("key").count().where("count > 1").collect() == [("hot", 50)]
 

@@ -40,7 +40,8 @@ def test_ids_follow_the_file_across_splits(spark, tmp_path):
 
 def test_the_data_stage_reads_text_and_quarantines_bad_rows(spark, tmp_path):
     # The broken rows are made up for this test.
-    train = [line(), line(age=50), line(age=50), "", line(age="4x"), line(job="Chef"), line(y="yes")]
+    train = [line(), line(age=50), line(age=50), line(y="yes")]
+    train += ["", line(age="4x"), line(job="Chef")]
     write_lines(tmp_path / "train_contacts.csv", HEADER, *train)
     write_lines(tmp_path / "holdout_contacts.csv", HEADER, line(age=50), line() + ";surplus")
     workspace = Workspace(spark, str(tmp_path / "workspace"))
@@ -63,7 +64,8 @@ def test_columns_in_another_order_are_refused(spark, odd_dir, tmp_path):
     with pytest.raises(SchemaError):
         read_contact_files(spark, path)
     contacts = read_table(spark, odd_dir, "train_contacts")
-    contacts.select(*sorted(contacts.columns)).write.parquet(str(tmp_path / "train_contacts.parquet"))
+    reordered = contacts.select(*sorted(contacts.columns))
+    reordered.write.parquet(str(tmp_path / "train_contacts.parquet"))
     with pytest.raises(SchemaError):
         read_contacts(spark, str(tmp_path), "train_contacts")
 

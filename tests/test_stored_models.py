@@ -45,7 +45,10 @@ class Run:
         }
         self.metrics = {name: by_hand.metrics(scored) for name, scored in self.scored.items()}
         self.parts = {x["lead_id"]: self.models["final"].contributions(x) for x in self.leads}
-        sizes = {f: statistics.fmean(abs(p[f]) for p in self.parts.values()) for f in schema.FEATURES}
+        sizes = {
+            feature: statistics.fmean(abs(parts[feature]) for parts in self.parts.values())
+            for feature in schema.FEATURES
+        }
         self.importance = dict(sorted(sizes.items(), key=lambda item: (-item[1], item[0])))
 
     def __getitem__(self, name: str) -> list[dict]:
@@ -91,7 +94,7 @@ def test_generalisation_gap(run):
     expected = []
     for name, model in run.models.items():
         for entry in model.card["cv_metrics"]:
-            if entry["metric"] in run.metrics[name] and entry["metric"] not in ("gain_10", "gain_30"):
+            if entry["metric"] in run.metrics[name].keys() - {"gain_10", "gain_30"}:
                 value = run.metrics[name][entry["metric"]]
                 gap = value - entry["cv_mean"]
                 verdict = {"gap": gap, "within_two_std": abs(gap) <= 2 * entry["cv_std"]}
@@ -208,7 +211,8 @@ def test_report_numbers(run):
     for side, rows in (("train", clean), ("test", run.leads)):
         won = sum(row["y"] == "yes" for row in rows)
         rate = 100 * won / len(rows)
-        numbers += [(f"pos_{side}", won, shown(won, 0)), (f"rate_{side}", rate, shown(rate, 2) + " %")]
+        numbers.append((f"pos_{side}", won, shown(won, 0)))
+        numbers.append((f"rate_{side}", rate, shown(rate, 2) + " %"))
     for name, metrics in run.metrics.items():
         for metric in ("roc_auc", "pr_auc", "lift_10", "lift_20", "gain_20", "brier"):
             numbers.append((f"test_{name}_{metric}", metrics[metric], shown(metrics[metric], 3)))

@@ -159,7 +159,8 @@ def test_plans_follow_their_parameters(spark, odd_dir):
     plans = plan_campaigns(spark, odd_dir, economics=Economics(2, 10), percentage=30, budget=9)
     for row in plans.where("plan != 'break_even'").collect():
         assert row.contacts == (min(row.n, 4) if row.plan == "budget" else -(-3 * row.n // 10))
-        assert row.expected_profit == pytest.approx(10 * row.expected_conversions - 2 * row.contacts)
+        earned = 10 * row.expected_conversions
+        assert row.expected_profit == pytest.approx(earned - 2 * row.contacts)
 
 
 def test_gain_curves(run):
@@ -199,7 +200,7 @@ def test_training_files(run):
             refused.add(upload.upload_id)
             continue
         expected += [
-            {"upload_id": upload.upload_id, "row_no": number, **row, "label": int(row["y"] == "yes")}
+            dict(row, upload_id=upload.upload_id, row_no=number, label=int(row["y"] == "yes"))
             for number, row in enumerate(rows, start=1)
         ]
     assert_same_rows(run["load_training_files"], expected)
