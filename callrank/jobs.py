@@ -15,8 +15,6 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            if found.name == f"{plans.__name__}.inputs":
-                continue
             functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
             for name, function in functions:
                 parameters = inspect.signature(function).parameters.values()

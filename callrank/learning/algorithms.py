@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.ml.classification import GBTClassifier, LinearSVC, MultilayerPerceptronClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
+from callrank.frames import spread
 from callrank.functions.arithmetic import random_fraction
 from callrank.functions.sql import named
 from callrank.learning.fitted import ConstantFit, Fitted, MllibFit, NeighbourFit, TreeFit
@@ -15,7 +16,6 @@ from callrank.learning.logistic import fit_logistic
 from callrank.learning.naive_bayes import fit_naive_bayes
 from callrank.learning.preparation import Encoding
 from callrank.learning.training_set import Balance, TrainingSet
-from callrank.sources.tables import spread
 
 # To grow beyond a few trees, boosting holds back a share of the rows and watches their loss to see
 # when to stop. That takes enough rows for the loss to mean something.
@@ -233,7 +233,7 @@ Sizes = Mapping[str, Mapping[str, object]]
 # Smaller models for comparisons, which fit each of them many times. Pass {} for the full sizes.
 COMPACT_SIZES: Sizes = {
     "forest": {"trees": 30},
-    "boosted": {"max_trees": 15, "max_depth": 4},
+    "boosted": {"max_trees": 15, "max_depth": 4, "min_improvement": 1e-3},
     "network": {"iterations": 15},
     "margin": {"iterations": 15},
 }

@@ -17,7 +17,7 @@ from callrank.learning.training_set import TrainingSet, vectorise
 from callrank.models.additive import AdditiveModel
 from callrank.models.scoring import probability_of
 from callrank.models.trees import Node, TreeEnsemble
-from callrank.sources.workspace import scratch_folder
+from callrank.session import scratch_path
 
 
 class Fitted(Protocol):
@@ -41,7 +41,7 @@ class ConstantFit:
     def export(self) -> TreeEnsemble:
         """The model in the form that scoring jobs load: an ensemble without trees."""
         preparation = self.training.preparation
-        return TreeEnsemble(preparation.features, preparation.conversion_rate, [], False)
+        return TreeEnsemble(preparation.features, preparation.conversion_rate or 0.0, [], False)
 
 
 @dataclass(frozen=True)
@@ -103,9 +103,11 @@ class TreeFit(MllibFit):
 
     def export(self) -> TreeEnsemble:
         """The model in the form that scoring jobs load, with its splits on named features."""
-        folder = scratch_folder(self.training.rows.sparkSession)
-        self.model.save(folder.path)
-        saved = folder.read("data")
+        # MLlib shows Python the nodes of a tree only as the table in a saved model.
+        spark = self.training.rows.sparkSession
+        path = scratch_path(spark)
+        self.model.save(path)
+        saved = spark.read.parquet(f"{path}/data")
         if "treeID" in saved.columns:
             saved = saved.select("treeID", "nodeData.*")
         else:

@@ -7,12 +7,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callrank.frames import cached, small_table
 from callrank.functions.sql import literal, named
 from callrank.learning.fitted import AdditiveFit
 from callrank.learning.preparation import Encoding
 from callrank.learning.training_set import Balance, TrainingSet
-from callrank.session import cached
-from callrank.sources.tables import small_table
 
 INTERCEPT = "intercept"
 # The smaller this is, the closer the rows of `_penalty_rows` come to a quadratic penalty.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from callrank.config import SEED
+from callrank.frames import checkpoint, small_table
 from callrank.functions.arithmetic import random_fraction, random_key
 from callrank.functions.features import season
 from callrank.functions.sql import array, named, once
@@ -10,8 +11,6 @@ from callrank.learning.preparation import Encoding, Preparation
 from callrank.operators.joins import balanced_join
 from callrank.operators.neighbours import nearest, nearest_others
 from callrank.operators.ordering import with_position
-from callrank.session import checkpoint
-from callrank.sources.tables import small_table
 
 PARTNER_COUNT = 5
 _SYNTHETIC_SCHEMA = (

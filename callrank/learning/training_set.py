@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callrank.config import SEED
+from callrank.frames import checkpoint
 from callrank.functions.sql import array, literal, named, once
 from callrank.learning.preparation import Encoding, Preparation, learn_preparation
 from callrank.learning.similarity import synthetic_converters
-from callrank.session import checkpoint, parallelism
+from callrank.session import parallelism
 
 _SMALLEST_PARTITION = 16_000
 _LARGEST_PARTITION = 1_000_000

@@ -5,20 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callrank.session import estimated_bytes, rows_per_task
-from callrank.sources.tables import small_table
+from callrank.frames import fits_broadcast, small_table
+from callrank.session import rows_per_task
 
 _SAMPLED_PER_PIECE = 200
 # The heaviest keys are split here. Any further ones are left to adaptive execution.
 _MAX_HOT_KEYS = 10_000
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether `df` is within the size up to which the session broadcasts."""
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
-
-
 def split_hot_keys(
     rows: DataFrame, partner: DataFrame, key: str, row_id: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callrank.frames import checkpoint, scratch_table
 from callrank.functions.sql import named
 from callrank.operators.joins import balanced_join, split_hot_keys
 from callrank.operators.ordering import running_totals
-from callrank.session import checkpoint, parallelism, rows_per_task
-from callrank.sources.workspace import scratch_table
+from callrank.session import parallelism, rows_per_task
 
-BLOCK_ROWS = 2_048
+# At about this size, searching a block costs a query as much as travelling to it.
+BLOCK_ROWS = 6_000
 BOXES_PER_PARENT = 32
 _BLOCKS_PER_TASK = 64
 _MAX_TASKS = 100_000

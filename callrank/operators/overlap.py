@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from callrank.frames import checkpoint
 from callrank.functions.arithmetic import ratio
 from callrank.functions.distributions import chi_squared_tail, kolmogorov_tail
 from callrank.functions.sql import literal, named, rows_of, struct
@@ -14,7 +15,6 @@ from callrank.operators.joins import balanced_join
 from callrank.operators.ordering import running_totals, with_position
 from callrank.operators.validation import IS_VALID, valid_rows
 from callrank.schema import FIELDS
-from callrank.session import checkpoint
 
 COMPARED_FIELDS = ("month", "contact", "poutcome", "y")
 

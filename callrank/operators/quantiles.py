@@ -12,10 +12,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from callrank.frames import checkpoint
 from callrank.functions.arithmetic import divide_up
 from callrank.functions.sql import named
 from callrank.operators.ordering import running_totals
-from callrank.session import checkpoint
 
 # At most 65,536 slices of at most 65,536 distinct 32-bit integers each.
 INTEGER_SLICES = "shiftright(value, 16)"

@@ -9,20 +9,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from callrank.config import DEFAULT_ECONOMICS, TOP_PERCENTAGES, Economics
-from callrank.functions.arithmetic import (
-    divide_up,
-    leading_bits,
-    lift,
-    percent,
-    ratio,
-    sign_of_sum,
-)
+from callrank.frames import checkpoint
+from callrank.functions.arithmetic import divide_up, leading_bits, lift, percent, ratio, sign_of_sum
 from callrank.functions.sql import literal, named
 from callrank.operators.histograms import densities
 from callrank.operators.joins import balanced_join
 from callrank.operators.ordering import running_totals
 from callrank.operators.quantiles import inner_quantiles, quantiles_below, rank_values
-from callrank.session import checkpoint
 
 RANKING_METRICS = (
     "roc_auc",

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from callrank import schema
+from callrank.frames import spread
 from callrank.functions import delimited
 from callrank.functions.sql import array, first_match, is_in, literal, literals, named, once
 from callrank.operators.joins import balanced_join
 from callrank.operators.ordering import running_totals
 from callrank.operators.validation import LABEL, Rule, findings, summarise_findings
-from callrank.sources.tables import spread
 
 # What a data row can be, worst first. An upload is as bad as its worst row.
 ROW_STATUSES = ("ragged", "missing_columns", "bad_values", "out_of_range", "sound")

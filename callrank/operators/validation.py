@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from callrank import schema
+from callrank.frames import checkpoint
 from callrank.functions.sql import all_of, array, is_in, literal, named, struct
-from callrank.session import checkpoint
 
 EXAMPLE_COUNT = 5
 

@@ -1,34 +1,10 @@
-WITH levels (field, allowed) AS (
-    VALUES
-        ('job', [
-            'admin.', 'blue-collar', 'entrepreneur', 'housemaid', 'management', 'retired',
-            'self-employed', 'services', 'student', 'technician', 'unemployed', 'unknown'
-        ]),
-        ('marital', ['divorced', 'married', 'single']),
-        ('education', ['primary', 'secondary', 'tertiary', 'unknown']),
-        ('default_flag', ['no', 'yes']),
-        ('housing', ['no', 'yes']),
-        ('loan', ['no', 'yes']),
-        ('contact', ['cellular', 'telephone', 'unknown']),
-        ('month', [
-            'jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'
-        ]),
-        ('poutcome', ['failure', 'other', 'success', 'unknown']),
-        ('y', ['no', 'yes'])
-),
-ranges (field, low, high) AS (
+WITH ranges (field, low, high) AS (
     VALUES
         ('age', 18, 100), ('balance', -20000, 200000), ('day', 1, 31), ('campaign', 1, 100),
         ('pdays', -1, 999), ('previous', 0, 300)
 ),
 findings (dataset, field, rule, lead_id, example) AS (
-    SELECT dataset, field, 'level', lead_id, category
-    FROM texts JOIN levels USING (field)
-    WHERE NOT list_contains(allowed, category)
-    UNION ALL
-    SELECT dataset, field, 'missing', lead_id, NULL FROM texts WHERE category IS NULL
-    UNION ALL
-    SELECT dataset, field, 'missing', lead_id, NULL FROM numbers WHERE x IS NULL
+    SELECT * FROM invalid_cells
     UNION ALL
     SELECT dataset, field, 'range', lead_id, NULL
     FROM numbers JOIN ranges USING (field)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callrank import schema
 from callrank.config import SEED
+from callrank.frames import checkpoint
 from callrank.operators import overlap, profiling
 from callrank.operators.approximate import sketch_profile
 from callrank.operators.sampling import random_sample
-from callrank.operators.validation import rule_violations
-from callrank.plans.inputs import both_datasets, raw_contacts, raw_train, valid_holdout
-from callrank.session import checkpoint
+from callrank.operators.validation import invalid_rows, rule_violations
+from callrank.sources.contacts import both_datasets, raw_contacts, raw_train, valid_holdout
 from callrank.sources.workspace import Workspace
 
 DEMO_ROWS = 400
@@ -20,6 +20,12 @@ def contact_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_violations(both_datasets(*raw_contacts(spark, data_dir)), ["dataset"])
 
 
+def quarantined_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the contacts that no model may use, with the reasons, so that they can be repaired."""
+    invalid = invalid_rows(both_datasets(*raw_contacts(spark, data_dir)))
+    return invalid.select("dataset", "lead_id", "reasons")
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every field of the raw training, clean training and hold-out data."""
     return profiling.profile_columns(overlap.tally_contacts(*raw_contacts(spark, data_dir)))

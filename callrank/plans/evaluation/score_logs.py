@@ -6,7 +6,7 @@ from callrank.config import DEFAULT_ECONOMICS, Economics
 from callrank.functions.sql import literal
 from callrank.operators import approximate, diagnostics, ranking, thresholds
 from callrank.operators.validation import delivered_scores, usable_scores
-from callrank.plans.inputs import both_datasets, valid_holdout
+from callrank.sources.contacts import both_datasets, valid_holdout
 from callrank.sources.tables import read_table
 from callrank.sources.workspace import Workspace
 

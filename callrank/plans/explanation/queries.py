@@ -1,12 +1,13 @@
-"""Single views of what moves the final model's hold-out scores."""
+"""Single views of what moves a model's hold-out scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callrank.frames import checkpoint, spread
+from callrank.learning.algorithms import Candidate
+from callrank.learning.training_set import TrainingSet
 from callrank.operators import explanation
-from callrank.plans.inputs import valid_holdout
-from callrank.session import checkpoint
+from callrank.sources.contacts import clean_train, valid_holdout
 from callrank.sources.model_store import load_final_model
-from callrank.sources.tables import spread
 
 
 def feature_contributions(
@@ -35,3 +36,14 @@ def local_cases(spark: SparkSession, data_dir: str, workspace: str | None = None
     model = load_final_model(spark, data_dir, workspace)
     cases = explanation.explain_cases(valid_holdout(spark, data_dir), model)
     return cases.select("case_name", "lead_id", "probability", "raising", "lowering")
+
+
+def baseline_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features by what they add to the logistic baseline's hold-out log-odds.
+
+    Beside the final model's ranking, it shows which features matter only through interactions.
+    """
+    training = TrainingSet.of(clean_train(spark, data_dir))
+    scorer = Candidate.usual("logistic").fit(training).export()
+    explained = valid_holdout(spark, data_dir).select(scorer.contributions().alias("contributions"))
+    return explanation.importance(explained, scorer)

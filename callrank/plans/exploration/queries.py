@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callrank.operators import association, conversion, distributions
 from callrank.operators.distributions import count_numbers
-from callrank.plans.inputs import labelled_train, raw_train, valid_train
+from callrank.sources.contacts import labelled_train, raw_train, valid_train
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

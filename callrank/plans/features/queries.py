@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callrank.config import FOLD_COUNT, SEED
+from callrank.frames import scratch_table, small_table
 from callrank.functions.sql import named
 from callrank.learning import similarity
 from callrank.learning.preparation import (
@@ -16,7 +17,7 @@ from callrank.learning.preparation import (
     learn_preparations,
 )
 from callrank.operators import sampling
-from callrank.plans.inputs import (
+from callrank.sources.contacts import (
     both_datasets,
     clean_train,
     labelled_train,
@@ -24,8 +25,7 @@ from callrank.plans.inputs import (
     valid_holdout,
     valid_train,
 )
-from callrank.sources.tables import small_table
-from callrank.sources.workspace import Workspace, scratch_table
+from callrank.sources.workspace import Workspace
 
 SUBSAMPLE_ROWS = 10_000
 

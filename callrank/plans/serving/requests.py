@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callrank import schema
 from callrank.config import DEFAULT_ECONOMICS, Economics
+from callrank.frames import checkpoint, spread
 from callrank.functions.arithmetic import ratio
 from callrank.functions.sql import literal, named
 from callrank.models.scoring import PUBLISHED_PROBABILITY, ScoringModel
 from callrank.operators import explanation
 from callrank.operators.requests import check_requests
-from callrank.session import checkpoint
 from callrank.sources.model_store import load_final_model
-from callrank.sources.tables import read_table, spread
+from callrank.sources.tables import read_table
 from callrank.sources.workspace import Workspace
 
 _ENVELOPE = ("request_id", "prospect_id", "requested_at")

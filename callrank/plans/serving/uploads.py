@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callrank.config import DEFAULT_ECONOMICS, Economics
+from callrank.frames import checkpoint
+from callrank.models.scoring import ScoringModel
 from callrank.operators import campaigns, uploads
 from callrank.operators.fingerprints import file_digests
-from callrank.session import checkpoint, together
+from callrank.session import together
 from callrank.sources.model_store import load_final_model
-from callrank.sources.tables import read_table
+from callrank.sources.text_files import read_uploads
 from callrank.sources.workspace import Workspace
 
 _SCORED_ROW = (
@@ -22,22 +24,29 @@ _SCORED_ROW = (
 
 
 def _layouts_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    layout = uploads.layouts(read_table(spark, data_dir, "uploads"))
-    return layout, read_table(spark, data_dir, "upload_lines")
+    files, lines = read_uploads(spark, data_dir)
+    return uploads.layouts(files), lines
 
 
 def _scored_rows(
-    spark: SparkSession, data_dir: str, workspace: str | None, *extra: str
+    layout: DataFrame, lines: DataFrame, model: ScoringModel, *extra: str
 ) -> DataFrame:
     """Parse and score every data row once, and store what the ranking needs of it."""
-    checked = uploads.check_rows(*_layouts_and_lines(spark, data_dir))
-    scored = campaigns.score_rows(checked, load_final_model(spark, data_dir, workspace))
+    scored = campaigns.score_rows(uploads.check_rows(layout, lines), model)
     return checkpoint(scored.select(*_SCORED_ROW, *extra))
 
 
+def _ranked_rows(
+    spark: SparkSession, data_dir: str, workspace: str | None, economics: Economics
+) -> DataFrame:
+    model = load_final_model(spark, data_dir, workspace)
+    scored = _scored_rows(*_layouts_and_lines(spark, data_dir), model)
+    return campaigns.rank_uploads(scored, economics)
+
+
 def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every upload's SHA-256, so that results can be traced to the bytes they came from."""
-    return file_digests(*(read_table(spark, data_dir, t) for t in ("uploads", "upload_lines")))
+    return file_digests(*read_uploads(spark, data_dir))
 
 
 def upload_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +85,9 @@ def score_uploads(spark: SparkSession, data_dir: str, workspace: str | None = No
     columns but for duration. `verdicts` says which files were refused and which columns were
     ignored, and `violations` what the errors were.
     """
-    layout, _ = _layouts_and_lines(spark, data_dir)
-    scored = _scored_rows(spark, data_dir, workspace, "findings", "carried")
+    layout, lines = _layouts_and_lines(spark, data_dir)
+    model = load_final_model(spark, data_dir, workspace)
+    scored = _scored_rows(layout, lines, model, "findings", "carried")
     with Workspace(spark, workspace).run("score_uploads") as out:
         ranked, verdicts, _ = together(
             spark,
@@ -107,7 +117,7 @@ def plan_campaigns(
 
     See `operators.campaigns.with_plans` for the plans, `percentage` and `budget`.
     """
-    ranked = campaigns.rank_uploads(_scored_rows(spark, data_dir, workspace), economics)
+    ranked = _ranked_rows(spark, data_dir, workspace, economics)
     planned = campaigns.with_plans(checkpoint(ranked), economics, percentage, budget)
     with Workspace(spark, workspace).run("plan_campaigns") as out:
         out.write("call_lists", campaigns.call_lists(planned), partition_by=["plan"])
@@ -121,5 +131,5 @@ def expected_gain_curves(
     economics: Economics = DEFAULT_ECONOMICS,
 ) -> DataFrame:
     """Trace expected profit, and expected against realised gain, along each upload's ranking."""
-    ranked = campaigns.rank_uploads(_scored_rows(spark, data_dir, workspace), economics)
+    ranked = _ranked_rows(spark, data_dir, workspace, economics)
     return campaigns.gain_curves(ranked, economics)

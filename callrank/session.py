@@ -1,13 +1,13 @@
 """Session settings, and helpers for running work on whichever session the caller brings."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -48,19 +48,9 @@ def shared_directory(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, where it survives the loss of executors."""
-    shared_directory(df.sparkSession)
-    return df.checkpoint()
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep `df` on the executors for the length of a block. Lost parts are computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
+def scratch_path(spark: SparkSession) -> str:
+    """A path in the shared folder at which nothing lies yet."""
+    return f"{shared_directory(spark)}/scratch-{uuid.uuid4().hex}"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -73,11 +63,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, which rests on file sizes and costs no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

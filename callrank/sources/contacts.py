@@ -1,20 +1,21 @@
-"""The views of the input tables that many jobs start from."""
+"""The views of the contact tables that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callrank.frames import spread
 from callrank.operators.overlap import clean_training_rows
 from callrank.operators.validation import labelled_rows, valid_rows
-from callrank.sources.tables import read_table, spread
+from callrank.sources.text_files import read_contacts
 
 
 def raw_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training and hold-out tables as they are."""
-    return raw_train(spark, data_dir), read_table(spark, data_dir, "holdout_contacts")
+    return raw_train(spark, data_dir), read_contacts(spark, data_dir, "holdout_contacts")
 
 
 def raw_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table as it is."""
-    return read_table(spark, data_dir, "train_contacts")
+    return read_contacts(spark, data_dir, "train_contacts")
 
 
 def labelled_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def clean_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid hold-out rows: what models are measured on."""
-    return valid_rows(read_table(spark, data_dir, "holdout_contacts"))
+    return valid_rows(read_contacts(spark, data_dir, "holdout_contacts"))
 
 
 def both_datasets(train: DataFrame, holdout: DataFrame) -> DataFrame:

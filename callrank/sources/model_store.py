@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrank import schema
+from callrank.frames import estimated_bytes, small_table
 from callrank.functions.features import FeatureSet
 from callrank.models.additive import AdditiveModel
 from callrank.models.scoring import ScoringModel
 from callrank.models.trees import Node, TreeEnsemble
-from callrank.session import concurrently, estimated_bytes
-from callrank.sources.tables import read_table, small_table
+from callrank.session import concurrently
+from callrank.sources.tables import read_table
 from callrank.sources.workspace import Folder, Workspace
 
 FINAL = "final"

@@ -1,14 +1,8 @@
 """The input tables, with their declared schemas."""
 
-from collections.abc import Iterable, Mapping, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from callrank import schema
-from callrank.session import estimated_bytes, parallelism
 
 CONTACT_SCHEMA = "lead_id bigint, " + ", ".join(
     f"{field} {'int' if field in schema.NUMERIC else 'string'}" for field in schema.FIELDS
@@ -42,9 +36,6 @@ SCHEMAS = {
     ),
 }
 
-# Spark gives a scan one task per this many bytes at the least.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file or a folder of them."""
@@ -65,26 +56,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern also matches a single file.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal an input that is too small to keep every core busy out over all of them.
-
-    Worth it before costly row-level work. Large inputs are returned as they are.
-    """
-    tasks = parallelism(df.sparkSession)
-    if estimated_bytes(df) >= tasks * _SMALLEST_SPLIT_BYTES:
-        return df
-    return df.repartition(tasks, key)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A few rows as a local relation, whose size the optimizer knows and which needs no tasks."""
-    row_type = StructType.fromDDL(ddl)
-    records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(row_type)), row_type)
-
-
-def as_records(tables: Mapping[str, DataFrame]) -> dict[str, list[dict]]:
-    """Result tables of a few rows each, in a form that can be stored as JSON."""
-    return {name: [row.asDict(True) for row in table.collect()] for name, table in tables.items()}

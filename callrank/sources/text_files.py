@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callrank import schema
+from callrank.frames import checkpoint, scratch_table
 from callrank.functions import delimited
 from callrank.functions.sql import literals, named
 from callrank.operators.ordering import running_totals
 from callrank.operators.validation import SchemaError, require_contact_schema
-from callrank.session import checkpoint
-from callrank.sources.tables import table_path
+from callrank.sources.tables import read_table, table_path
 from callrank.sources.workspace import Folder
 
 # Files may call the column default_flag by its short name, which is a keyword in SQL.
@@ -70,9 +70,26 @@ def read_contact_files(spark: SparkSession, path: str) -> DataFrame:
     return split.where("NOT is_header").select(*named(lead_id="line_id", **typed))
 
 
-def read_contacts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A contact table from `<name>.parquet` or else `<name>.csv`, if its schema is right."""
-    text = Folder(spark, data_dir) / f"{name}.csv"
-    if text.exists() and not Folder(spark, table_path(data_dir, name)).exists():
-        return checkpoint(read_contact_files(spark, text.path))
-    return require_contact_schema(spark.read.parquet(table_path(data_dir, name)), name)
+def _stands_in(spark: SparkSession, data_dir: str, text_name: str, table: str) -> bool:
+    """Whether the folder has text files where it lacks a Parquet table."""
+    has_table = Folder(spark, table_path(data_dir, table)).exists()
+    return not has_table and (Folder(spark, data_dir) / text_name).exists()
+
+
+def read_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The tables uploads and upload_lines or, in their place, the files in `uploads/`."""
+    if _stands_in(spark, data_dir, "uploads", "uploads"):
+        return read_upload_files(spark, f"{data_dir}/uploads")
+    return read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")
+
+
+def read_contacts(spark: SparkSession, data_dir: str, name: str, strict: bool = False) -> DataFrame:
+    """A contact table from `<name>.parquet` or, in its place, `<name>.csv`.
+
+    `strict` also refuses a Parquet table whose columns differ in name, order or type.
+    """
+    if _stands_in(spark, data_dir, f"{name}.csv", name):
+        return scratch_table(read_contact_files(spark, f"{data_dir}/{name}.csv"))
+    if strict:
+        require_contact_schema(spark.read.parquet(table_path(data_dir, name)), name)
+    return read_table(spark, data_dir, name)

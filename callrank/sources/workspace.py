@@ -18,7 +18,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callrank.session import concurrently, shared_directory
+from callrank.session import concurrently, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -108,8 +108,8 @@ class Workspace:
     """The outputs of all jobs. Without a path it is a new folder in the shared scratch space."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
-        self.root = Folder(spark, path) if path else scratch_folder(spark)
-        self.path = self.root.path
+        self.path = path or scratch_path(spark)
+        self.root = Folder(spark, self.path)
 
     def _run_folder(self, job: str, number: int) -> Folder:
         return self.root / job / f"{_RUN_PREFIX}{number:05d}"
@@ -144,13 +144,3 @@ class Workspace:
         with folder.publishing(_FINISHED) as draft:
             folder.write_json(draft, {"finished_at": finished, "seconds": finished - started})
         log.info("%s finished in %.1f s: %s", job, finished - started, folder.path)
-
-
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder in the shared scratch space."""
-    return Folder(spark, f"{shared_directory(spark)}/scratch-{uuid.uuid4().hex}")
-
-
-def scratch_table(df: DataFrame) -> DataFrame:
-    """Like a checkpoint, but as Parquet: columns can be read alone and the size is known."""
-    return scratch_folder(df.sparkSession).write("table", df)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrank.config import DEFAULT_ECONOMICS, Economics
+from callrank.frames import cached
 from callrank.functions.arithmetic import lift, percent, ratio
 from callrank.functions.sql import named
 from callrank.operators.requests import check_requests
 from callrank.operators.validation import IS_LABELLED, labelled_rows
-from callrank.session import cached
 from callrank.sources.model_store import load_final_model
 from callrank.sources.tables import stream_table
 from callrank.sources.workspace import Workspace

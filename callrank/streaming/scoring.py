@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callrank.frames import cached
 from callrank.functions.sql import named
 from callrank.models.scoring import PUBLISHED_PROBABILITY
 from callrank.operators.campaigns import score_rows
 from callrank.operators.explanation import top_features
 from callrank.operators.requests import check_requests
 from callrank.operators.uploads import check_rows, layouts
-from callrank.session import cached
 from callrank.sources.model_store import load_final_model
 from callrank.sources.tables import read_table, stream_table
 from callrank.sources.workspace import Workspace

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from callrank.frames import small_table
 from callrank.functions.sql import named
-from callrank.sources.tables import small_table
 from callrank.sources.workspace import Folder
 
 _PREFIX = "batch="

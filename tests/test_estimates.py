@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 
 from callrank import schema
+from callrank.frames import small_table
 from callrank.operators import approximate, ranking
 from callrank.plans.data.queries import approximate_profile
 from callrank.plans.evaluation import score_logs
 from callrank.plans.exploration.queries import neighbour_mutual_information
-from callrank.sources.tables import small_table
 from tests.support import read_rows
 
 METRIC_ERRORS = {"n": 0, "conversions": 0, "roc_auc": 0.002, "pr_auc": 0.01, "gain_20": 0.01}

@@ -7,11 +7,12 @@ import pytest
 
 from callrank import schema
 from callrank.config import Economics
+from callrank.frames import small_table
 from callrank.functions import arithmetic, distributions, formatting
 from callrank.functions.features import FeatureSet
 from callrank.functions.sql import literal
 from callrank.models.scoring import decile_of
-from callrank.sources.tables import CONTACT_SCHEMA, small_table
+from callrank.sources.tables import CONTACT_SCHEMA
 from tests import made_up
 
 

@@ -10,7 +10,7 @@ from callrank.learning.preparation import Encoding, Preparation
 from callrank.learning.training_set import Balance, TrainingSet
 from callrank.models.scoring import ScoringModel
 from callrank.operators.explanation import require_additivity
-from callrank.plans.inputs import clean_train, valid_holdout
+from callrank.sources.contacts import clean_train, valid_holdout
 from tests.design import Design
 from tests.support import run_jobs
 

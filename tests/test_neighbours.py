@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
+from callrank.frames import small_table
 from callrank.operators.neighbours import nearest
-from callrank.sources.tables import small_table
 from tests.design import Design
 from tests.support import as_if_large, run_jobs
 

@@ -7,7 +7,7 @@ from callrank import schema
 from callrank.operators import sampling
 from callrank.plans.data.queries import holdout_demo_sample
 from callrank.plans.features.queries import stratified_folds, stratified_subsample
-from callrank.plans.inputs import labelled_train
+from callrank.sources.contacts import labelled_train
 from callrank.sources.workspace import Workspace
 from tests import by_hand
 from tests.support import as_if_large, records

@@ -4,11 +4,11 @@ import math
 
 import pytest
 
+from callrank.frames import small_table
 from callrank.learning import selection
 from callrank.learning.algorithms import Candidate
 from callrank.learning.training_set import Balance
 from callrank.plans.training.comparisons import tune_hyperparameters
-from callrank.sources.tables import small_table
 from callrank.sources.workspace import Workspace
 from tests.support import run_jobs
 

@@ -5,11 +5,11 @@ import random
 import numpy as np
 import pytest
 
+from callrank.frames import small_table
 from callrank.functions.sql import named
 from callrank.operators.joins import balanced_join, split_hot_keys
 from callrank.operators.ordering import running_totals, with_slices
 from callrank.operators.quantiles import inner_quantiles, rank_values
-from callrank.sources.tables import small_table
 from tests.support import as_if_large
 
 

@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from callrank import schema
+from callrank.frames import small_table
 from callrank.operators.fingerprints import file_digests, table_fingerprint
 from callrank.operators.validation import SchemaError
 from callrank.plans.data.stage import load_clean, prepare_datasets
-from callrank.sources.tables import read_table, small_table
-from callrank.sources.text_files import read_contact_files, read_contacts, read_upload_files
+from callrank.sources.tables import read_table
+from callrank.sources.text_files import read_contact_files, read_contacts, read_uploads
 from callrank.sources.workspace import Workspace
 from tests import made_up
 from tests.support import write_file
@@ -67,15 +68,17 @@ def test_columns_in_another_order_are_refused(spark, odd_dir, tmp_path):
     reordered = contacts.select(*sorted(contacts.columns))
     reordered.write.parquet(str(tmp_path / "train_contacts.parquet"))
     with pytest.raises(SchemaError):
-        read_contacts(spark, str(tmp_path), "train_contacts")
+        read_contacts(spark, str(tmp_path), "train_contacts", strict=True)
 
 
 def test_uploaded_files_keep_their_bytes(spark, tmp_path):
-    write_lines(tmp_path / "a.csv", "age,job", "30,técnico", "", "31,admin.")
-    write_lines(tmp_path / "b.csv", HEADER)
-    uploads, lines = read_upload_files(spark, str(tmp_path))
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    write_lines(folder / "a.csv", "age,job", "30,técnico", "", "31,admin.")
+    write_lines(folder / "b.csv", HEADER)
+    uploads, lines = read_uploads(spark, str(tmp_path))
     found = file_digests(uploads, lines).join(uploads, "upload_id").select("file_name", "sha256")
-    expected = {p.name: hashlib.sha256(p.read_bytes()).hexdigest() for p in tmp_path.iterdir()}
+    expected = {p.name: hashlib.sha256(p.read_bytes()).hexdigest() for p in folder.iterdir()}
     assert dict(found.collect()) == expected
 
 

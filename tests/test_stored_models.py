@@ -26,6 +26,7 @@ VIEWS = (
     "feature_contributions",
     "contribution_dependence",
     "local_cases",
+    "score_contacts",
 )
 
 
@@ -90,6 +91,17 @@ def test_evaluation(run):
     assert len(set(usage["model_sha256"].values())) == len(MODELS)
 
 
+def test_every_valid_contact_is_scored(run):
+    model = run.models["final"]
+    expected = [
+        model.answer(lead)
+        | {"dataset": dataset, "lead_id": lead["lead_id"], "probability": model.probability(lead)}
+        for dataset in ("train", "holdout")
+        for lead in filter(by_hand.is_valid, read_rows(run.data_dir, f"{dataset}_contacts"))
+    ]
+    assert_same_rows(run["score_contacts"], expected)
+
+
 def test_generalisation_gap(run):
     expected = []
     for name, model in run.models.items():

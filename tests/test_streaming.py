@@ -4,8 +4,8 @@ from collections import defaultdict
 
 import pytest
 
+from callrank.frames import small_table
 from callrank.plans.statements import duckdb_statements
-from callrank.sources.tables import small_table
 from callrank.sources.workspace import Folder
 from callrank.streaming.tables import BatchTable, KeyedTable
 from tests import by_hand, made_up
