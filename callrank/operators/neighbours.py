@@ -57,7 +57,7 @@ def _closest(
     values, flags = _coordinates(queries, numbers)
     block_values, block_flags = _coordinates(block, numbers)
     reach = queries["reach"].to_numpy()
-    centre = block_values.mean(axis=0)
+    centre = np.median(block_values, axis=0)
     targets = _dense(block_values - centre, block_flags)
     target_norms = np.square(targets).sum(axis=1)
     last = min(k, len(block)) - 1
@@ -66,14 +66,17 @@ def _closest(
         chunk = slice(start, start + _QUERIES_PER_PRODUCT)
         sources = _dense(values[chunk] - centre, flags[chunk])
         source_norms = np.square(sources).sum(axis=1)
-        rough = (-2 * sources) @ targets.T
-        rough += target_norms
-        limit = (reach[chunk] - source_norms).astype(np.float32)
-        crowded = np.count_nonzero(rough <= limit[:, None], axis=1) > 2 * k
-        limit[crowded] = np.partition(rough[crowded], last, axis=1)[:, last]
-        limit += _SCREENING_ERROR * (source_norms + target_norms.max())
-
-        query, row = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(block))
+        # `least` plus `shift` is certain not to exceed the squared distance.
+        least = (-2 * sources) @ targets.T
+        least += (1 - _SCREENING_ERROR) * target_norms
+        shift = (1 - _SCREENING_ERROR) * source_norms
+        limit = (reach[chunk] - shift).astype(np.float32)
+        crowded = np.count_nonzero(least <= limit[:, None], axis=1) > 2 * k
+        most = least[crowded] + 2 * _SCREENING_ERROR * target_norms
+        most.partition(last, axis=1)
+        limit[crowded] = most[:, last] + 2 * _SCREENING_ERROR * source_norms[crowded]
+
+        query, row = np.divmod(np.flatnonzero(least <= limit[:, None]), len(block))
         query += start
         squared = np.square(values[query] - block_values[row]).sum(axis=1)
         squared += np.bitwise_count(flags[query] ^ block_flags[row])

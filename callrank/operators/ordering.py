@@ -2,7 +2,7 @@
 
 The ordered rows are cut into slices. Each slice is summed by a window of its own, and the totals
 of the slices before it are added. A row's slice follows from its values alone, so a retried task
-gives the same answer.
+gives the same answer. Where only a few ranks matter, as for deciles, only their slices are sorted.
 """
 
 import json
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callrank.frames import scratch_table
 from callrank.functions.sql import named, struct
 from callrank.session import parallelism, rows_per_task
 
@@ -22,6 +23,7 @@ _SMALLEST_SLICE = 8_000
 _SLICES_PER_CORE = 32
 _MAX_SLICE_BITS = 15
 _SAMPLES_PER_SLICE = 16
+_SLICES_PER_PART_WORTH_SKIPPING = 8
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
@@ -45,8 +47,11 @@ def _slice_bits(df: DataFrame, rows: int) -> int:
     return min(_MAX_SLICE_BITS, math.ceil(math.log2(slices)))
 
 
-def with_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `_slice`, cutting at points of a bounded sample. The cuts affect only the balance."""
+def with_slices(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their `_slice`, and the number of slices.
+
+    The cuts are points of a bounded sample, and affect only how evenly the work is spread.
+    """
     key = {f"key_{i}": expression for i, expression in enumerate(order)}
     rows = df.count()
     bits = _slice_bits(df, rows)
@@ -60,7 +65,7 @@ def with_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
         F.expr(f"CAST({struct(**key)} AS {key_type}) AS _key"),
         F.from_json(F.lit(json.dumps(cuts, default=str)), f"array<{key_type}>").alias("_cuts"),
     )
-    return count_at_most(keyed, "_slice", "_key", "_cuts", bits).drop("_key", "_cuts")
+    return count_at_most(keyed, "_slice", "_key", "_cuts", bits).drop("_key", "_cuts"), 1 << bits
 
 
 def _offsets_in_groups(subtotals: DataFrame, by: Sequence[str], names: Iterable[str]) -> DataFrame:
@@ -70,13 +75,13 @@ def _offsets_in_groups(subtotals: DataFrame, by: Sequence[str], names: Iterable[
         so_far = f"sum(_{name}) OVER ({group} ORDER BY _slice {_SO_FAR})"
         offsets[f"_before_{name}"] = f"{so_far} - _{name}"
         offsets[f"total_{name}"] = f"sum(_{name}) OVER ({group})"
-    return subtotals.select("_slice", *by, *named(**offsets))
+    return subtotals.select("*", *named(**offsets))
 
 
 def _offsets_in_list(subtotals: DataFrame, names: Iterable[str]) -> DataFrame:
     """The same for a single list, whose bounded number of slices can be added up right here."""
     table = subtotals.toArrow().sort_by("_slice")
-    offsets = {"_slice": table["_slice"]}
+    offsets = dict(zip(table.column_names, table.columns))
     for name in names:
         amounts = table[f"_{name}"].to_numpy()
         offsets[f"_before_{name}"] = amounts.cumsum() - amounts
@@ -84,12 +89,19 @@ def _offsets_in_list(subtotals: DataFrame, names: Iterable[str]) -> DataFrame:
     return subtotals.sparkSession.createDataFrame(pa.table(offsets))
 
 
+def _near_a_multiple(parts: int) -> str:
+    """Whether a slice, widened by `parts` ranks each way, holds a multiple of `total_n / parts`."""
+    start, end = f"(_before_n - {parts})", f"(_before_n + _n + {parts})"
+    return f"{end} * {parts} div total_n * total_n >= {start} * {parts}"
+
+
 def running_totals(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
     sums: Mapping[str, str],
     slices: str | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """Add `cum_<name>` (up to and including the row) and `total_<name>` (its group) for `sums`.
 
@@ -100,15 +112,22 @@ def running_totals(
         sums: The non-null expression to add up under each name. Summing "1" gives the rank.
         slices: An expression that never falls along `order` and splits every group into a
             bounded number of bounded slices. Without it, slices are found by sampling.
+        parts: Says that only the rows within that many ranks of a multiple of `total_n / parts`
+            are needed. Others may then be missing from the result, though they still count.
     """
     if slices is None:
-        sliced = with_slices(df, [*by, *order])
+        sliced, slice_count = with_slices(df, [*by, *order])
     else:
-        sliced = df.selectExpr("*", f"{slices} AS _slice")
+        sliced, slice_count = df.selectExpr("*", f"{slices} AS _slice"), 0
 
     cell = ["_slice", *by]
     subtotals = sliced.groupBy(*cell).agg(*named(**{f"_{n}": f"sum({x})" for n, x in sums.items()}))
     offsets = _offsets_in_groups(subtotals, by, sums) if by else _offsets_in_list(subtotals, sums)
+    if parts and slice_count >= _SLICES_PER_PART_WORTH_SKIPPING * parts:
+        # Once stored, the few slices left are known to be few and filter the rows before a shuffle.
+        offsets = scratch_table(offsets.where(_near_a_multiple(parts)))
+        sliced = sliced.join(offsets, cell, "left_semi")
+
     window = f"(PARTITION BY {', '.join(cell)} ORDER BY {', '.join(order)} {_SO_FAR})"
     local = {f"_local_{name}": f"sum({value}) OVER {window}" for name, value in sums.items()}
     cumulative = {f"cum_{name}": f"_before_{name} + _local_{name}" for name in sums}

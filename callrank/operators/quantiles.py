@@ -1,4 +1,4 @@
-"""Exact quantiles from value counts.
+"""Exact quantiles.
 
 Spark's `percentile` gathers all distinct values of a group in one buffer. Here the counts of the
 values get running totals instead, which tell every value the sorted positions that it occupies.
@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from callrank.frames import checkpoint
 from callrank.functions.arithmetic import divide_up
 from callrank.functions.sql import named
 from callrank.operators.ordering import running_totals
@@ -28,12 +27,6 @@ def rank_integer_counts(
     return running_totals(counts, by, ["value"], {"n": "n", **(sums or {})}, INTEGER_SLICES)
 
 
-def rank_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Count and rank the values of a non-null numeric expression within groups."""
-    counts = rows.groupBy(*by, *named(value=value)).agg(*named(n="count(*)"))
-    return running_totals(checkpoint(counts), by, ["value"], {"n": "n"})
-
-
 def value_at(position: str, counted: str = "n") -> str:
     """An aggregate over a ranked table: the value at a sorted position, counted from 0."""
     return f"min(if(cum_{counted} > {position} AND total_{counted} > 0, value, NULL))"
@@ -53,19 +46,22 @@ def quantile(step: int, steps: int, counted: str = "n") -> str:
     return f"({scaled_quantile(step, steps, counted)} / {steps})"
 
 
-def inner_quantiles(ranked: DataFrame, by: Sequence[str], steps: int) -> DataFrame:
-    """One row per group and `step` from 1 to `steps - 1`.
+def inner_quantiles(
+    rows: DataFrame, by: Sequence[str], value: str, row_id: str, steps: int
+) -> DataFrame:
+    """The quantiles of a non-null column: one row per group and `step` from 1 to `steps - 1`.
 
     `quantile` lies `remainder / steps` of the way from the value `lower` to the value `upper`.
-    Only the values next to a quantile leave their task.
+    This suits values that seldom repeat. The rows should be stored, and `row_id` unique.
     """
+    ranked = running_totals(rows, by, [value, row_id], {"n": "1"}, parts=steps)
     last = "(total_n - 1)"
-    first_step = f"if(cum_n = n, 1, (cum_n - n - 1) * {steps} div {last} + 1)"
+    first_step = f"if(cum_n = 1, 1, (cum_n - 2) * {steps} div {last} + 1)"
     last_step = f"if(cum_n = total_n, {steps}, {divide_up(f'cum_n * {steps}', last)}) - 1"
     touched = f"if({first_step} <= {last_step}, sequence({first_step}, {last_step}), NULL)"
     between = f"(({steps} - remainder) * lower + remainder * upper) / {steps}"
     return (
-        ranked.selectExpr(*by, "value", "total_n", f"explode({touched}) AS step")
+        ranked.selectExpr(*by, f"{value} AS value", "total_n", f"explode({touched}) AS step")
         .groupBy(*by, "step")
         .agg(
             *named(

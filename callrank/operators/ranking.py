@@ -15,7 +15,7 @@ from callrank.functions.sql import literal, named
 from callrank.operators.histograms import densities
 from callrank.operators.joins import balanced_join
 from callrank.operators.ordering import running_totals
-from callrank.operators.quantiles import inner_quantiles, quantiles_below, rank_values
+from callrank.operators.quantiles import inner_quantiles, quantiles_below
 
 RANKING_METRICS = (
     "roc_auc",
@@ -38,16 +38,23 @@ ROC_AUC = ratio(
 PR_AUC = ratio("sum(conversions * (cum_conversions / cum_n))", "sum(conversions)")
 
 
+def store_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Compute the scores once, without any other columns, for operators that scan them often."""
+    return checkpoint(scores.select(*by, "lead_id", "score", "label"))
+
+
 def rank_leads(
-    scores: DataFrame, by: Sequence[str], sums: Mapping[str, str] | None = None
+    scores: DataFrame,
+    by: Sequence[str],
+    sums: Mapping[str, str] | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
-    """Add running and whole totals of `n` and `conversions`; `cum_n` is the lead's rank."""
-    stored = checkpoint(scores.select(*by, "lead_id", "score", "label"))
+    """The `running_totals` of `n`, `conversions` and any `sums`; `cum_n` is the lead's rank."""
     totals = {"n": "1", "conversions": "label", **(sums or {})}
-    return running_totals(stored, by, ["-score", "lead_id"], totals)
+    return running_totals(store_scores(scores, by), by, ["-score", "lead_id"], totals, parts=parts)
 
 
-def count_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def _count_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """One stored row per list and distinct score, as `value`, with `n` and `conversions`."""
     grouped = scores.groupBy(*by, *named(value="score"))
     return checkpoint(grouped.agg(*named(n="count(*)", conversions="sum(label)")))
@@ -122,15 +129,18 @@ def decile_table(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     in_longer = f"cum_n <= {longer} * ({size} + 1)"
     tenth = f"if({in_longer}, (cum_n - 1) div ({size} + 1), (cum_n - 1 - {longer}) div {size})"
     overall = ("total_conversions", "total_n")
+    # A tenth is known by its first and last row.
+    n = "max(cum_n) - min(cum_n - 1)"
+    conversions = "max(cum_conversions) - min(cum_conversions - label)"
     return (
-        rank_leads(scores, by)
+        rank_leads(scores, by, parts=10)
         .groupBy(*by, *overall, *named(decile=f"int(1 + {tenth})"))
         .agg(
             *named(
-                n="count(*)",
-                conversions="sum(label)",
-                conversion_rate="avg(label)",
-                lift=lift("sum(label)", "count(*)", *overall),
+                n=n,
+                conversions=conversions,
+                conversion_rate=ratio(conversions, n),
+                lift=lift(conversions, n, *overall),
                 score_min="min(score)",
                 score_max="max(score)",
                 cum_n="max(cum_n)",
@@ -171,7 +181,7 @@ def at_percentages(
 def curve_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every point of the ROC and precision-recall curves: one per distinct score."""
     sums = {"tp": "conversions", "fp": "n - conversions"}
-    return running_totals(count_scores(scores, by), by, ["-value"], sums).select(
+    return running_totals(_count_scores(scores, by), by, ["-value"], sums).select(
         *by,
         *named(
             threshold="value",
@@ -187,7 +197,7 @@ def curve_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def calibration(scores: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
     """Mean score against conversion rate in quantile bins. Equal scores share a bin."""
     return (
-        running_totals(count_scores(scores, by), by, ["value"], {"n": "n"})
+        running_totals(_count_scores(scores, by), by, ["value"], {"n": "n"})
         .groupBy(*by, *named(bin_no=f"1 + {quantiles_below(bins)}"))
         .agg(
             *named(
@@ -218,7 +228,8 @@ def score_densities(scores: DataFrame, by: Sequence[str], bins: int = 40) -> Dat
 def decile_cuts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per list whose `cuts` are its nine exact score deciles, ascending."""
     cut = "struct(step, quantile, lower, upper, remainder)"
-    deciles = inner_quantiles(rank_values(scores, by, "score"), by, 10)
+    stored = checkpoint(scores.select(*by, "lead_id", "score"))
+    deciles = inner_quantiles(stored, by, "score", "lead_id", 10)
     return deciles.groupBy(*by).agg(*named(cuts=f"sort_array(collect_list({cut}))"))
 
 

@@ -9,7 +9,7 @@ from callrank.frames import small_table
 from callrank.functions.sql import named
 from callrank.operators.joins import balanced_join, split_hot_keys
 from callrank.operators.ordering import running_totals, with_slices
-from callrank.operators.quantiles import inner_quantiles, rank_values
+from callrank.operators.quantiles import inner_quantiles
 from tests.support import as_if_large
 
 
@@ -36,12 +36,21 @@ def test_running_totals_equal_a_plain_window(spark, rows, by):
 
 def test_a_hot_group_of_tied_scores_is_cut_into_many_slices(spark, rows):
     with as_if_large(spark):
-        sizes = with_slices(rows, ["key", "-score", "id"]).groupBy("_slice").count()
-        assert max(row["count"] for row in sizes.collect()) <= 40
+        sliced, _ = with_slices(rows, ["key", "-score", "id"])
+    assert max(row["count"] for row in sliced.groupBy("_slice").count().collect()) <= 40
+
+
+def test_slices_far_from_the_wanted_ranks_are_not_sorted(spark):
+    rows = spark.range(30_011).selectExpr("id", "id * 7919 % 30011 AS place")
+    with as_if_large(spark):
+        found = running_totals(rows, [], ["place"], {"n": "1"}, parts=100).collect()
+    assert all(row.cum_n == row.place + 1 for row in found)
+    wanted = {pct * 30_011 // 100 + offset for pct in range(101) for offset in range(-99, 100)}
+    assert wanted & set(range(1, 30_012)) <= {row.cum_n for row in found} < set(range(1, 30_012))
 
 
 def test_quantiles_are_exact(spark, rows):
-    found = inner_quantiles(rank_values(rows, ["key"], "score"), ["key"], 100).collect()
+    found = inner_quantiles(rows, ["key"], "score", "id", 100).collect()
     scores = rows.toPandas().groupby("key").score
     assert len(found) == 99 * scores.ngroups
     for row in found:
