@@ -137,6 +137,8 @@ class TreeFit(MllibFit):
             test = {"feature": numeric[index], "split_at": chosen[0], "null_left": chosen[0] >= -1}
         elif self.encoding is Encoding.NATIVE:
             feature = preparation.features.names[index]
+            if saved.split.numCategories < 0:
+                chosen = range(int(chosen[0]) + 1)
             levels = [level for i, level in enumerate(preparation.levels[feature]) if i in chosen]
             test = {"feature": feature, "levels": levels, "null_left": False}
         else:

@@ -32,15 +32,14 @@ class Balance(StrEnum):
 
 def _as_features(values: str, preparation: Preparation, encoding: Encoding) -> Column:
     """An array as the vector `features`, with the attributes that tell MLlib what it holds."""
-    first = len(preparation.features.numeric)
-    attributes = {"num_attrs": first + len(preparation.slots)}
+    first, attributes = len(preparation.features.numeric), {}
     if encoding is Encoding.NATIVE:
-        sizes = [len(levels) + 1 for levels in preparation.levels.values()]
-        kinds = {
-            "numeric": [{"idx": i} for i in range(first)],
-            "nominal": [{"idx": i, "num_vals": size} for i, size in enumerate(sizes, first)],
-        }
-        attributes = {"num_attrs": first + len(sizes), "attrs": kinds}
+        sizes = enumerate((len(levels) + 1 for levels in preparation.levels.values()), first)
+        # MLlib refuses more categories than rows. Such a feature's codes count as numbers.
+        nominal = [{"idx": i, "num_vals": size} for i, size in sizes if size <= preparation.rows]
+        attributes = {"attrs": {"nominal": nominal}} if nominal else {}
+    width = len(preparation.levels if encoding is Encoding.NATIVE else preparation.slots)
+    attributes["num_attrs"] = first + width
     return array_to_vector(F.expr(values)).alias("features", metadata={"ml_attr": attributes})
 
 

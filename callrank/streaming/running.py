@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -50,7 +52,7 @@ def run_available(
 ) -> None:
     """Hand every batch that has arrived since the last run to `handle`, then stop."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with _STARTING, _default_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", (folder / "progress").path).start()
     try:
         query.awaitTermination()

@@ -10,7 +10,10 @@ from callrank.learning.preparation import Encoding, Preparation
 from callrank.learning.training_set import Balance, TrainingSet
 from callrank.models.scoring import ScoringModel
 from callrank.operators.explanation import require_additivity
+from callrank.operators.validation import valid_rows
 from callrank.sources.contacts import clean_train, valid_holdout
+from callrank.sources.tables import CONTACT_SCHEMA
+from tests import made_up
 from tests.design import Design
 from tests.support import run_jobs
 
@@ -128,3 +131,12 @@ def test_a_seeded_fit_ignores_how_rows_are_stored(training):
 
 def test_a_preparation_can_be_stored(training):
     assert Preparation.from_document(training.preparation.to_document()) == training.preparation
+
+
+def test_trees_grow_on_fewer_rows_than_categories(spark):
+    outcomes = {"admin.": "no", "retired": "no", "student": "yes"}
+    leads = [made_up.contact(i, job=job, y=y) for i, (job, y) in enumerate(outcomes.items())]
+    rows = valid_rows(spark.createDataFrame(leads, CONTACT_SCHEMA))
+    fitted = Candidate.usual("tree").with_settings(leaf_rows=1).fit(TrainingSet.of(rows))
+    scored = ScoringModel(fitted.export(), threshold=0.5, base_rate=0.3).score(rows)
+    assert all(row.probability == row.label for row in scored.collect())
