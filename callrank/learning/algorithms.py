@@ -67,6 +67,7 @@ def _fit_forest(
         maxDepth=max_depth,
         minInstancesPerNode=leaf_rows,
         featureSubsetStrategy=str(feature_share),
+        cacheNodeIds=True,
         weightCol="weight",
         seed=training.seed,
     )
