@@ -272,6 +272,8 @@ class Candidate:
 
     def with_settings(self, **settings: object) -> Candidate:
         """The same recipe with some settings changed."""
+        if unknown := settings.keys() - self.settings.keys():
+            raise ValueError(f"{self.algorithm} has no setting {', '.join(sorted(unknown))}")
         return replace(self, settings={**self.settings, **settings})
 
     def to_document(self) -> dict:

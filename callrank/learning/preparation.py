@@ -141,8 +141,10 @@ class Preparation:
 
 
 def _tally_bounded_fields(rows: DataFrame, sides: Sequence[str]) -> dict[tuple[int, str], Row]:
-    """Per side and feature of `_BOUNDED`: the quantile that replaces its high or null values, and
-    the count, sum and sum of squares of the values that stay as they are.
+    """A tally for each side and feature of `_BOUNDED`.
+
+    `quantile` replaces the feature's high or null values. `power_sums` are the count, sum and sum
+    of squares of the values that stay as they are.
     """
     counts = (
         rows.selectExpr(_membership(sides), f"posexplode({array(_BOUNDED.values())}) AS (i, value)")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callrank.frames import checkpoint, scratch_table
-from callrank.functions.sql import named
+from callrank.functions.sql import named, once
 from callrank.operators.joins import balanced_join, split_hot_keys
 from callrank.operators.ordering import running_totals
 from callrank.session import parallelism, rows_per_task
@@ -175,7 +175,8 @@ class _Blocks:
             children = boxes.select("*", *named(block=f"box div {fan_out}"))
             visits = (
                 balanced_join(visits, children, ["block"], row_id="lead_id")
-                .where(f"box = home div {fan_out**height} OR {least_squared} < reach")
+                .select("*", *named(least_squared=once(least_squared)))
+                .where(f"box = home div {fan_out**height} OR least_squared < reach")
                 .drop("block")
                 .withColumnRenamed("box", "block")
                 .select(*queries.columns)

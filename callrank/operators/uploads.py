@@ -4,27 +4,20 @@ An upload's *layout* is worked out once from its header and joined to its lines,
 handled one by one wherever they lie. No file is gathered in one place, so any size will do.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from callrank import schema
 from callrank.frames import spread
 from callrank.functions import delimited
-from callrank.functions.sql import array, first_match, is_in, literal, literals, named, once
+from callrank.functions.sql import array, first_match, literal, literals, named, once
 from callrank.operators.joins import balanced_join
 from callrank.operators.ordering import running_totals
-from callrank.operators.validation import LABEL, Rule, findings, summarise_findings
+from callrank.operators.validation import LABEL, LEVEL_RULES, Rule, findings, summarise_findings
 
 # What a data row can be, worst first. An upload is as bad as its worst row.
 ROW_STATUSES = ("ragged", "missing_columns", "bad_values", "out_of_range", "sound")
 
-
-def _level_rules(fields: Sequence[str]) -> list[Rule]:
-    return [Rule(f, "level", f"NOT {is_in(f, schema.LEVELS[f])}", f) for f in fields]
-
-
-_VALUE_RULES = _level_rules(schema.CATEGORICAL) + [
+_VALUE_RULES = [rule for rule in LEVEL_RULES if rule.field in schema.INPUTS] + [
     Rule(field, "number", f"NOT {delimited.is_number(field)}", field)
     for field in schema.NUMERIC_INPUTS
 ]
@@ -34,7 +27,7 @@ _RANGE_RULES = [
     for field, (low, high) in schema.RANGES.items()
     if field != "balance"
 ]
-_TRAINING_RULES = _level_rules(schema.LEVELS) + [
+_TRAINING_RULES = list(LEVEL_RULES) + [
     Rule(field, "integer", f"{delimited.to_int(field)} IS NULL") for field in schema.NUMERIC
 ]
 
@@ -48,12 +41,13 @@ def layouts(uploads: DataFrame) -> DataFrame:
     positions = (f"int(array_position(names, {literal(field)})) - 1" for field in schema.FIELDS)
     ignored = literals([schema.LEAKAGE, schema.OUTCOME])
     if_duration = f"(name, i) -> if(name = {literal(schema.LEAKAGE)}, i, NULL)"
-    return uploads.select(
-        "upload_id",
+    split = uploads.select("*", *named(separator=delimited.separator_of("header"))).select(
+        "*", *named(names=once(delimited.header_cells("header", "separator")))
+    )
+    return split.select(
+        *("upload_id", "separator", "names"),
         *named(
             marked=delimited.has_byte_order_mark("header"),
-            separator=delimited.separator_of("header"),
-            names=delimited.header_cells("header", "separator"),
             positions=array(positions),
             missing_columns=f"array_except({literals(schema.INPUTS)}, names)",
             ignored_columns=f"array_intersect({ignored}, names)",

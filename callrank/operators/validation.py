@@ -33,10 +33,11 @@ class Rule(NamedTuple):
     value: str = "string(NULL)"
 
 
-VALIDITY_RULES = (
-    *(Rule(field, "missing", f"{field} IS NULL") for field in schema.FIELDS),
-    *(Rule(f, "level", f"NOT {is_in(f, levels)}", f) for f, levels in schema.LEVELS.items()),
+LEVEL_RULES = tuple(
+    Rule(field, "level", f"NOT {is_in(field, levels)}", field)
+    for field, levels in schema.LEVELS.items()
 )
+VALIDITY_RULES = (*(Rule(f, "missing", f"{f} IS NULL") for f in schema.FIELDS), *LEVEL_RULES)
 INCONSISTENT_HISTORY = "(pdays = -1 AND previous > 0)"
 PLAUSIBILITY_RULES = (
     *(Rule(f, "range", f"{f} NOT BETWEEN {lo} AND {hi}") for f, (lo, hi) in schema.RANGES.items()),

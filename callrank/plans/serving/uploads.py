@@ -12,8 +12,9 @@ from callrank.sources.model_store import load_final_model
 from callrank.sources.text_files import read_uploads
 from callrank.sources.workspace import Workspace
 
+_UPLOAD = "upload_id"
 _SCORED_ROW = (
-    "upload_id",
+    _UPLOAD,
     "line_id",
     "status",
     "converted",
@@ -85,7 +86,8 @@ def score_uploads(spark: SparkSession, data_dir: str, workspace: str | None = No
     columns but for duration. `verdicts` says which files were refused and which columns were
     ignored, and `violations` what the errors were.
     """
-    layout, lines = _layouts_and_lines(spark, data_dir)
+    files, lines = read_uploads(spark, data_dir)
+    layout, names = uploads.layouts(files), files.select(_UPLOAD, "file_name")
     model = load_final_model(spark, data_dir, workspace)
     scored = _scored_rows(layout, lines, model, "findings", "carried")
     with Workspace(spark, workspace).run("score_uploads") as out:
@@ -94,12 +96,12 @@ def score_uploads(spark: SparkSession, data_dir: str, workspace: str | None = No
             lambda: checkpoint(
                 campaigns.rank_uploads(scored).select(*_SCORED_ROW, "lead_rank", "carried")
             ),
-            lambda: out.write("verdicts", uploads.verdicts(layout, scored)),
+            lambda: out.write("verdicts", names.join(uploads.verdicts(layout, scored), _UPLOAD)),
             lambda: out.write("violations", uploads.violations(scored)),
         )
-        accepted = layout.join(verdicts.where("status = 'accepted'"), "upload_id", "left_semi")
+        accepted = layout.join(verdicts.where("status = 'accepted'"), _UPLOAD, "left_semi")
         text = campaigns.ranked_text(ranked, accepted)
-        text.write.partitionBy("upload_id").text((out / "ranked").path)
+        text.write.partitionBy(_UPLOAD).text((out / "ranked").path)
     return ranked.select(
         "upload_id", "line_id", "lead_rank", "probability", "decile", "contact_recommended"
     )

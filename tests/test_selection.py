@@ -67,7 +67,9 @@ def test_the_decision_matrix_weighs_scaled_criteria(spark):
     assert [row.candidate for row in matrix if row.chosen] == ["boosted"]
 
 
-def test_an_unsupported_balance_is_refused():
+def test_unsupported_balances_and_settings_are_refused():
+    with pytest.raises(ValueError, match="no setting depth"):
+        Candidate.usual("tree").with_settings(depth=3)
     with pytest.raises(ValueError):
         Candidate.usual("naive_bayes").balanced_by(Balance.SMOTE)
 

@@ -74,7 +74,9 @@ def test_verdicts(run):
         for upload in run.uploads
     ]
     assert_same_rows(run["upload_verdicts"], expected)
-    assert_same_rows(records(run.workspace.latest("score_uploads").read("verdicts")), expected)
+    written = run.workspace.latest("score_uploads").read("verdicts")
+    assert "file_name" in written.columns
+    assert_same_rows(records(written.drop("file_name")), expected)
 
 
 def test_violations(run):
