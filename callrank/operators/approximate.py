@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callrank.functions.arithmetic import divide_up, ratio
 from callrank.functions.sql import literal, literals, named, rows_of, struct
@@ -64,7 +65,7 @@ def sketch_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     cuts = scores.where("label = 1").groupBy(*by).agg(*named(cuts=sketch))
     with_cuts = balanced_join(scores, cuts, by, row_id="lead_id", how="left")
     bins = (
-        count_at_most(with_cuts, "passed", "score", "cuts", _CUT_BITS)
+        count_at_most(with_cuts, "passed", "score", F.col("cuts"), _CUT_BITS)
         .groupBy(*by, *named(bin_no="2 * passed - int(get(cuts, passed - 1) <=> score)"))
         .agg(*named(n="count(*)", conversions="sum(label)"))
     )

@@ -5,16 +5,15 @@ of the slices before it are added. A row's slice follows from its values alone,
 gives the same answer. Where only a few ranks matter, as for deciles, only their slices are sorted.
 """
 
-import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callrank.frames import scratch_table
+from callrank.frames import scratch_table, small_table
 from callrank.functions.sql import named, struct
 from callrank.session import parallelism, rows_per_task
 
@@ -27,18 +26,17 @@ _SLICES_PER_PART_WORTH_SKIPPING = 8
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-def count_at_most(df: DataFrame, name: str, value: str, cuts: str, bits: int) -> DataFrame:
-    """Add how many elements of the ascending array `cuts` are at most `value`.
+def count_at_most(df: DataFrame, name: str, value: str, cuts: Column, bits: int) -> DataFrame:
+    """Add how many elements of the ascending array `cuts` are at most the column `value`.
 
     This is a binary search in generated code. The array must have fewer than 2^bits elements.
     """
-    steps, found = {}, "0"
+    df, sought = df.selectExpr("*", f"0 AS {name}"), F.col(value)
     for bit in reversed(range(bits)):
         stride = 1 << bit
-        reaches = f"get({cuts}, {found} + {stride - 1}) <= {value}"
-        steps[f"_found_{bit}"] = f"{found} + if({reaches}, {stride}, 0)"
-        found = f"_found_{bit}"
-    return df.select("*", *named(**steps, **{name: found})).drop(*steps)
+        reaches = F.get(cuts, F.expr(f"{name} + {stride - 1}")) <= sought
+        df = df.withColumn(name, F.expr(name) + F.when(reaches, stride).otherwise(0))
+    return df
 
 
 def _slice_bits(df: DataFrame, rows: int) -> int:
@@ -60,12 +58,10 @@ def with_slices(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     sample = sorted(keys.sample(fraction=fraction, seed=0).collect())
     cuts = [sample[i * len(sample) >> bits].asDict() for i in range(1, 1 << bits) if sample]
     key_type = keys.schema.simpleString()
-    keyed = df.select(
-        "*",
-        F.expr(f"CAST({struct(**key)} AS {key_type}) AS _key"),
-        F.from_json(F.lit(json.dumps(cuts, default=str)), f"array<{key_type}>").alias("_cuts"),
-    )
-    return count_at_most(keyed, "_slice", "_key", "_cuts", bits).drop("_key", "_cuts"), 1 << bits
+    keyed = df.selectExpr("*", f"CAST({struct(**key)} AS {key_type}) AS _key")
+    # As a literal, thousands of cuts would be copied into every version of the plan.
+    table = small_table(df.sparkSession, [[cuts]], f"cuts array<{key_type}>")
+    return count_at_most(keyed, "_slice", "_key", table.scalar(), bits).drop("_key"), 1 << bits
 
 
 def _offsets_in_groups(subtotals: DataFrame, by: Sequence[str], names: Iterable[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers for building tables, running jobs and comparing results."""
 
 import math
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -35,6 +36,9 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 
 def records(df) -> list[dict]:
+    """A result's rows, once its plan is known to join by keys and to run no row-wise Python."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     return [row.asDict(recursive=True) for row in df.collect()]
 
 

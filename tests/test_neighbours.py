@@ -1,12 +1,13 @@
 """The neighbour search and what is built on it, against all distances computed outright."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from callrank.frames import small_table
 from callrank.operators.neighbours import nearest
 from tests.design import Design
-from tests.support import as_if_large, run_jobs
+from tests.support import as_if_large, records, run_jobs
 
 
 def distances(queries: np.ndarray, corpus: np.ndarray) -> np.ndarray:
@@ -38,7 +39,7 @@ def test_many_blocks_and_levels_lose_no_neighbour(spark):
     )
     with as_if_large(spark):
         found = nearest(points, points.where("lead_id < 700"), ["a", "b"], 7, 16, fan_out=4)
-        found = found.orderBy("lead_id", "neighbour_no").toPandas()
+        found = pd.DataFrame(records(found.orderBy("lead_id", "neighbour_no")))
 
     vectors = np.hstack([numbers, bits])
     exact = distances(vectors, vectors[:700])
