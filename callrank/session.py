@@ -72,10 +72,16 @@ def concurrently(
     items: Iterable[Item],
     at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    Once a failure is seen, the actions that haven't started are dropped.
+    """
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
