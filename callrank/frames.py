@@ -1,6 +1,7 @@
 """Storing, sizing and building DataFrames."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from callrank.session import parallelism, scratch_path, shared_directory
 
+Store = Callable[[DataFrame], DataFrame]
+
 # Spark gives a scan one task per this many bytes at the least.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -21,13 +24,27 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def scratch_table(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: columns can be read alone and the size is known."""
-    path = scratch_path(df.sparkSession)
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: columns can be read alone and the size is known."""
+    return _written(df, scratch_path(df.sparkSession))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like `scratch_table`, whose tables are removed when the block ends."""
+    folder, numbers = scratch_path(spark), itertools.count()
+    try:
+        yield lambda df: _written(df, f"{folder}/table-{next(numbers)}")
+    finally:
+        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block. Lost parts are computed again."""
