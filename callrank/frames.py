@@ -35,16 +35,24 @@ def scratch_table(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Store]:
-    """Give a function like `scratch_table`, whose tables are removed when the block ends."""
-    folder, numbers = scratch_path(spark), itertools.count()
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Give a new path in the shared folder, and remove what lies there when the block ends."""
+    folder = scratch_path(spark)
     try:
-        yield lambda df: _written(df, f"{folder}/table-{next(numbers)}")
+        yield folder
     finally:
         made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like `scratch_table`, whose tables are removed when the block ends."""
+    numbers = itertools.count()
+    with scratch_folder(spark) as folder:
+        yield lambda df: _written(df, f"{folder}/table-{next(numbers)}")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block. Lost parts are computed again."""

@@ -29,22 +29,28 @@ def score_rows(checked: DataFrame, model: ScoringModel) -> DataFrame:
     return model.score(checked).select(*checked.columns, *named(**if_sound))
 
 
+def score_sound_rows(rows: DataFrame, model: ScoringModel) -> DataFrame:
+    """Of rows that are all sound, just what their ranking needs."""
+    return model.score(rows).select(
+        *("upload_id", "line_id", "converted", "decile", "contact_recommended"),
+        *named(probability=PUBLISHED_PROBABILITY),
+    )
+
+
 def rank_uploads(scored: DataFrame, economics: Economics = DEFAULT_ECONOMICS) -> DataFrame:
-    """Rank the rows of each upload that has only sound ones. `scored` should be stored.
+    """Rank the rows of each upload. `scored` comes from `score_sound_rows` and should be stored.
 
     Besides `lead_rank`, rows get the running and whole totals that plans and curves are read from.
     """
-    probability = "coalesce(probability, 0D)"
     sums = {
         "n": "1",
-        "unsound": "int(status != 'sound')",
-        "points": f"bigint(rint({probability} * {_POINTS}))",
+        "points": f"bigint(rint(probability * {_POINTS}))",
         "converted": "coalesce(converted, 0)",
-        "recommended": "int(contact_recommended IS TRUE)",
-        "paying": f"int({probability} >= {literal(economics.break_even)})",
+        "recommended": "int(contact_recommended)",
+        "paying": f"int(probability >= {literal(economics.break_even)})",
     }
-    ranked = running_totals(scored, ["upload_id"], [f"-{probability}", "line_id"], sums)
-    return ranked.where("total_unsound = 0").select("*", *named(lead_rank="cum_n"))
+    ranked = running_totals(scored, ["upload_id"], ["-probability", "line_id"], sums)
+    return ranked.select("*", *named(lead_rank="cum_n"))
 
 
 def ranked_text(ranked: DataFrame, layout: DataFrame) -> DataFrame:

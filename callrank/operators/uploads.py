@@ -7,7 +7,7 @@ handled one by one wherever they lie. No file is gathered in one place, so any s
 from pyspark.sql import DataFrame
 
 from callrank import schema
-from callrank.frames import spread
+from callrank.frames import Store, spread
 from callrank.functions import delimited
 from callrank.functions.sql import array, first_match, literal, literals, named, once
 from callrank.operators.joins import balanced_join
@@ -109,6 +109,13 @@ def check_rows(layout: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def accepted_rows(checked: DataFrame, store: Store) -> DataFrame:
+    """The rows of the uploads that have only sound ones. `checked` should be stored."""
+    refused = store(checked.where("status != 'sound'").select("upload_id").distinct())
+    sound = checked.where("status = 'sound'")
+    return balanced_join(sound, refused, ["upload_id"], "line_id", "left_anti")
+
+
 def verdicts(layout: DataFrame, checked: DataFrame) -> DataFrame:
     """One row per upload: whether it can be scored and, if not, the first reason why."""
     worst = f"int(min(array_position({literals(ROW_STATUSES)}, status))) - 1"

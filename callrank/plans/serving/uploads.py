@@ -3,25 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callrank.config import DEFAULT_ECONOMICS, Economics
-from callrank.frames import checkpoint
+from callrank.frames import Store, checkpoint, scratch_space
 from callrank.models.scoring import ScoringModel
 from callrank.operators import campaigns, uploads
-from callrank.operators.fingerprints import file_digests
-from callrank.session import together
+from callrank.operators.fingerprints import byte_digests, file_digests
 from callrank.sources.model_store import load_final_model
-from callrank.sources.text_files import read_uploads
+from callrank.sources.text_files import read_uploads, upload_files
 from callrank.sources.workspace import Workspace
 
 _UPLOAD = "upload_id"
-_SCORED_ROW = (
-    _UPLOAD,
-    "line_id",
-    "status",
-    "converted",
-    "probability",
-    "decile",
-    "contact_recommended",
-)
+_RANKED_ROW = (_UPLOAD, "line_id", "lead_rank", "probability", "decile", "contact_recommended")
 
 
 def _layouts_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -29,25 +20,25 @@ def _layouts_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return uploads.layouts(files), lines
 
 
-def _scored_rows(
-    layout: DataFrame, lines: DataFrame, model: ScoringModel, *extra: str
-) -> DataFrame:
-    """Parse and score every data row once, and store what the ranking needs of it."""
-    scored = campaigns.score_rows(uploads.check_rows(layout, lines), model)
-    return checkpoint(scored.select(*_SCORED_ROW, *extra))
+def _scored_rows(checked: DataFrame, model: ScoringModel, store: Store) -> DataFrame:
+    """Score the rows of the accepted uploads, and store what the ranking needs of them."""
+    return checkpoint(campaigns.score_sound_rows(uploads.accepted_rows(checked, store), model))
 
 
 def _ranked_rows(
     spark: SparkSession, data_dir: str, workspace: str | None, economics: Economics
 ) -> DataFrame:
     model = load_final_model(spark, data_dir, workspace)
-    scored = _scored_rows(*_layouts_and_lines(spark, data_dir), model)
+    checked = uploads.check_rows(*_layouts_and_lines(spark, data_dir))
+    with scratch_space(spark) as store:
+        scored = _scored_rows(store(checked.drop("line", "findings", "carried")), model, store)
     return campaigns.rank_uploads(scored, economics)
 
 
 def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every upload's SHA-256, so that results can be traced to the bytes they came from."""
-    return file_digests(*read_uploads(spark, data_dir))
+    files = upload_files(spark, data_dir)
+    return byte_digests(files) if files else file_digests(*read_uploads(spark, data_dir))
 
 
 def upload_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,22 +80,25 @@ def score_uploads(spark: SparkSession, data_dir: str, workspace: str | None = No
     files, lines = read_uploads(spark, data_dir)
     layout, names = uploads.layouts(files), files.select(_UPLOAD, "file_name")
     model = load_final_model(spark, data_dir, workspace)
-    scored = _scored_rows(layout, lines, model, "findings", "carried")
-    with Workspace(spark, workspace).run("score_uploads") as out:
-        ranked, verdicts, _ = together(
-            spark,
-            lambda: checkpoint(
-                campaigns.rank_uploads(scored).select(*_SCORED_ROW, "lead_rank", "carried")
-            ),
-            lambda: out.write("verdicts", names.join(uploads.verdicts(layout, scored), _UPLOAD)),
-            lambda: out.write("violations", uploads.violations(scored)),
-        )
+    with Workspace(spark, workspace).run("score_uploads") as out, scratch_space(spark) as store:
+        checked = store(uploads.check_rows(layout, lines).drop("line"))
+
+        def rank() -> DataFrame:
+            return campaigns.rank_uploads(_scored_rows(checked, model, store)).select(*_RANKED_ROW)
+
+        ranks, verdicts, _ = out.write_all(
+            {
+                "ranks": rank,
+                "verdicts": lambda: names.join(uploads.verdicts(layout, checked), _UPLOAD),
+                "violations": lambda: uploads.violations(checked),
+            }
+        ).values()
+        # The wide text of a row joins its rank only for the final sort.
+        rows = ranks.join(checked.select(_UPLOAD, "line_id", "carried"), [_UPLOAD, "line_id"])
         accepted = layout.join(verdicts.where("status = 'accepted'"), _UPLOAD, "left_semi")
-        text = campaigns.ranked_text(ranked, accepted)
+        text = campaigns.ranked_text(rows, accepted)
         text.write.partitionBy(_UPLOAD).text((out / "ranked").path)
-    return ranked.select(
-        "upload_id", "line_id", "lead_rank", "probability", "decile", "contact_recommended"
-    )
+    return ranks
 
 
 def plan_campaigns(

@@ -16,6 +16,10 @@ MAX_CONCURRENT_JOBS = 10
 # The setting for how many rows of one key, or of one stretch of a ranking, a task should get.
 ROWS_PER_TASK = "spark.callrank.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
+# On a cluster, shuffles start wide, and adaptive execution narrows each to what its data needs.
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_WIDEST_SHUFFLE = 1 << 15
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,7 +38,11 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also work on any other session."""
     builder = SparkSession.builder.appName("callrank").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    is_chosen = any(spark.conf.get(name, None) for name in (_SHUFFLE_WIDTH, _INITIAL_WIDTH))
+    if not (is_chosen or spark.sparkContext.master.startswith("local")):
+        spark.conf.set(_INITIAL_WIDTH, _WIDEST_SHUFFLE)
+    return spark
 
 
 def shared_directory(spark: SparkSession) -> str:

@@ -1,5 +1,11 @@
 """Delimited text files as tables whose ids keep the order of the lines."""
 
+import hashlib
+import io
+from collections.abc import Iterator
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from callrank import schema
@@ -8,11 +14,13 @@ from callrank.functions import delimited
 from callrank.functions.sql import literals, named
 from callrank.operators.ordering import running_totals
 from callrank.operators.validation import SchemaError, require_contact_schema
-from callrank.sources.tables import read_table, table_path
+from callrank.sources.files import in_blocks, list_files, open_file
+from callrank.sources.tables import SCHEMAS, read_table, table_path
 from callrank.sources.workspace import Folder
 
 # Files may call the column default_flag by its short name, which is a keyword in SQL.
 _SHORT_NAMES = tuple("default" if field == "default_flag" else field for field in schema.FIELDS)
+_BLOCK_BYTES = 8 << 20
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,18 +44,48 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_upload_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The files at `path` as the tables uploads and upload_lines. Ids are hashes of the paths."""
-    lines = checkpoint(read_lines(spark, path).selectExpr("*", "xxhash64(file) AS upload_id"))
-    uploads = lines.where("is_header").select(
+def _lines_of_block(uri: str, start: int, size: int) -> tuple[list[int], list[str]]:
+    """The lines that begin within a block of a file, and the bytes at which they do."""
+    with io.BufferedReader(open_file(uri)) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline(size + 1)
+        first = file.tell()
+        data = file.read(start + size - first)
+        if data and not data.endswith(b"\n"):
+            data += file.readline()
+    lines = data.splitlines(keepends=True)
+    offsets = list(accumulate(map(len, lines), initial=first))[:-1]
+    return offsets, [line.rstrip(b"\r\n").decode(errors="replace") for line in lines]
+
+
+def read_upload_files(
+    files: DataFrame, block_bytes: int = _BLOCK_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The `upload_files` as the tables uploads and upload_lines.
+
+    Every file is an upload, an empty one too, and a byte order mark stays in its header. A line's
+    id is the byte at which it begins in its file. Large files are read in blocks, by many tasks.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            offsets, texts = _lines_of_block(row["file"], row["block"] * block_bytes, block_bytes)
+            if texts:
+                upload_ids = [row["upload_id"]] * len(texts)
+                yield pa.record_batch({"line_id": offsets, "upload_id": upload_ids, "line": texts})
+
+    blocks = in_blocks(files.select("upload_id", "file", "n_bytes"), block_bytes)
+    lines = scratch_table(blocks.mapInArrow(read, SCHEMAS["upload_lines"]))
+    uploads = files.join(lines.where("line_id = 0"), "upload_id", "left").select(
         "upload_id",
         *named(
-            file_name="substring_index(file, '/', -1)",
+            file_name="url_decode(replace(substring_index(file, '/', -1), '+', '%2B'))",
             received_at="convert_timezone('UTC', CAST(modified_at AS TIMESTAMP_NTZ))",
-            header="line",
+            header="coalesce(line, '')",
         ),
     )
-    return uploads, lines.where("NOT is_header").select("line_id", "upload_id", "line")
+    return scratch_table(uploads), lines.where("line_id > 0")
 
 
 def read_contact_files(spark: SparkSession, path: str) -> DataFrame:
@@ -76,13 +114,26 @@ def _stands_in(spark: SparkSession, data_dir: str, text_name: str, table: str) -
     return not has_table and (Folder(spark, data_dir) / text_name).exists()
 
 
+def upload_files(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The files in `uploads/`, if they stand in for the tables. Ids are hashes of the paths."""
+    if not _stands_in(spark, data_dir, "uploads", "uploads"):
+        return None
+    return list_files(spark, f"{data_dir}/uploads").selectExpr("xxhash64(file) AS upload_id", "*")
+
+
 def read_uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The tables uploads and upload_lines or, in their place, the files in `uploads/`."""
-    if _stands_in(spark, data_dir, "uploads", "uploads"):
-        return read_upload_files(spark, f"{data_dir}/uploads")
+    if files := upload_files(spark, data_dir):
+        return read_upload_files(files)
     return read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")
 
 
+def contacts_version(data: Folder, name: str) -> str:
+    """A digest of the names, sizes and times of a contact table's files. It costs no scan."""
+    files = (data / f"{name}.parquet").files() or (data / f"{name}.csv").files()
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
 def read_contacts(spark: SparkSession, data_dir: str, name: str, strict: bool = False) -> DataFrame:
     """A contact table from `<name>.parquet` or, in its place, `<name>.csv`.
 

@@ -50,6 +50,19 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path)
 
+    def files(self) -> list[tuple[str, int, int]]:
+        """The URI, size and modification time (in ms) of each file at or below this path."""
+        file_system, path = self._locate()
+        files, folders = [], [path] if file_system.exists(path) else []
+        while folders:
+            for entry in file_system.listStatus(folders.pop()):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    uri = entry.getPath().toUri().toASCIIString()
+                    files.append((uri, entry.getLen(), entry.getModificationTime()))
+        return sorted(files)
+
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the entries that are named `prefix` and a number, ascending."""
         file_system, path = self._locate()
@@ -133,14 +146,24 @@ class Workspace:
         folder = self.find(job)
         return folder.read_json(_FINISHED)["finished_at"] if folder else None
 
+    def ran_with(self, job: str, inputs: Mapping | None) -> bool:
+        """Whether the job has a finished run, and the latest had these `inputs`."""
+        folder = self.find(job)
+        as_stored = json.loads(json.dumps(inputs))
+        return folder is not None and folder.read_json(_FINISHED).get("inputs") == as_stored
+
     @contextmanager
-    def run(self, job: str) -> Iterator[Folder]:
-        """Give the folder of a new run, and mark it as finished unless the block fails."""
+    def run(self, job: str, inputs: Mapping | None = None) -> Iterator[Folder]:
+        """Give the folder of a new run, and mark it as finished unless the block fails.
+
+        `inputs` records what the run depends on, so that `ran_with` can tell when it is outdated.
+        """
         started = time.time()
         number = 1 + max((self.root / job).numbers(_RUN_PREFIX), default=0)
         folder = self._run_folder(job, number)
         yield folder
         finished = time.time()
         with folder.publishing(_FINISHED) as draft:
-            folder.write_json(draft, {"finished_at": finished, "seconds": finished - started})
+            record = {"finished_at": finished, "seconds": finished - started, "inputs": inputs}
+            folder.write_json(draft, record)
         log.info("%s finished in %.1f s: %s", job, finished - started, folder.path)

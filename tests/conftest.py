@@ -26,14 +26,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_dir():
+    return _data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

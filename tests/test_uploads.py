@@ -8,6 +8,7 @@ from contextlib import nullcontext
 from fractions import Fraction
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from callrank import schema
@@ -155,6 +156,11 @@ def test_plans(run):
     assert_same_rows(run["plan_campaigns"], expected)
     lists = run.workspace.latest("plan_campaigns").read("call_lists")
     assert sorted(lists.select("plan", "line_id", "lead_rank").collect()) == sorted(called)
+    for plan in ("budget", "recommended", "break_even"):
+        files = sorted(file for file in lists.inputFiles() if f"plan={plan}" in file)
+        rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+        as_written = [(row["upload_id"], row["lead_rank"]) for row in rows]
+        assert as_written and as_written == sorted(as_written)
 
 
 def test_plans_follow_their_parameters(spark, odd_dir):
