@@ -176,7 +176,7 @@ class Tokenizer:
         removers = {k: pre_tokenizers.Split(Regex(p), "removed") for k, p in patterns.items()}
 
         def classify(character: str) -> int:
-            matches = (k for k, remover in removers.items() if not remover.pre_tokenize_str(character))
+            matches = (k for k in removers if not removers[k].pre_tokenize_str(character))
             return next(matches, _OTHER)
 
         normal = pa.array([self._normalise(text) for text in texts.to_pylist()], pa.string())

@@ -58,7 +58,11 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields dicts of columns."""
     schema = arrow_schema(ddl)
-    return df.mapInArrow(lambda batches: (pa.record_batch(c, schema) for c in function(batches)), ddl)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(columns, schema) for columns in function(batches))
+
+    return df.mapInArrow(apply, ddl)
 
 
 def map_texts(docs: DataFrame, function: Callable[[pa.Array], Mapping], ddl: str) -> DataFrame:

@@ -13,8 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from callrank.llm import ragged
+from callrank.llm.words import code_points
 
 NO_MATCH = -1
+# A term that ends in this is a stem. Whatever follows the stem in a word counts as one edit.
+ANY_ENDING = "…"
 
 _DEAD, _START = 0, 1
 _UNBUILT = -1
@@ -29,7 +32,8 @@ class FuzzyLexicon:
         self.terms = sorted(tolerances)
         self._tolerances = [tolerances[term] for term in self.terms]
         # Symbol 0 stands for every character that no term has.
-        self._symbols = {character: i for i, character in enumerate(sorted(set("".join(self.terms))), 1)}
+        alphabet = sorted(set("".join(self.terms)))
+        self._symbols = {character: symbol for symbol, character in enumerate(alphabet, 1)}
         self._children, self._most_edits, self._term_at = [{}], [0], {}
         for number, term in enumerate(self.terms):
             self._insert(number, term)
@@ -38,13 +42,16 @@ class FuzzyLexicon:
     def _insert(self, number: int, term: str) -> None:
         path = [0]
         for character in term:
-            path.append(self._children[path[-1]].setdefault(self._symbols[character], len(self._children)))
+            children = self._children[path[-1]]
+            path.append(children.setdefault(self._symbols[character], len(self._children)))
             if path[-1] == len(self._children):
                 self._children.append({})
                 self._most_edits.append(0)
         for node in path:
             self._most_edits[node] = max(self._most_edits[node], self._tolerances[number])
         self._term_at[path[-1]] = number
+        if term.endswith(ANY_ENDING):
+            self._children[path[-1]] = dict.fromkeys(range(len(self._symbols) + 1), path[-1])
 
     def _forget(self) -> None:
         self._states, self._numbers, self._matches = [], {}, []
@@ -89,13 +96,13 @@ class FuzzyLexicon:
         return table[cells]
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the edits to its nearest tolerant term and that term's position in `terms`.
+        """For each word, the edits to its nearest tolerant term, and its position in `terms`.
 
         Both are `NO_MATCH` if there is none. Of equally near terms the first is taken.
         """
         if self._table.size > _MOST_CELLS:
             self._forget()
-        points = np.frombuffer(ragged.unpack(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        points = code_points(ragged.unpack(words)[0])
         symbol_of = np.zeros(max([points.max(initial=0), *map(ord, self._symbols)]) + 1, np.int32)
         symbol_of[[ord(character) for character in self._symbols]] = list(self._symbols.values())
         offsets = ragged.offsets_of(pc.utf8_length(words).to_numpy())
@@ -105,5 +112,6 @@ class FuzzyLexicon:
         while len(running):
             states[running] = self._step(states[running], symbol_of[points[cursors[running]]])
             cursors[running] += 1
-            running = running[(states[running] != _DEAD) & (cursors[running] < offsets[running + 1])]
+            has_more = cursors[running] < offsets[running + 1]
+            running = running[has_more & (states[running] != _DEAD)]
         return tuple(np.array(self._matches)[states].T)

@@ -61,4 +61,5 @@ def find_identifiers(text: str) -> list[Span]:
 def entity_of(text: str, span: Span) -> str:
     """A name that all spellings of an identifier share."""
     spelling = text[span.start : span.end]
-    return f"{span.kind}:{_digits(spelling) if span.kind in ('card', 'phone') else spelling.lower()}"
+    value = _digits(spelling) if span.kind in ("card", "phone") else spelling.lower()
+    return f"{span.kind}:{value}"

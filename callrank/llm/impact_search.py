@@ -58,7 +58,9 @@ def _integer_vectors(rows: DataFrame, id_column: str) -> DataFrame:
     return finite_vectors(rows, id_column).withColumn("embedding", embedding)
 
 
-def build_index(vectors: DataFrame, levels: int = 255, rows_per_shard: int = 1 << 14) -> ImpactIndex:
+def build_index(
+    vectors: DataFrame, levels: int = 255, rows_per_shard: int = 1 << 14
+) -> ImpactIndex:
     """Index rows of `vec_id` and an integer `embedding`, with `levels` impacts of each sign.
 
     Rows without an id, and vectors that are null or hold a null, take no part. Zero vectors do.
@@ -144,10 +146,13 @@ class Shard:
     def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The query's k best rows: its own id for each, their ids and their exact scores."""
         rows = self.possible_members(query_id, query, k)
-        return best_hits(np.full(len(rows), query_id), self._ids[rows], self._vectors[rows] @ query, k)
+        scores = self._vectors[rows] @ query
+        return best_hits(np.full(len(rows), query_id), self._ids[rows], scores, k)
 
 
-def search(index: ImpactIndex, queries: DataFrame, k: int, queries_per_task: int = 1 << 13) -> DataFrame:
+def search(
+    index: ImpactIndex, queries: DataFrame, k: int, queries_per_task: int = 1 << 13
+) -> DataFrame:
     """The k rows with the largest inner product for each query, exactly.
 
     `queries` has `query_id` and `embedding`, under the rules of `build_index`. A query never finds
@@ -160,7 +165,8 @@ def search(index: ImpactIndex, queries: DataFrame, k: int, queries_per_task: int
     queries, width = _integer_vectors(queries, "query_id"), index.width
 
     def search_shard(stored: pa.Table, asked: pa.Table) -> dict:
-        shard, vectors = Shard(stored.to_pylist()[0]), as_matrix(asked["embedding"], width, np.int64)
+        shard = Shard(stored.to_pylist()[0])
+        vectors = as_matrix(asked["embedding"], width, np.int64)
         hits = [shard.top(*query, k) for query in zip(asked["query_id"].to_pylist(), vectors)]
         return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*hits))))
 

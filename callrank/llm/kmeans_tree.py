@@ -37,7 +37,7 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _kmeans(vectors: np.ndarray, k: int) -> list[np.ndarray]:
-    """The vectors in up to k clusters. They must come in random order, as the first are the seeds."""
+    """The vectors in up to k clusters. The first are the seeds, so the order must be random."""
     centres = vectors[:k]
     for _ in range(_KMEANS_ROUNDS):
         members = _nearest(vectors, centres) == np.arange(len(centres))[:, None]
@@ -79,9 +79,9 @@ class Tree:
         while waiting:
             node, rows = waiting.pop()
             leaves[rows] = node
-            if self.children[node] and len(rows):
-                nearest = _nearest(vectors[rows], self.centres[self.children[node]])
-                waiting += [(child, rows[nearest == i]) for i, child in enumerate(self.children[node])]
+            if (children := self.children[node]) and len(rows):
+                nearest = _nearest(vectors[rows], self.centres[children])
+                waiting += [(child, rows[nearest == i]) for i, child in enumerate(children)]
         return leaves
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
@@ -112,7 +112,7 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def _draw(rows: DataFrame, id_column: str, size: int, total: int) -> pa.Table:
-    """About `size` of the `total` rows and never more, in an order that is random but repeatable."""
+    """About `size` of the `total` rows and never more, in a random but repeatable order."""
     lot = F.pmod(F.xxhash64(id_column), F.lit(max(total, 1)))
     return rows.where(lot < size).orderBy(F.xxhash64(id_column), "embedding").limit(size).toArrow()
 
@@ -158,8 +158,8 @@ class _Nearest:
             # A matrix product rounds differently from cell to cell, so it only makes a shortlist.
             queries = self._vectors[some]
             rough_floor = self._floor[some] - 1e-12 * largest * np.abs(queries).sum(axis=1)
-            is_listed = (queries @ vectors.T >= rough_floor[:, None]) & (self._ids[some, None] != ids)
-            query, row = np.nonzero(is_listed)
+            is_listed = queries @ vectors.T >= rough_floor[:, None]
+            query, row = np.nonzero(is_listed & (self._ids[some, None] != ids))
             self._hits.append((some[query], ids[row], (queries[query] * vectors[row]).sum(axis=1)))
             self._unsorted += len(row)
             if self._unsorted > self._k * len(self._ids):
@@ -207,8 +207,8 @@ def calibrate(
     queries = _usable(queries, "query_id")
     sample = _draw(queries, "query_id", probes, queries.count())
     truth = _true_leaves(index, sample, k)
-    recalls = []
-    for probe, vector in zip(sample["query_id"].to_pylist(), index.tree.matrix(sample["embedding"])):
+    vectors, recalls = index.tree.matrix(sample["embedding"]), []
+    for probe, vector in zip(sample["query_id"].to_pylist(), vectors):
         if probe in truth:
             found = np.bincount(truth[probe], minlength=len(index.sizes))
             recalls.append(found[list(index.tree.best_bins(vector))].cumsum() / len(truth[probe]))
@@ -219,7 +219,7 @@ def calibrate(
 
 
 def _shards(sizes: np.ndarray, rows_per_shard: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each leaf's first shard and number of shards. Small leaves share one, a large one has several."""
+    """Each leaf's first shard and number of shards. Small leaves share, large ones are split."""
     first, count = np.zeros(len(sizes), int), -(-sizes // rows_per_shard)
     shards = room = 0
     for leaf in np.flatnonzero(sizes):

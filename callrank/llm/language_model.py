@@ -33,7 +33,7 @@ _PENDING = 255
 def _class_sequences(
     docs: DataFrame, vocabulary: DataFrame, frequent_words: int, store: Store
 ) -> DataFrame:
-    """Each text's `classes` (a byte per token), `n_known` and `log_counts`, its sum of log10(n + ½)."""
+    """Each text's `classes`, a byte per token, `n_known`, and `log_counts`: Σ log10(n + ½)."""
     frequent = vocabulary.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
     words = frequent["word"].combine_chunks()
     word_classes = np.append(frequent["word_class"], _PENDING).astype(np.uint8)
@@ -62,7 +62,8 @@ def _class_sequences(
 
     looked_up = chunked_udf(look_up, "classes binary, log_counts double, pending array<string>")
     texts = docs.select("doc_id", "held_out", looked_up(whole_text()).alias("text"))
-    texts = store(texts.selectExpr("monotonically_increasing_id() row", "doc_id", "held_out", "text.*"))
+    texts = texts.select("doc_id", "held_out", "text.*")
+    texts = store(texts.withColumn("row", F.monotonically_increasing_id()))
     joined = (
         texts.selectExpr("row", "posexplode(pending) AS (place, word)")
         .join(vocabulary, "word")

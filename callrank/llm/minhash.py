@@ -79,6 +79,7 @@ class Shingles:
             starts, permuted = self.offsets[first:last] - self.offsets[first], np.empty_like(values)
             for multiplier, row in zip(multipliers, minima[:, first:last]):
                 np.minimum.reduceat(np.multiply(values, multiplier, permuted), starts, out=row)
-        labels = (_mix(minima.T.astype(np.uint64)) >> 56).astype(np.int64).reshape(-1, trees, LEVELS)
+        labels = (_mix(minima.T.astype(np.uint64)) >> 56).astype(np.int64)
+        labels = labels.reshape(-1, trees, LEVELS)
         shifts = [prefix_shift(depth) for depth in range(1, LEVELS + 1)]
         return np.arange(trees) << prefix_shift(0) | (labels << shifts).sum(axis=2)

@@ -15,6 +15,7 @@ from callrank.llm import (
     packing,
     sanitisation,
     toxicity,
+    toxicity_training,
 )
 from callrank.llm.identifiers import KINDS
 from callrank.sources.tables import table_path
@@ -60,7 +61,7 @@ def tree_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say where each document has personal data, and what is left of its text without."""
+    """Say where each document has personal identifiers, and terms that give them away."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
@@ -80,18 +81,19 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.similarity_classes(read_documents(spark, data_dir))
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of the piece's ids."""
-    capacity = packing.Capacity()
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' ids in pieces that fit a sequence, each with a checksum."""
     encoded = bpe.encode(docs.select("doc_id", "text"), load_tokenizer(tokenizer_dir))
-    pieces = packing.cut_pieces(encoded, capacity.tokens, END_OF_DOCUMENT)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.pack(pieces, capacity)
+    pieces = packing.cut_pieces(encoded, packing.Capacity().tokens, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens."""
-    return sequence_layout(read_documents(spark, data_dir), tokenizer_dir)
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens, and say where each piece goes."""
+    pieces = document_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return packing.pack(pieces.drop("token_ids"))
 
 
 def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,9 @@ def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact_search.search(impact_search.build_index(vectors), _every(50, vectors), k=5)
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of their text."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return bpe.round_trip(docs, load_tokenizer(tokenizer_dir)).selectExpr(
@@ -115,7 +119,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def train_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model learned from the labels outside the held-out quarter."""
     labels = read(spark, data_dir, "labels").where(~_in_fold(2, 4))
-    return toxicity.train(read_documents(spark, data_dir), labels)
+    return toxicity_training.train(read_documents(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

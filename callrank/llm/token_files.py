@@ -5,42 +5,26 @@ cut into blocks, which tasks search for separators independently. A prefix scan
 row per block then tells each block how many documents ended before it, and where the last did.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callrank.frames import scratch_table
 from callrank.llm.chunks import map_batches
-from callrank.session import parallelism
+from callrank.sources.files import in_blocks, open_file
 
-_BLOCKS_PER_TASK = 16
 _BLOCKS_PER_STRETCH = 4096
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file` (a URI) and `n_bytes` of every non-empty file in a folder or pattern."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return found.selectExpr("_metadata.file_path AS file", "length AS n_bytes")
-
-
 def _blocks(files: DataFrame, token_bytes: int, block_tokens: int) -> DataFrame:
-    """A row for each block, dealt out evenly however unequal the files are."""
-    sized = files.selectExpr("file", "n_bytes", f"n_bytes div {token_bytes} AS file_tokens")
-    sized = sized.where("file IS NOT NULL AND n_bytes > 0").distinct()
-    sized = sized.withColumn("last_block", F.expr(f"(file_tokens - 1) div {block_tokens}"))
-    count, cut_off = sized.selectExpr(
-        "coalesce(sum(last_block + 1), 0)", f"min(file) FILTER (WHERE n_bytes % {token_bytes} > 0)"
-    ).first()
-    if cut_off:
-        raise ValueError(f"{cut_off} ends in the middle of a {token_bytes}-byte token")
-    tasks = max(parallelism(files.sparkSession), math.ceil(count / _BLOCKS_PER_TASK))
-    blocks = sized.selectExpr("file", "file_tokens", "explode(sequence(0, last_block)) AS block")
-    return blocks.repartition(tasks, "file", "block")
+    files = files.select("file", "n_bytes").dropna().distinct()
+    if cut_off := files.where(f"n_bytes % {token_bytes} > 0").first():
+        raise ValueError(f"{cut_off.file} ends in the middle of a {token_bytes}-byte token")
+    blocks = in_blocks(files, token_bytes * block_tokens)
+    return blocks.selectExpr("file", f"n_bytes div {token_bytes} AS file_tokens", "block")
 
 
 def _search(blocks: DataFrame, separator: int, token_bytes: int, block_tokens: int) -> DataFrame:
@@ -50,8 +34,7 @@ def _search(blocks: DataFrame, separator: int, token_bytes: int, block_tokens: i
         for row in (row for batch in batches for row in batch.to_pylist()):
             first = row["block"] * block_tokens
             count = min(block_tokens, row["file_tokens"] - first)
-            file_system, path = pyarrow.fs.FileSystem.from_uri(row["file"])
-            with file_system.open_input_file(path) as file:
+            with open_file(row["file"]) as file:
                 data = file.read_at(count * token_bytes, first * token_bytes)
             tokens = np.frombuffer(data, f"<u{token_bytes}", count)
             ends = first + np.flatnonzero(tokens == separator)
@@ -61,8 +44,8 @@ def _search(blocks: DataFrame, separator: int, token_bytes: int, block_tokens: i
                 found = {**row, "ends": ends, "n_ends": len(ends), "next_start": ends[-1] + 1}
                 yield {name: [value] for name, value in found.items()}
 
-    ddl = "file string, file_tokens long, block long, ends array<long>, n_ends long, next_start long"
-    return map_batches(blocks, search, ddl)
+    added = "ends array<long>, n_ends long, next_start long"
+    return map_batches(blocks, search, f"file string, file_tokens long, block long, {added}")
 
 
 def _prefix_scan(searched: DataFrame) -> DataFrame:
@@ -73,7 +56,8 @@ def _prefix_scan(searched: DataFrame) -> DataFrame:
     """
 
     def before(keys: list[str], order: str, prefix: str) -> dict:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return {
             f"{prefix}_ends": F.coalesce(F.sum("n_ends").over(earlier), F.lit(0)),
             f"{prefix}_start": F.max("next_start").over(earlier),
@@ -103,7 +87,7 @@ def count_tokens(
     """Find the documents in flat token files.
 
     Args:
-        files: `file` and `n_bytes`, as from `list_files`, on any file system that Arrow can read.
+        files: `file` and `n_bytes`, as from `sources.files.list_files`.
             A repeated row counts once; empty files, rows with a null and other columns are ignored.
             A file whose size is no whole number of tokens is refused.
         separator: The id that ends a document.
@@ -124,7 +108,6 @@ def count_tokens(
     return (
         searched.join(_prefix_scan(searched), ["file", "block"])
         .selectExpr("file", "file_tokens", f"inline({documents})")
-        .selectExpr(
-            "file", "document", "start", "stop - start AS n_tokens", "stop < file_tokens AS terminated"
-        )
+        .selectExpr("*", "stop - start AS n_tokens", "stop < file_tokens AS terminated")
+        .drop("file_tokens", "stop")
     )

@@ -2,132 +2,88 @@
 
 Words are matched against the lexicon by Levenshtein automata. The window around each hit says
 whether the term is quoted or reported rather than used, and whether it is aimed at the reader. A
-logistic model turns these counts into a probability.
-
-The lexicon, each term's tolerance and the model's weights are learned from a bounded sample of
-labelled documents. Scoring is then a single scan without a shuffle.
+logistic model turns these counts into a probability, in a single scan without a shuffle.
+`toxicity_training` learns the lexicon and the weights.
 """
 
-import itertools
-from collections import Counter
-from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
-from callrank.frames import Store, scratch_space
 from callrank.llm import ragged
-from callrank.llm.chunks import chunked_udf, in_chunks, map_batches, whole_text
+from callrank.llm.chunks import chunked_udf, whole_text
 from callrank.llm.fuzzy_lexicon import NO_MATCH, FuzzyLexicon
-from callrank.llm.minhash import Shingles
 from callrank.llm.words import Words, character_classes
 
+FEATURES = ("bias", "used", "misspelt", "quoted", "addressed", "density")
+
 # Characters that are written for letters, and the letters they stand for.
 _DISGUISES = bytes.maketrans(b"013457@$!", b"oieastasi")
-_MASKS = "@$!*"
-_QUOTATION_MARKS = '"“”„«»'
 # Words that report speech, and words that address the reader, in English, German, French, Spanish.
 _REPORTING = (
     "said says wrote writes called quoted quote word term slur insult "
     "sagte schrieb nannte wort zitat dit écrit traité mot citation dijo escribió llamó palabra"
 ).split()
 _ADDRESSING = "you your yourself du dich dir dein euch tu toi vous tú eres usted".split()
-_OTHER, _LETTER, _MASK, _QUOTATION_MARK = range(4)
-
-# Each feature's weight before any label is seen. Training moves it as far as the labels demand,
-# so misspellings and quotations are still told apart if the labelled texts have none.
-_PRIOR_WEIGHTS = {
-    "bias": -4.0,
-    "used": 4.0,
-    "misspelt": 3.0,
-    "quoted": 0.0,
-    "addressed": 2.0,
-    "density": 4.0,
-}
-_PRIOR_PRECISION = 1.0
-_NEWTON_STEPS = 200
-
-_LONGEST_TERM = 40
-# A term may tolerate one edit for every so many of its characters, and at most two.
-_CHARS_PER_EDIT = 4
-_MOST_EDITS = 2
-
-
-@dataclass(frozen=True)
-class Training:
-    """Settings of the training.
 
-    Attributes:
-        sample_size: The most labelled documents to learn from.
-        max_terms: The most terms to learn; those in the most toxic documents go first.
-        min_documents: In how many toxic documents a term must occur. Near copies count as one.
-        min_precision: What share of the documents with a term must be toxic.
-        max_confusion: A term tolerates fewer edits if unknown harmless words would otherwise be
-            taken for it more often than this, per toxic document with the term.
-        max_harmless_words: The most harmless words within a term's reach to remember.
-        window: How many words before and after a hit are its context.
-        seed_terms: Terms that are in the lexicon whatever the labels say.
-    """
-
-    sample_size: int = 50_000
-    max_terms: int = 5_000
-    min_documents: int = 3
-    min_precision: float = 0.85
-    max_confusion: float = 0.05
-    max_harmless_words: int = 200_000
-    window: int = 8
-    seed_terms: Collection[str] = ()
+_OTHER, _LETTER, _MASK, _QUOTATION_MARK = range(4)
+# A mask belongs to a word if it stands between two letters.
+_SIGNS = dict.fromkeys("@$!*", _MASK) | dict.fromkeys('"“”„«»', _QUOTATION_MARK)
 
 
 def _classify(character: str) -> int:
-    if character.isalnum():
-        return _LETTER
-    return _MASK if character in _MASKS else _QUOTATION_MARK if character in _QUOTATION_MARKS else _OTHER
+    return _LETTER if character.isalnum() else _SIGNS.get(character, _OTHER)
 
 
-def _undisguised(words: pa.Array) -> pa.Array:
+def undisguised(words: pa.Array) -> pa.Array:
     """Words in lower case, with letters for what stands for them. Numbers stay numbers."""
     data, offsets = ragged.unpack(pc.utf8_lower(words))
     plain = ragged.pack(np.frombuffer(data.tobytes().translate(_DISGUISES), np.uint8), offsets)
     return pc.if_else(pc.utf8_is_digit(words), words, plain.view(pa.string()))
 
 
-class _Texts:
-    """The words and quotation marks of several texts."""
+class Reading:
+    """The undisguised `words` and the quotation marks of several texts.
+
+    A hit is a position in `words.codes`, and its owner is the number of its text.
+    """
 
     def __init__(self, texts: pa.Array):
-        data, self._byte_offsets = ragged.unpack(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+        spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
+        data, self._byte_offsets = ragged.unpack(spaced)
         classes = character_classes(data, _classify)
         inside = classes == _LETTER
         inside[1:-1] |= (classes[1:-1] == _MASK) & inside[:-2] & inside[2:]
         words = Words.cut(data, self._byte_offsets, inside)
-        self.words = words.renamed(_undisguised(words.vocabulary))
+        self.words = words.renamed(undisguised(words.vocabulary))
         marks = np.flatnonzero(classes == _QUOTATION_MARK)
         self._marks = marks[data[marks] & 0xC0 != 0x80]
 
-    def closeness(self, hits: np.ndarray, texts: np.ndarray, cues: list[str], window: int) -> np.ndarray:
+    def closeness(
+        self, hits: np.ndarray, owners: np.ndarray, cues: list[str], window: int
+    ) -> np.ndarray:
         """1 for a hit right beside one of the cues, falling to 0 beyond the window."""
         words = self.words
         is_cue, closeness = words.positions_in(pa.array(cues)) >= 0, np.zeros(len(hits))
         for distance in range(window, 0, -1):
             for place in (hits - distance, hits + distance):
-                is_in_text = (words.offsets[texts] <= place) & (place < words.offsets[texts + 1])
+                is_in_text = (words.offsets[owners] <= place) & (place < words.offsets[owners + 1])
                 found = is_in_text & is_cue[words.codes.take(place, mode="clip")]
                 closeness[found] = 1 - (distance - 1) / window
         return closeness
 
-    def is_quoted(self, hits: np.ndarray, texts: np.ndarray, window: int) -> np.ndarray:
+    def is_quoted(self, hits: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
         """Whether a quotation opens and closes within the window around each hit."""
         marks = np.append(self._marks, self._byte_offsets[-1])
         closing = marks.searchsorted(self.words.starts[hits])
-        is_open = (closing - marks.searchsorted(self._byte_offsets[texts])) % 2 == 1
+        is_open = (closing - marks.searchsorted(self._byte_offsets[owners])) % 2 == 1
+        closes = marks[closing] < self._byte_offsets[owners + 1]
         next_word = self.words.starts.searchsorted(marks)
-        is_near = (hits - next_word[closing - 1] <= window) & (next_word[closing] - hits <= window + 1)
-        return is_open & is_near & (marks[closing] < self._byte_offsets[texts + 1])
+        farthest = np.maximum(hits - next_word[closing - 1], next_word[closing] - hits - 1)
+        return is_open & closes & (farthest <= window)
 
 
 @dataclass(frozen=True)
@@ -139,27 +95,26 @@ class Lexicon:
     window: int
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """A row for each text, with a column for each of the model's weights."""
-        read = _Texts(texts)
-        words = read.words
+        """A row of `FEATURES` for each text."""
+        reading = Reading(texts)
+        words = reading.words
         edits, _ = self.terms.match(words.vocabulary)
         edits[(edits > 0) & (words.positions_in(self.harmless) >= 0)] = NO_MATCH
         hits = np.flatnonzero((edits != NO_MATCH)[words.codes])
         edits, owners = edits[words.codes[hits]], words.offsets.searchsorted(hits, "right") - 1
 
-        address = read.closeness(hits, owners, _ADDRESSING, self.window)
-        report = read.closeness(hits, owners, _REPORTING, self.window) * (1 - address)
-        quotation = np.maximum(read.is_quoted(hits, owners, self.window), report)
+        address = reading.closeness(hits, owners, _ADDRESSING, self.window)
+        report = reading.closeness(hits, owners, _REPORTING, self.window) * (1 - address)
+        quotation = np.maximum(reading.is_quoted(hits, owners, self.window), report)
         abuse = (1 - quotation) / np.maximum(edits, 1)
-        used, misspelt, quoted, addressed = (
-            np.bincount(owners, share, len(texts))
-            for share in (abuse * (edits == 0), abuse * (edits > 0), quotation, abuse * address)
-        )
-        density = np.sqrt((used + misspelt) / np.maximum(np.diff(words.offsets), 1))
-        return np.column_stack([np.ones(len(texts)), *np.log1p([used, misspelt, quoted, addressed]), density])
+        shares = (abuse * (edits == 0), abuse * (edits > 0), quotation, abuse * address)
+        counts = [np.bincount(owners, share, len(texts)) for share in shares]
+        density = np.bincount(owners, abuse, len(texts)) / np.maximum(np.diff(words.offsets), 1)
+        return np.column_stack([np.ones(len(texts)), *np.log1p(counts), np.sqrt(density)])
 
 
-def _probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def probabilities(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The logistic function of each row's weighted sum."""
     return 0.5 + 0.5 * np.tanh((features * weights).sum(axis=1) / 2)
 
 
@@ -171,102 +126,12 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: str | Column = "text") -> Column:
-        """The probability that a whole text is toxic. A null or empty one has no hits, so scores low."""
-
-        def probability(texts: pa.Array) -> np.ndarray:
-            return _probability(self.lexicon.features(texts), self.weights)
-
-        return chunked_udf(probability, "double")(whole_text(text))
+        """The probability that a whole text is toxic, which depends on nothing else in its row.
 
+        A null or empty text scores like any other text without hits.
+        """
 
-def _draw_sample(docs: DataFrame, labels: DataFrame, size: int, store: Store) -> DataFrame:
-    """Labelled texts without near copies, whose every rare word would otherwise look toxic."""
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    paths = chunked_udf(lambda texts: list(Shingles.of(texts, 5).paths(16)), "array<long>")
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    texts = store(texts.withColumn("paths", paths("text")))
-    sharers = texts.select("doc_id", F.explode("paths").alias("path"))
-    firsts = sharers.groupBy("path").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where("count >= 16")
-    sample = texts.join(F.broadcast(store(originals)), "doc_id", "left_semi")
-    return sample.selectExpr("text", "toxic", "pmod(xxhash64(text), 4) = 0 AS set_aside")
+        def score_chunk(texts: pa.Array) -> np.ndarray:
+            return probabilities(self.lexicon.features(texts), self.weights)
 
-
-def _count_words(sample: DataFrame) -> DataFrame:
-    """In how many texts each `word` occurs, by `toxic` and `set_aside`."""
-
-    def count(batches):
-        for batch in batches:
-            for toxic, set_aside in itertools.product([False, True], repeat=2):
-                alike = batch.filter((pc.field("toxic") == toxic) & (pc.field("set_aside") == set_aside))
-                for texts in in_chunks([alike["text"]]):
-                    words = _Texts(texts).words
-                    n = words.document_frequencies()
-                    yield {"word": words.vocabulary, "toxic": n * toxic, "clean": n * (not toxic), "set_aside": np.full(len(n), set_aside)}
-
-    counts = map_batches(sample, count, "word string, toxic long, clean long, set_aside boolean")
-    return counts.where(F.length("word") <= _LONGEST_TERM + _MOST_EDITS).groupBy("word").agg(
-        F.struct(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).alias("in_all"),
-        F.expr("struct(sum(if(set_aside, 0, toxic)) AS toxic, sum(if(set_aside, 0, clean)) AS clean) AS in_most"),
-    )
-
-
-def _learn_lexicon(counts: DataFrame, settings: Training) -> Lexicon:
-    """Choose terms and their tolerances from each `word`'s number of `toxic` and `clean` texts."""
-    telling = counts.where(
-        f"toxic >= {settings.min_documents} AND toxic >= {settings.min_precision} * (toxic + clean)"
-    )
-    learned = telling.orderBy(F.desc("toxic"), "word").select("word", "toxic").take(settings.max_terms)
-    seeds = _undisguised(pa.array(list(settings.seed_terms), pa.string())).to_pylist()
-    support = dict.fromkeys(seeds, settings.min_documents) | dict(learned)
-    tolerances = {term: min(len(term) // _CHARS_PER_EDIT, _MOST_EDITS) for term in support}
-    widest = FuzzyLexicon(tolerances)
-
-    nearest = chunked_udf(lambda words: dict(zip(("edits", "term"), widest.match(words))), "edits int, term int")
-    close = counts.where("clean > 0").withColumn("nearest", nearest("word")).where("nearest.edits > 0")
-    harmless = close.orderBy(F.desc("clean"), "word").select("word", "clean", "nearest.*")
-    harmless = harmless.take(settings.max_harmless_words)
-
-    # Harmless words seen in one text only tell how often as yet unseen ones will turn up.
-    seen_once = Counter((widest.terms[row.term], row.edits) for row in harmless if row.clean == 1)
-    for (term, edits), count in seen_once.items():
-        if count > settings.max_confusion * support[term]:
-            tolerances[term] = min(tolerances[term], edits - 1)
-    return Lexicon(FuzzyLexicon(tolerances), pa.array([row.word for row in harmless], pa.string()), settings.window)
-
-
-def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression that is drawn towards the prior weights, by damped Newton steps."""
-    prior = weights = np.array(list(_PRIOR_WEIGHTS.values()))
-    for _ in range(_NEWTON_STEPS):
-        p = _probability(features, weights)
-        gradient = features.T @ (p - toxic) + _PRIOR_PRECISION * (weights - prior)
-        curvature = features.T * (p * (1 - p)) @ features + _PRIOR_PRECISION * np.eye(len(prior))
-        step = np.linalg.solve(curvature, gradient)
-        weights = weights - step / max(1, np.abs(step).sum())
-        if np.abs(step).sum() < 1e-9:
-            break
-    return weights
-
-
-def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
-    """Learn a model from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `toxic` as 0 or 1).
-
-    A lexicon always fits the texts it was learned from, so the weights are fitted on a quarter of
-    the sample against a lexicon from the rest. The final lexicon comes from the whole sample.
-
-    Labels with a null in either column or without a document are ignored. A document that has both
-    labels is toxic. Without labels, only the seed terms count. No other column is read.
-    """
-    with scratch_space(docs.sparkSession) as store:
-        sample = _draw_sample(docs, labels, settings.sample_size, store)
-        counts = store(_count_words(sample))
-        draft = _learn_lexicon(counts.select("word", "in_most.*"), settings)
-        features = chunked_udf(lambda texts: list(draft.features(texts)), "array<double>")
-        rows = sample.where("set_aside").select(features("text").alias("features"), "toxic")
-        rows = rows.orderBy("features", "toxic").limit(settings.sample_size).toArrow()
-        matrix = pc.list_flatten(rows["features"]).to_numpy().reshape(-1, len(_PRIOR_WEIGHTS))
-        weights = _fit_weights(matrix, rows["toxic"].to_numpy())
-        return ToxicityModel(_learn_lexicon(counts.select("word", "in_all.*"), settings), weights)
+        return chunked_udf(score_chunk, "double")(whole_text(text))

@@ -97,7 +97,7 @@ def _gains(counts: np.ndarray, left: np.ndarray, right: np.ndarray, own: float)
     """The log-likelihood gained in each class by a word with these counts of neighbours."""
     diagonal = counts.diagonal()
     pairs = _growth(counts, left[:, None]).sum(axis=0) + _growth(counts, right).sum(axis=1)
-    pairs += _growth(diagonal, left + right + own) - _growth(diagonal, left) - _growth(diagonal, right)
+    pairs += _growth(diagonal + left, right + own) - _growth(diagonal, right)
     return pairs - 2 * _growth(counts.sum(axis=1) + left, left.sum() + own)
 
 
@@ -107,7 +107,7 @@ def exchange(bigrams: np.ndarray, classes: int) -> np.ndarray:
     The first rows stand for the reserved classes, which nothing enters or leaves.
     """
     words = np.arange(len(bigrams))
-    assigned = np.where(words < _RESERVED, words, (words - _RESERVED) % (classes - _RESERVED) + _RESERVED)
+    assigned = np.where(words < _RESERVED, words, _RESERVED + words % (classes - _RESERVED))
     counts = class_bigrams(bigrams, assigned, classes)
     rounding = 1e-12 * bigrams.sum()
 
@@ -156,8 +156,8 @@ def _add_up(
             coded = pa.concat_arrays([*open_key, batch["key"]]).dictionary_encode()
             keys, (entries, offsets) = coded.dictionary, ragged.unpack(batch["cells"], _CELL)
             rows = coded.indices.to_numpy()[len(carried) :].repeat(np.diff(offsets))
-            totals = np.bincount(rows * width + entries["cell"], entries["count"], len(keys) * width)
-            totals = totals.reshape(-1, width)
+            cells = rows * width + entries["cell"]
+            totals = np.bincount(cells, entries["count"], len(keys) * width).reshape(-1, width)
             totals[: len(carried)] += carried
             yield finish(keys[:-1], totals[:-1])
             open_key, carried = [keys[-1:]], totals[-1:]
@@ -174,7 +174,8 @@ def _find_anchors(docs: DataFrame, settings: Clustering) -> pa.Array:
         tokens = tokenize(texts)
         return {"word": tokens.vocabulary, "n": np.bincount(tokens.codes)}
 
-    counts = map_texts(docs, count, "word string, n long").groupBy("word").agg(F.expr("sum(n) AS n"))
+    partial = map_texts(docs, count, "word string, n long")
+    counts = partial.groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counts.where((F.col("word") != END) & (F.col("n") >= settings.min_anchor_count))
     top = frequent.orderBy(F.desc("n"), "word").take(settings.anchors)
     return pa.array([END, None, *(row.word for row in top)])

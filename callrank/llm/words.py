@@ -11,13 +11,18 @@ import pyarrow.compute as pc
 from callrank.llm import ragged
 
 
+def code_points(data: np.ndarray) -> np.ndarray:
+    """The code points of UTF-8 bytes."""
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+
+
 def character_classes(data: np.ndarray, classify: Callable[[str], int]) -> np.ndarray:
     """For each byte of UTF-8 text, the class (0 to 255) of the character it belongs to."""
     ascii_classes = bytes(classify(chr(byte)) for byte in range(128)).ljust(256, b"\0")
     classes = np.frombuffer(bytearray(data).translate(ascii_classes), np.uint8)
     wide = np.flatnonzero(data >= 0x80)
     if len(wide):
-        points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+        points = code_points(data[wide])
         table = np.bincount(points)
         present = np.flatnonzero(table)
         table[present] = [classify(chr(point)) for point in present]
@@ -48,9 +53,7 @@ class Words:
         return cls.cut(data, offsets, character_classes(data, in_word).view(bool))
 
     @classmethod
-    def cut(
-        cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks=False
-    ) -> Self:
+    def cut(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks=False) -> Self:
         """Take as words the runs of bytes that are `inside`, cut anew before each of `breaks`."""
         after_gap = np.append(True, ~inside)
         after_gap[offsets] = True
@@ -64,7 +67,8 @@ class Words:
     def renamed(self, names: pa.Array) -> Self:
         """The same words under new names, one per vocabulary entry. Equal names are merged."""
         coded = names.dictionary_encode()
-        return replace(self, vocabulary=coded.dictionary, codes=coded.indices.to_numpy()[self.codes])
+        codes = coded.indices.to_numpy()[self.codes]
+        return replace(self, vocabulary=coded.dictionary, codes=codes)
 
     def lowered(self) -> Self:
         """The same words in lower case."""

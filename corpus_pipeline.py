@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrank.frames import scratch_space, scratch_table, spread
-from callrank.llm import near_duplicates, queries, sanitisation
+from callrank.llm import near_duplicates, packing, queries, sanitisation
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +33,12 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a sequence of 4,096 tokens."""
-    return queries.sequence_layout(docs)
+    """Tokenise the documents and give each piece its place in a sequence of 4,096 tokens.
+
+    The pieces keep their `token_ids`, so `packing.assemble` can make whole sequences of them.
+    """
+    packed = packing.pack(queries.document_pieces(docs))
+    return packed.select(*packed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
