@@ -11,7 +11,9 @@ from callrank.frames import Store
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+    lowest = edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+    # Only a join whose sides are both shuffled just for it can have a hot key split adaptively.
+    return lowest.hint("rebalance")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -11,25 +11,28 @@
    below the target, the prefixes are shortened by another level.
 """
 
-import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callrank.frames import Store, scratch_space, scratch_table
+from callrank.functions.sql import named
 from callrank.llm import ragged
 from callrank.llm.chunks import arrow_schema, chunked_udf, whole_text
 from callrank.llm.components import component_roots
 from callrank.llm.minhash import LEVELS, Shingles, prefix_shift
+from callrank.llm.row_keys import may_be_among, row_key
+from callrank.llm.tiles import Links, find_links
 
-# A node weighs at least so many shingles, which also bounds the nodes in a block.
-_LEAST_WEIGHT = 256
-_CELLS_AT_ONCE = 1 << 20
+_ALL_PARTNER_BLOCKS = """flatten(transform(partners, p ->
+    transform(sequence(0, p.blocks - 1), n -> named_struct('home', p.home, 'number', n))))"""
+_TO_OR_FROM_FIRST_BLOCK = """transform(sequence(0, if(block.number = 0, blocks - 1, 0)),
+    n -> named_struct('home', home, 'number', n))"""
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,7 @@ class Similarity:
             measured recall. Links above the threshold are found far more surely.
         trees: The tries in the forest. More of them reach the recall with longer prefixes.
         block_shingles: About how many shingles a block holds.
+        block_nodes: About how many nodes it holds at the most, however short their texts.
     """
 
     threshold: float = 0.8
@@ -50,6 +54,7 @@ class Similarity:
     target_recall: float = 0.9999
     trees: int = 32
     block_shingles: int = 1 << 18
+    block_nodes: int = 1 << 10
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.trees < 128):
@@ -62,188 +67,188 @@ class Similarity:
         return 1 - (1 - self.threshold**depth) ** self.trees
 
 
-class _Tile:
-    """The nodes of one or two blocks."""
-
-    def __init__(self, rows: pa.Table):
-        self._paths = pc.list_flatten(rows["paths"]).to_numpy().reshape(len(rows), -1)
-        hashes, offsets = ragged.unpack(rows["shingles"].combine_chunks(), np.uint64)
-        self._sizes = np.diff(offsets)
-
-        # Each set is held as bits, one for each shingle that more than one node has.
-        _, codes, holders = np.unique(hashes, return_inverse=True, return_counts=True)
-        is_shared = (holders > 1)[codes]
-        bits = (np.cumsum(holders > 1, dtype=np.uint64) - 1)[codes[is_shared]]
-        self._sets = np.zeros((len(rows), np.count_nonzero(holders > 1) // 64 + 1), np.uint64)
-        np.bitwise_or.at(self._sets, (ragged.owners(offsets)[is_shared], bits >> 6), 1 << (bits & 63))
-
-        is_first = rows["is_first_block"].to_numpy()
-        between, within = is_first[:, None] & ~is_first, ~np.tri(len(rows), dtype=bool)
-        self._pairs = within if rows["is_single_block"][0].as_py() else between
-
-    def candidates(self, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that share a prefix. A node climbs no further once it has met everyone."""
-        unmet, trees = self._pairs.copy(), self._paths.shape[1]
-        order = self._paths.argsort(axis=None)
-        trie, holders = self._paths.ravel()[order], order // trees
-        for depth in range(LEVELS, shortest - 1, -1):
-            climbers = np.flatnonzero(unmet.any(axis=1))
-            prefixes = trie >> prefix_shift(depth)
-            sought = self._paths[climbers].ravel() >> prefix_shift(depth)
-            starts = prefixes.searchsorted(sought)
-            lengths = prefixes.searchsorted(sought, "right") - starts
-            seekers = climbers.repeat(trees)
-            for some in itertools.starmap(slice, ragged.batches(ragged.offsets_of(lengths), _CELLS_AT_ONCE)):
-                met = holders[ragged.ranges(starts[some], lengths[some])]
-                unmet[seekers[some].repeat(lengths[some]), met] = False
-        return np.nonzero(self._pairs & ~unmet)
-
-    def links(self, shortest: int, threshold: float) -> tuple[np.ndarray, ...]:
-        """The verified pairs, their similarity, and whether only one tree matched them."""
-        one, other = self.candidates(shortest)
-        common, matches = np.zeros((2, len(one)), np.int64)
-        prefixes = self._paths >> prefix_shift(shortest)
-        step = max(1, _CELLS_AT_ONCE // (self._sets.shape[1] + prefixes.shape[1]))
-        for some in (slice(i, i + step) for i in range(0, len(one), step)):
-            common[some] = np.bitwise_count(self._sets[one[some]] & self._sets[other[some]]).sum(axis=1)
-            matches[some] = (prefixes[one[some]] == prefixes[other[some]]).sum(axis=1)
-        similarity = common / (self._sizes[one] + self._sizes[other] - common)
-        holds = similarity >= threshold
-        return one[holds], other[holds], similarity[holds], matches[holds] == 1
-
-
-def _as_pairs(rows: pa.Table, one, other, similarity, is_lone) -> dict:
-    nodes = rows["node"].to_numpy()
-    return {"a": nodes[one], "b": nodes[other], "similarity": similarity, "found": np.ones_like(one), "lone": is_lone.astype(int)}
-
-
-def _as_summaries(rows: pa.Table, one, other, similarity, is_lone) -> dict:
-    """Instead of its links, each linked node's number of linked documents and a node of its group."""
-    size, copies = len(rows), rows["copies"].to_numpy()
-    leader = np.arange(size)
-    while (leader[one] != leader[other]).any():
-        ends = np.sort([leader[one], leader[other]], axis=0)
-        np.minimum.at(leader, ends[1], ends[0])
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
+class _Report(NamedTuple):
+    """What a tile says of its links. `found` and `lone` add up to all and to the lone ones."""
+
+    columns: Callable[[pa.Table, Links], dict]
+    ddl: str
+
+
+def _each_pair(tile: pa.Table, links: Links) -> dict:
+    nodes = tile["node"].to_numpy()
+    return {
+        "a": nodes[links.one],
+        "b": nodes[links.other],
+        "similarity": links.similarity,
+        "found": np.ones_like(links.one),
+        "lone": links.is_lone.astype(int),
+    }
+
+
+def _each_node(tile: pa.Table, links: Links) -> dict:
+    """Instead of its links, each node's number of linked documents and a node of its group."""
+    size, nodes, copies = len(tile), tile["node"].to_numpy(), tile["copies"].to_numpy()
+    one, other = links.one, links.other
     linked = np.bincount(one, copies[other], size) + np.bincount(other, copies[one], size)
-    nodes = rows["node"].to_numpy()
     columns = {
         "node": nodes,
-        "leader": nodes[leader],
+        "leader": nodes[links.leaders(size)],
         "linked": linked.astype(np.int64),
         "found": np.bincount(one, minlength=size),
-        "lone": np.bincount(one[is_lone], minlength=size),
+        "lone": np.bincount(one[links.is_lone], minlength=size),
     }
     return {name: column[linked > 0] for name, column in columns.items()}
 
 
-def _row_key() -> Column:
-    """What tells rows apart, even if ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
-
-
-def _plant(docs: DataFrame, settings: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Each row's `fingerprint`, and the forest: a `node` with its `paths` for each fingerprint."""
-
-    def sign(texts: pa.Array) -> dict:
-        shingles = Shingles.of(texts, settings.shingle_words)
-        return {
-            "fingerprint": shingles.fingerprints(),
-            "weight": np.maximum(np.diff(shingles.offsets), _LEAST_WEIGHT),
-            "paths": list(shingles.paths(settings.trees)),
-        }
-
-    signature = chunked_udf(sign, "fingerprint binary, weight long, paths array<long>")
-    rows = store(docs.select(_row_key(), signature(whole_text()).alias("s")).select("row_key", "s.*"))
-    nodes = rows.groupBy("fingerprint").agg(
-        F.min("row_key").alias("row_key"),
-        F.min("row_key.doc_id").alias("first_id"),
-        F.count("*").alias("copies"),
-        F.first("weight").alias("weight"),
-        F.first("paths").alias("paths"),
-    )
-    nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
-    return rows.select("row_key", "fingerprint"), nodes
-
-
-def _seats(nodes: DataFrame, depth: int, settings: Similarity, store: Store) -> DataFrame:
-    """For each node that shares a subtree, its `block` and the homes of its `partners`."""
-    prefixes = f"transform(paths, path -> shiftright(path, {prefix_shift(depth)}))"
-    members = nodes.selectExpr("node", f"explode({prefixes}) AS subtree")
-    shared = members.groupBy("subtree").agg(F.count("*").alias("size")).where("size > 1")
-    settled = store(
-        members.join(shared, "subtree")
-        .groupBy("node")
-        .agg(F.expr("sort_array(collect_list(struct(size, subtree)), false).subtree AS subtrees"))
-        .join(nodes, "node")
-        .withColumn("home", F.expr("subtrees[0]"))
-    )
-    blocks = F.least(F.count("*"), F.ceil(F.sum("weight") / settings.block_shingles))
-    housed = settled.join(settled.groupBy("home").agg(blocks.alias("blocks")), "home")
-    homes_in_subtree = (
-        housed.selectExpr("explode(subtrees) AS subtree", "struct(home, blocks) AS home")
-        .groupBy("subtree")
-        .agg(F.collect_set("home").alias("homes"))
-    )
-    partners = (
-        settled.selectExpr("node", "explode(subtrees) AS subtree")
-        .join(homes_in_subtree, "subtree")
-        .groupBy("node")
-        .agg(F.expr("array_distinct(flatten(collect_set(homes))) AS partners"))
-    )
-    block = "named_struct('home', home, 'number', pmod(xxhash64(fingerprint), blocks)) AS block"
-    return housed.join(partners, "node").selectExpr("row_key", "node", "copies", "paths", block, "partners")
-
-
-def _compare(
-    docs: DataFrame, seats: DataFrame, depth: int, settings: Similarity, report: Callable, ddl: str
-) -> DataFrame:
-    """Bring the seated nodes' shingles to their tiles, and `report` each tile's links."""
-    schema = arrow_schema(ddl)
-
-    def shingle(texts: pa.Array) -> pa.Array:
-        shingles = Shingles.of(texts, settings.shingle_words)
-        return ragged.pack(shingles.hashes, shingles.offsets)
-
-    def compare(rows: pa.Table) -> pa.Table:
-        return pa.table(report(rows, *_Tile(rows).links(depth, settings.threshold)), schema)
-
-    texts = docs.select(_row_key(), whole_text().alias("text")).join(seats, "row_key")
-    their_blocks = """flatten(transform(partners, p ->
-        transform(sequence(0, p.blocks - 1), number -> named_struct('home', p.home, 'number', number))))"""
-    return (
-        texts.dropDuplicates(["node"])
-        .withColumn("shingles", chunked_udf(shingle, "binary")("text"))
-        .withColumn("partner", F.explode(F.expr(their_blocks)))
-        .selectExpr(
-            "struct(least(block, partner), greatest(block, partner)) AS tile",
-            "block < partner AS is_first_block",
-            "block = partner AS is_single_block",
-            "node",
-            "copies",
-            "paths",
-            "shingles",
+_PAIRS = _Report(_each_pair, "a long, b long, similarity double, found long, lone long")
+_NODES = _Report(_each_node, "node long, leader long, linked long, found long, lone long")
+
+
+class _Forest:
+    """The forest of some documents: their `rows` by `fingerprint`, and a node for each of those.
+
+    A summary of a key that may be hot is stored before it is joined back. Both sides of the join
+    are then shuffled for the join alone, which lets adaptive execution split the hot key.
+    """
+
+    def __init__(self, docs: DataFrame, settings: Similarity, store: Store):
+        def sign(texts: pa.Array) -> dict:
+            shingles = Shingles.of(texts, settings.shingle_words)
+            paths = list(shingles.paths(settings.trees))
+            return {"fingerprint": shingles.fingerprints(), "paths": paths}
+
+        self._settings, self._store = settings, store
+        self._texts = docs.select(row_key(), whole_text().alias("text"))
+        signature = chunked_udf(sign, "fingerprint binary, paths array<long>")("text")
+        rows = store(self._texts.withColumn("signed", signature).select("row_key", "signed.*"))
+        nodes = rows.groupBy("fingerprint").agg(
+            F.min("row_key").alias("row_key"),
+            F.min("row_key.doc_id").alias("first_id"),
+            F.count("*").alias("copies"),
+            F.first("paths").alias("paths"),
+        )
+        self.rows = rows.select("row_key", "fingerprint")
+        self.nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
+
+    def _sharers(self, depth: int) -> DataFrame:
+        """The nodes that share `subtrees`, with their `shingles` and their `home`."""
+        size = self._settings.shingle_words
+
+        def shingle(texts: pa.Array) -> dict:
+            sets = Shingles.of(texts, size)
+            return {"shingles": ragged.pack(sets.hashes, sets.offsets), "n": np.diff(sets.offsets)}
+
+        prefixes = f"transform(paths, path -> shiftright(path, {prefix_shift(depth)}))"
+        members = self.nodes.selectExpr("node", f"explode({prefixes}) AS subtree")
+        shared = self._store(members.groupBy("subtree").count().where("count > 1"))
+        largest = "max(struct(count, subtree)).subtree"
+        sharers = self._store(
+            members.join(shared, "subtree")
+            .groupBy("node")
+            .agg(*named(subtrees="collect_list(subtree)", home=largest))
+            .join(self.nodes, "node")
+        )
+        texts = self._texts.where(may_be_among(sharers)).dropDuplicates(["row_key"])
+        shingled = chunked_udf(shingle, "shingles binary, n long")("text")
+        joined = sharers.join(texts, "row_key").withColumn("shingled", shingled)
+        return self._store(joined.select(*sharers.columns, "shingled.*"))
+
+    def _seats(self, sharers: DataFrame) -> DataFrame:
+        """Each node's `block`, and the number of `blocks` in its home."""
+        settings = self._settings
+        load = f"greatest(sum(n) / {settings.block_shingles}, count(*) / {settings.block_nodes})"
+        homes = sharers.groupBy("home").agg(*named(blocks=f"least(count(*), ceil({load}))"))
+        block = "named_struct('home', home, 'number', pmod(xxhash64(fingerprint), blocks))"
+        seats = sharers.join(self._store(homes), "home")
+        return self._store(seats.select("node", "subtrees", "home", "blocks", *named(block=block)))
+
+    def _meetings(self, sharers: DataFrame) -> DataFrame:
+        """A row for each node and `partner` block that it has to meet."""
+        seats = self._seats(sharers)
+        members = seats.selectExpr("node", "struct(home, blocks) home", "explode(subtrees) subtree")
+        homes = self._store(members.groupBy("subtree").agg(F.collect_set("home").alias("homes")))
+        partners = (
+            members.join(homes, "subtree")
+            .groupBy("node")
+            .agg(*named(partners="array_distinct(flatten(collect_set(homes)))"))
+        )
+        seated = sharers.join(seats.select("node", "block").join(partners, "node"), "node")
+        return seated.withColumn("partner", F.explode(F.expr(_ALL_PARTNER_BLOCKS)))
+
+    def _compare(self, meetings: DataFrame, depth: int, report: _Report) -> DataFrame:
+        """Bring the nodes to their tiles, and report each tile's links."""
+        schema, threshold = arrow_schema(report.ddl), self._settings.threshold
+
+        def compare_tile(tile: pa.Table) -> pa.Table:
+            return pa.table(report.columns(tile, find_links(tile, depth, threshold)), schema)
+
+        place = named(
+            tile="struct(least(block, partner), greatest(block, partner))",
+            side="int(block > partner) - int(block < partner)",
         )
-        .groupBy("tile")
-        .applyInArrow(compare, ddl)
-    )
-
-
-def _find_links(
-    docs: DataFrame, nodes: DataFrame, settings: Similarity, report: Callable, ddl: str, store: Store
-) -> DataFrame:
-    """Shorten the prefixes until both the expected and the measured recall reach the target."""
-    for depth in range(LEVELS, 0, -1):
-        if settings.expected_recall(depth) < settings.target_recall:
-            continue
-        seats = store(_seats(nodes, depth, settings, store))
-        links = store(_compare(docs, seats, depth, settings, report, f"{ddl}, found long, lone long"))
-        found, lone = links.selectExpr("coalesce(sum(found), 0)", "coalesce(sum(lone), 0)").first()
-        # Leaving one tree out would lose lone / trees links, and about as many are still unseen.
-        if found >= settings.target_recall * (found + lone / settings.trees):
-            break
-    return links
+        tiles = meetings.select(*place, "node", "copies", "paths", "shingles").groupBy("tile")
+        return self._store(tiles.applyInArrow(compare_tile, report.ddl))
+
+    def _shortening(self, search: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        """Shorten the prefixes until both the expected and the measured recall reach the target."""
+        settings = self._settings
+        for depth in range(LEVELS, 0, -1):
+            if settings.expected_recall(depth) < settings.target_recall:
+                continue
+            links = search(self._sharers(depth), depth)
+            found, lone = links.groupBy().sum("found", "lone").fillna(0).first()
+            # Leaving a tree out would lose lone / trees links, and about as many are still unseen.
+            if found >= settings.target_recall * (found + lone / settings.trees):
+                break
+        return links
+
+    def all_links(self, report: _Report) -> DataFrame:
+        """A report on every link."""
+
+        def search(sharers: DataFrame, depth: int) -> DataFrame:
+            return self._compare(self._meetings(sharers), depth, report)
+
+        return self._shortening(search)
+
+    def connecting_links(self) -> DataFrame:
+        """The nodes' reports on enough links to connect every class.
+
+        The blocks of a large home first meet only its first block. Each group that this connects
+        becomes a home of its own, with a negative number, whose nodes needn't meet again. A huge
+        group of near copies thus costs time in proportion to its size, not to its square.
+        """
+
+        def search(sharers: DataFrame, depth: int) -> DataFrame:
+            crowded = self._seats(sharers).where("blocks > 1").select("node", "block", "blocks")
+            if crowded.count() == 0:
+                return self._compare(self._meetings(sharers), depth, _NODES)
+            partner = F.explode(F.expr(_TO_OR_FROM_FIRST_BLOCK))
+            first_meetings = sharers.join(crowded, "node").withColumn("partner", partner)
+            early = self._compare(first_meetings, depth, _NODES)
+            groups = self._store(self._roots(early).select("node", "root"))
+            moved = sharers.join(groups, "node", "left")
+            meetings = self._meetings(moved.withColumn("home", F.expr("coalesce(-1 - root, home)")))
+            apart = meetings.where("home >= 0 OR home != partner.home")
+            return early.union(self._compare(apart, depth, _NODES))
+
+        return self._shortening(search)
+
+    def _roots(self, reports: DataFrame) -> DataFrame:
+        """For each linked `node`, its number of `linked` documents and the `root` of its class."""
+        nodes = reports.groupBy("node").agg(*named(a="min(leader)", linked="sum(linked)"))
+        # Most groups lie within one tile. Only nodes with several leaders give edges to follow.
+        bridges = reports.selectExpr("node", "leader AS b").join(nodes, "node")
+        roots = component_roots(bridges, self._store).withColumnRenamed("node", "a")
+        return nodes.join(roots, "a", "left").selectExpr("node", "linked", "nvl(root, a) AS root")
+
+    def classes(self, reports: DataFrame) -> DataFrame:
+        """Each row's `row_key`, `n_links` and `first_row`, the key with its class's smallest id."""
+        nodes = self.nodes.join(self._roots(reports), "node", "left").select(
+            "fingerprint", *named(root="nvl(root, node)", n_links="copies - 1 + nvl(linked, 0)")
+        )
+        rows = self._store(self.rows.join(nodes, "fingerprint").drop("fingerprint"))
+        first = named(first_row="min(struct(row_key.doc_id IS NULL, row_key)).row_key")
+        return rows.join(self._store(rows.groupBy("root").agg(*first)), "root")
 
 
 def similar_pairs(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
@@ -252,34 +257,14 @@ def similar_pairs(docs: DataFrame, settings: Similarity = Similarity()) -> DataF
     Each set is named by the smallest id among its copies. Odd rows are as in `similarity_classes`.
     """
     with scratch_space(docs.sparkSession) as store:
-        _, nodes = _plant(docs, settings, store)
-        links = _find_links(docs, nodes, settings, _as_pairs, "a long, b long, similarity double", store)
+        forest = _Forest(docs, settings, store)
+        links = forest.all_links(_PAIRS)
         for end in "ab":
-            links = links.join(nodes.selectExpr(f"node AS {end}", f"first_id AS {end}_id"), end)
+            links = links.join(forest.nodes.selectExpr(f"node {end}", f"first_id {end}_id"), end)
         ids = links.selectExpr("sort_array(array(a_id, b_id)) AS ids", "similarity")
         return scratch_table(ids.selectExpr("ids[0] AS doc_id", "ids[1] AS other_id", "similarity"))
 
 
-def _classes(docs: DataFrame, settings: Similarity, store: Store) -> DataFrame:
-    """Each row's `row_key`, `n_links` and `root`, a node that names its class."""
-    rows, nodes = _plant(docs, settings, store)
-    summaries = _find_links(docs, nodes, settings, _as_summaries, "node long, leader long, linked long", store)
-    linked = summaries.groupBy("node").agg(F.min("leader").alias("a"), F.sum("linked").alias("linked"))
-    # Most groups lie within one tile. Only nodes with several leaders give edges to follow.
-    bridges = summaries.selectExpr("node", "leader AS b").join(linked, "node")
-    roots = component_roots(bridges, store).withColumnRenamed("node", "a")
-    return rows.join(
-        nodes.select("fingerprint", "node", "copies").join(linked.join(roots, "a", "left"), "node", "left"),
-        "fingerprint",
-    ).selectExpr("row_key", "coalesce(root, a, node) AS root", "copies - 1 + coalesce(linked, 0) AS n_links")
-
-
-def _with_first_row(classes: DataFrame) -> DataFrame:
-    """Add `first_row`, the key of the class's row with the smallest id. Null ids come last."""
-    first = F.expr("min(struct(row_key.doc_id IS NULL, row_key)).row_key AS first_row")
-    return classes.join(classes.groupBy("root").agg(first), "root")
-
-
 def similarity_classes(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
     """Each row's `doc_id`, `class_id` and `n_links`.
 
@@ -292,8 +277,10 @@ def similarity_classes(docs: DataFrame, settings: Similarity = Similarity()) ->
     like any other. Other columns are ignored, and no rows give no rows.
     """
     with scratch_space(docs.sparkSession) as store:
-        classes = scratch_table(_classes(docs, settings, store))
-    return _with_first_row(classes).selectExpr("row_key.doc_id", "first_row.doc_id AS class_id", "n_links")
+        forest = _Forest(docs, settings, store)
+        rows = forest.classes(forest.all_links(_NODES))
+        columns = ("row_key.doc_id", "first_row.doc_id AS class_id", "n_links")
+        return scratch_table(rows.selectExpr(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
@@ -302,12 +289,11 @@ def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -
     If that id and text stand in several rows, any one of them stays.
     """
     with scratch_space(docs.sparkSession) as store:
-        linked = store(_classes(docs, settings, store).where("n_links > 0"))
-        counted = _with_first_row(linked).groupBy("row_key", F.expr("row_key = first_row AS stays")).count()
+        forest = _Forest(docs, settings, store)
+        linked = forest.classes(forest.connecting_links()).where("n_links > 0")
+        counted = linked.groupBy("row_key", *named(stays="row_key = first_row")).count()
         verdicts = scratch_table(counted.where("NOT stays OR count > 1").drop("count"))
-    rows = docs.select(_row_key(), F.struct("*").alias("row"))
-    kept = rows.join(verdicts, "row_key", "left_anti")
-    repeated = verdicts.where("stays")
-    if not repeated.isEmpty():
-        kept = kept.union(rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
-    return kept.select("row.*")
+    rows, is_suspect = docs.select(row_key(), F.struct("*").alias("row")), may_be_among(verdicts)
+    suspects = rows.where(is_suspect).dropDuplicates(["row_key"])
+    cleared = suspects.join(verdicts.where("NOT stays"), "row_key", "left_anti")
+    return rows.where(~is_suspect).union(cleared).select("row.*")
