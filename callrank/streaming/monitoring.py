@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callrank.config import DEFAULT_ECONOMICS, Economics
-from callrank.frames import cached
 from callrank.functions.arithmetic import lift, percent, ratio
 from callrank.functions.sql import named
 from callrank.operators.requests import check_requests
@@ -12,6 +11,7 @@ from callrank.operators.validation import IS_LABELLED, labelled_rows
 from callrank.sources.model_store import load_final_model
 from callrank.sources.tables import stream_table
 from callrank.sources.workspace import Workspace
+from callrank.streaming.pairing import newly_paired
 from callrank.streaming.running import first_deliveries, run_available
 from callrank.streaming.tables import BatchTable, KeyedTable
 
@@ -65,18 +65,6 @@ def stream_conversion_drift(
     return windows.read()
 
 
-def _decile_shares(requests: DataFrame, sign: int) -> DataFrame:
-    """What called requests add to their deciles or, with sign -1, take away from them."""
-    return requests.select(
-        "decile",
-        *named(
-            calls=f"{sign} * calls",
-            conversions=f"{sign} * conversions",
-            expected_conversions=f"{sign} * calls * probability",
-        ),
-    )
-
-
 def _lift_by_decile(shares: DataFrame, economics: Economics) -> DataFrame:
     sums = {name: f"sum({name})" for name in ("calls", "conversions", "expected_conversions")}
     return (
@@ -103,51 +91,25 @@ def stream_realised_lift(
 ) -> DataFrame:
     """Pair scored requests with the calls they led to, and keep the table `deciles` up to date.
 
-    The two streams meet in an aggregation by request, not in a join. Its state is one row per
-    request however many calls that has, and calls are combined before they are shuffled. When a
-    request changes, its earlier share of the results is taken out and its new share put in.
+    A batch adds just its new pairs to the totals so far, so its cost doesn't grow with history.
     """
     folder = Workspace(spark, workspace).root / "stream_realised_lift"
     model = load_final_model(spark, data_dir, workspace)
-    per_request = KeyedTable(
-        folder / "requests",
-        "request_id bigint, decile int, probability double, calls bigint, conversions bigint",
-        key="request_id",
-    )
     deciles = BatchTable(
         folder / "deciles",
         "decile int, calls bigint, conversions bigint, expected_conversions double, "
         "conversion_rate double, mean_probability double, lift double, profit double",
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.where("decile IS NOT NULL AND calls > 0")) as changed:
-            per_request.upsert(batch_id, changed)
-            outdated = per_request.read(before=batch_id).join(changed, "request_id", "left_semi")
-            shares = _decile_shares(changed, 1).unionByName(_decile_shares(outdated, -1))
-            so_far = deciles.read_last(before=batch_id).select(*shares.columns)
-            deciles.append(batch_id, _lift_by_decile(so_far.unionByName(shares), economics))
+    def handle(shares: DataFrame, batch_id: int) -> None:
+        so_far = deciles.read_last(before=batch_id).select(*shares.columns)
+        deciles.append(batch_id, _lift_by_decile(shares.unionByName(so_far), economics))
 
     requests = stream_table(spark, data_dir, "lead_requests", files_per_batch)
-    # Copies of a request agree, so taking their maximum below counts it once.
-    scores = model.score(check_requests(requests).where("accepted")).select(
-        "request_id", "decile", "probability"
-    )
+    scores = model.score(check_requests(requests).where("accepted"))
     events = labelled_rows(stream_table(spark, data_dir, "call_events", files_per_batch))
     calls = first_deliveries(
         events.where("request_id IS NOT NULL").select("event_id", "request_id", "label"), "event_id"
     )
-    outcomes = (
-        scores.unionByName(calls, allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(
-            *named(
-                decile="max(decile)",
-                probability="max(probability)",
-                calls="count(event_id)",
-                conversions="count_if(label = 1)",
-            )
-        )
-    )
-    run_available(outcomes, folder, handle)
+    run_available(newly_paired(scores, calls), folder, handle)
     return deciles.read_last().drop("expected_conversions")
