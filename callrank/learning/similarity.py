@@ -1,6 +1,7 @@
 """Leads as points in a model's input space: similar leads, and synthetic ones between them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callrank.config import SEED
 from callrank.frames import checkpoint, small_table
@@ -9,7 +10,7 @@ from callrank.functions.features import season
 from callrank.functions.sql import array, named, once
 from callrank.learning.preparation import Encoding, Preparation
 from callrank.operators.joins import balanced_join
-from callrank.operators.neighbours import nearest, nearest_others
+from callrank.operators.neighbours import NEARBY_BLOCKS, nearest, nearest_others
 from callrank.operators.ordering import with_position
 
 PARTNER_COUNT = 5
@@ -50,9 +51,10 @@ def neighbour_votes(
     leads: DataFrame, rows: DataFrame, preparation: Preparation, voters: int
 ) -> DataFrame:
     """Score leads by the conversion rate of their nearest training rows, within `radius`."""
-    queries, corpus = (as_points(df, preparation, Encoding.STANDARDISED) for df in (leads, rows))
+    queries = as_points(leads.withColumn("label", F.lit(0)), preparation, Encoding.STANDARDISED)
+    corpus = as_points(rows, preparation, Encoding.STANDARDISED)
     votes = (
-        nearest(queries, corpus, preparation.features.numeric, voters)
+        nearest(queries, corpus, preparation.features.numeric, voters, max_blocks=NEARBY_BLOCKS)
         .groupBy("lead_id")
         .agg(*named(score="avg(neighbour_label)", radius="max(distance)"))
     )
@@ -79,7 +81,7 @@ def synthetic_converters(
     bases = with_position(points.select("lead_id", *named(base=point)))
     partners = points.select(*named(neighbour_id="lead_id", partner=point))
     pairs = balanced_join(
-        nearest_others(points, numbers, PARTNER_COUNT).join(bases, "lead_id"),
+        nearest_others(points, numbers, PARTNER_COUNT, NEARBY_BLOCKS).join(bases, "lead_id"),
         partners,
         ["neighbour_id"],
         row_id="lead_id",

@@ -5,7 +5,11 @@ import pandas as pd
 import pytest
 
 from callrank.frames import small_table
-from callrank.operators.neighbours import nearest
+from callrank.learning.preparation import Encoding
+from callrank.learning.similarity import as_points
+from callrank.learning.training_set import TrainingSet
+from callrank.operators.neighbours import BLOCK_ROWS, NEARBY_BLOCKS, nearest
+from callrank.sources.contacts import clean_train, valid_holdout
 from tests.design import Design
 from tests.support import as_if_large, records, run_jobs
 
@@ -48,6 +52,27 @@ def test_many_blocks_and_levels_lose_no_neighbour(spark):
     assert not found.duplicated(["lead_id", "neighbour_id"]).any()
 
 
+@pytest.mark.parametrize(("encoding", "k"), [(Encoding.STANDARDISED, 51), (Encoding.ONE_HOT, 5)])
+def test_a_few_of_many_blocks_hold_nearly_all_neighbours(spark, largest_dir, encoding, k):
+    training = TrainingSet.of(clean_train(spark, largest_dir))
+    leads = valid_holdout(spark, largest_dir).where("lead_id % 20 = 0")
+    queries, corpus = (as_points(t, training.preparation, encoding) for t in (leads, training.rows))
+    numbers = training.preparation.features.numeric
+    # At a third of their usual size there are over 60 blocks.
+    exact, nearby = (
+        nearest(queries, corpus, numbers, k, BLOCK_ROWS // 3, max_blocks=limit).toPandas()
+        for limit in (None, NEARBY_BLOCKS)
+    )
+    true, found = (
+        table.groupby("lead_id").agg(radius=("distance", "max"), score=("neighbour_label", "mean"))
+        for table in (exact, nearby)
+    )
+    assert len(nearby) == len(exact)
+    assert (nearby.distance <= nearby.lead_id.map(true.radius) + 1e-9).mean() >= 0.9
+    assert (found.radius <= 1.1 * true.radius).mean() >= 0.95
+    assert (found.score - true.score).abs().mean() <= 0.02
+
+
 def test_converters_get_their_five_nearest_other_converters(results, design):
     converters = [row for row in design.rows if row["label"]]
     place = {row["lead_id"]: i for i, row in enumerate(converters)}
