@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from callrank.config import Economics
 from callrank.jobs import find_jobs
-from callrank.plans.training.stage import THOROUGH
+from callrank.plans.training.stage import Effort
 from callrank.session import build_session
 
 
@@ -34,7 +34,6 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser.add_argument("--stage", help="the one stage that run_all_stages is to run")
     parser.add_argument("--cost", type=float, help="the cost of a call")
     parser.add_argument("--value", type=float, help="the value of a conversion")
-    parser.add_argument("--thorough", action="store_true", help="full models and long searches")
     parser.add_argument(
         "--set",
         type=_parameter,
@@ -48,14 +47,13 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def _job_options(arguments: argparse.Namespace, job: Callable) -> dict:
+def _job_options(arguments: argparse.Namespace) -> dict:
     given = {name: value for name, value in vars(arguments).items() if value is not None}
     options = dict(arguments.set) | {n: given[n] for n in ("workspace", "stage") if n in given}
     if prices := {name: given[name] for name in ("cost", "value") if name in given}:
         options["economics"] = Economics(**prices)
-    if arguments.thorough:
-        takes_sizes = "sizes" in inspect.signature(job).parameters
-        options |= {"sizes": THOROUGH.sizes} if takes_sizes else {"effort": THOROUGH}
+    if "effort" in options:
+        options["effort"] = Effort(**options["effort"])
     return options
 
 
@@ -65,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job = jobs[arguments.job]
-    options = _job_options(arguments, job)
+    options = _job_options(arguments)
     try:
         inspect.signature(job).bind_partial(**options)
     except TypeError as error:

@@ -2,27 +2,51 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml.classification import GBTClassifier, LinearSVC, MultilayerPerceptronClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
 
-from callrank.frames import spread
 from callrank.functions.arithmetic import random_fraction
-from callrank.functions.sql import named
-from callrank.learning.fitted import ConstantFit, Fitted, MllibFit, NeighbourFit, TreeFit
+from callrank.functions.sql import literal, named
+from callrank.learning.calibration import fit_log_odds
+from callrank.learning.fitted import (
+    AdditiveFit,
+    BoostedFit,
+    ConstantFit,
+    Fitted,
+    MllibFit,
+    NeighbourFit,
+    NetworkFit,
+    TreeFit,
+    linear_terms,
+)
 from callrank.learning.logistic import fit_logistic
 from callrank.learning.naive_bayes import fit_naive_bayes
 from callrank.learning.preparation import Encoding
 from callrank.learning.training_set import Balance, TrainingSet
 
-# To grow beyond a few trees, boosting holds back a share of the rows and watches their loss to see
-# when to stop. That takes enough rows for the loss to mean something.
-_MOST_UNWATCHED_TREES = 20
-_WATCHED_SHARE = 0.1
-_FEWEST_ROWS_TO_WATCH = 2_000
-_TREES_WORTH_SPREADING = 100
+# A network's loss on the watched rows is measured after every so many iterations.
+_ITERATIONS_PER_LOOK = 20
+# The split statistics that a task gathers in one pass. Comparisons grow many forests at once.
+_FOREST_PASS_MB = 64
+
+
+def _with_watched(training: TrainingSet, examples: DataFrame, share: float) -> DataFrame | None:
+    """The examples with a share marked as `watched`, whose loss says when to stop.
+
+    None if that leaves nothing to watch or too little to fit, as with a share of 0.
+    """
+    watched = f"{random_fraction('lead_id', training.seed, 'watch')} < {literal(float(share))}"
+    marked = examples.select("*", *named(watched=watched))
+    counts = dict(marked.groupBy("watched").count().collect())
+    # MLlib wants at least as many rows as a feature has categories.
+    fewest = max(map(len, training.preparation.levels.values()))
+    return marked if counts.get(True) and counts.get(False, 0) >= fewest else None
 
 
 def _fit_prior(training: TrainingSet, encoding: Encoding, balance: Balance) -> ConstantFit:
@@ -68,14 +92,12 @@ def _fit_forest(
         minInstancesPerNode=leaf_rows,
         featureSubsetStrategy=str(feature_share),
         cacheNodeIds=True,
+        maxMemoryInMB=_FOREST_PASS_MB,
         weightCol="weight",
         seed=training.seed,
     )
-    # Every pass serves all trees, so even few rows are work for every core.
-    examples = training.examples(encoding, balance)
-    if trees >= _TREES_WORTH_SPREADING:
-        examples = spread(examples, "lead_id").sortWithinPartitions("lead_id")
-    return TreeFit(training, encoding, learner.fit(examples), "prediction")
+    model = learner.fit(training.examples(encoding, balance))
+    return TreeFit(training, encoding, model, "prediction")
 
 
 def _fit_boosted(
@@ -90,10 +112,12 @@ def _fit_boosted(
     feature_share: float,
     leaf_rows: int,
     min_improvement: float,
-) -> TreeFit:
+    stopping_share: float,
+) -> BoostedFit:
+    """Boost on all rows, for as many trees as improved `stopping_share` of them in a trial run."""
     examples = training.examples(encoding, balance)
     learner = GBTClassifier(
-        maxIter=min(max_trees, _MOST_UNWATCHED_TREES),
+        maxIter=max_trees,
         stepSize=learning_rate,
         maxDepth=max_depth,
         subsamplingRate=row_share,
@@ -102,16 +126,16 @@ def _fit_boosted(
         weightCol="weight",
         seed=training.seed,
     )
-    if max_trees > _MOST_UNWATCHED_TREES and training.preparation.rows >= _FEWEST_ROWS_TO_WATCH:
-        watched = f"{random_fraction('lead_id', training.seed, 'watch')} < {_WATCHED_SHARE}D"
-        examples = examples.select("*", *named(watched=watched))
-        learner.setParams(
-            maxIter=max_trees,
-            subsamplingRate=min(1.0, row_share / (1 - _WATCHED_SHARE)),
-            validationIndicatorCol="watched",
-            validationTol=min_improvement,
+    if marked := _with_watched(training, examples, stopping_share):
+        trial = learner.copy().setParams(
+            validationIndicatorCol="watched", validationTol=min_improvement
         )
-    return TreeFit(training, encoding, learner.fit(examples), "probability")
+        learner.setMaxIter(trial.fit(marked).getNumTrees)
+    model = learner.fit(examples)
+    # MLlib starts from a tree instead of the conversion rate, which leaves its level too high.
+    margin = 2 * vector_to_array("rawPrediction")[1]
+    base_margin, _ = fit_log_odds(model.transform(examples), margin, with_slope=False)
+    return BoostedFit(training, encoding, model, "rawPrediction", base_margin)
 
 
 def _fit_network(
@@ -121,27 +145,56 @@ def _fit_network(
     *,
     hidden: tuple[int, ...],
     iterations: int,
-) -> MllibFit:
+    stopping_share: float,
+) -> NetworkFit:
+    """Fit in stretches while they improve `stopping_share` of the rows; redo the last on all."""
+    examples = training.examples(encoding, balance)
     inputs = len(training.preparation.features.numeric) + len(training.preparation.slots)
-    learner = MultilayerPerceptronClassifier(
+    last_good = MultilayerPerceptronClassifier(
         layers=[inputs, *hidden, 2], maxIter=iterations, seed=training.seed
     )
-    model = learner.fit(training.examples(encoding, balance))
-    return MllibFit(training, encoding, model, "probability")
+    if marked := _with_watched(training, examples, stopping_share):
+        stretch, least_loss = last_good.copy(), math.inf
+        for done in range(0, iterations, _ITERATIONS_PER_LOOK):
+            stretch.setMaxIter(min(_ITERATIONS_PER_LOOK, iterations - done))
+            model = stretch.fit(marked.where("NOT watched"))
+            watched = model.transform(marked.where("watched"))
+            chances = watched.select("label", vector_to_array("probability").alias("p"))
+            (loss,) = chances.selectExpr("avg(-ln(p[int(label)] + 1e-300D))").first()
+            if loss >= least_loss:
+                break
+            last_good, least_loss = stretch, loss
+            stretch = stretch.copy().setInitialWeights(model.weights)
+    return NetworkFit(training, encoding, last_good.fit(examples), "probability")
 
 
 def _fit_margin(
-    training: TrainingSet, encoding: Encoding, balance: Balance, *, penalty: float, iterations: int
-) -> MllibFit:
+    training: TrainingSet,
+    encoding: Encoding,
+    balance: Balance,
+    *,
+    penalty: float,
+    iterations: int,
+    tolerance: float,
+    calibrated: bool,
+) -> MllibFit | AdditiveFit:
+    """A linear support vector classifier. If `calibrated`, its margins become probabilities."""
+    examples = training.examples(encoding, balance)
     # MLlib penalises against the mean loss, not the sum.
     learner = LinearSVC(
         regParam=penalty / training.preparation.rows,
         standardization=False,
         maxIter=iterations,
+        tol=tolerance,
         weightCol="weight",
     )
-    model = learner.fit(training.examples(encoding, balance))
-    return MllibFit(training, encoding, model, "rawPrediction")
+    model = learner.fit(examples)
+    if not calibrated:
+        return MllibFit(training, encoding, model, "rawPrediction")
+    margin = vector_to_array("rawPrediction")[1]
+    offset, slope = fit_log_odds(model.transform(examples), margin, with_slope=True)
+    terms = linear_terms(training, encoding, (slope * model.coefficients.toArray()).tolist())
+    return AdditiveFit(training, offset + slope * model.intercept, terms)
 
 
 @dataclass(frozen=True)
@@ -154,8 +207,7 @@ class Algorithm:
         balances: The treatments of class imbalance that it supports.
         interpretability: From 1, a black box, to 5, readable at a glance.
         settings: Its default settings.
-        deployable: Whether it exports a model that ranks leads and explains its scores.
-        gives_probabilities: Whether its scores are probabilities.
+        drawback: Why it can't be the model that answers requests, if it can't.
         needs_both_classes: Whether it can be fitted only on rows of both classes.
     """
 
@@ -164,8 +216,7 @@ class Algorithm:
     balances: tuple[Balance, ...]
     interpretability: int
     settings: Mapping[str, object] = field(default_factory=dict)
-    deployable: bool = True
-    gives_probabilities: bool = True
+    drawback: str | None = None
     needs_both_classes: bool = True
 
 
@@ -173,7 +224,7 @@ _ANY_BALANCE = tuple(Balance)
 _UNBALANCED = (Balance.NONE,)
 
 ALGORITHMS = {
-    "prior": Algorithm(_fit_prior, Encoding.NATIVE, _UNBALANCED, 5, deployable=False),
+    "prior": Algorithm(_fit_prior, Encoding.NATIVE, _UNBALANCED, 5, drawback="it ranks no one"),
     "logistic": Algorithm(fit_logistic, Encoding.STANDARDISED, _ANY_BALANCE, 5, {"penalty": 1.0}),
     "tree": Algorithm(
         _fit_tree, Encoding.NATIVE, _ANY_BALANCE, 4, {"max_depth": 6, "leaf_rows": 50}
@@ -183,7 +234,7 @@ ALGORITHMS = {
         Encoding.NATIVE,
         _ANY_BALANCE,
         2,
-        {"trees": 400, "max_depth": 6, "leaf_rows": 5, "feature_share": "sqrt"},
+        {"trees": 400, "max_depth": 10, "leaf_rows": 5, "feature_share": "sqrt"},
     ),
     "boosted": Algorithm(
         _fit_boosted,
@@ -198,6 +249,7 @@ ALGORITHMS = {
             "feature_share": 0.8,
             "leaf_rows": 50,
             "min_improvement": 1e-4,
+            "stopping_share": 0.1,
         },
     ),
     "naive_bayes": Algorithm(fit_naive_bayes, Encoding.NATIVE, _UNBALANCED, 4, {"smoothing": 1.0}),
@@ -207,7 +259,7 @@ ALGORITHMS = {
         _UNBALANCED,
         2,
         {"voters": 51},
-        deployable=False,
+        drawback="its scores can't be split by feature",
         needs_both_classes=False,
     ),
     "network": Algorithm(
@@ -215,30 +267,20 @@ ALGORITHMS = {
         Encoding.STANDARDISED,
         (Balance.NONE, Balance.SMOTE),
         1,
-        {"hidden": (64, 32), "iterations": 40},
-        deployable=False,
+        {"hidden": (64, 32), "iterations": 280, "stopping_share": 0.1},
     ),
     "margin": Algorithm(
         _fit_margin,
         Encoding.STANDARDISED,
         (Balance.NONE, Balance.WEIGHTS),
         1,
-        {"penalty": 1.0, "iterations": 60},
-        deployable=False,
-        gives_probabilities=False,
+        {"penalty": 1.0, "iterations": 10_000, "tolerance": 1e-6, "calibrated": False},
     ),
 }
 
+# Settings that replace the defaults, by algorithm.
 Sizes = Mapping[str, Mapping[str, object]]
 
-# Smaller models for comparisons, which fit each of them many times. Pass {} for the full sizes.
-COMPACT_SIZES: Sizes = {
-    "forest": {"trees": 30},
-    "boosted": {"max_trees": 15, "max_depth": 4, "min_improvement": 1e-3},
-    "network": {"iterations": 15},
-    "margin": {"iterations": 15},
-}
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -276,6 +318,15 @@ class Candidate:
             raise ValueError(f"{self.algorithm} has no setting {', '.join(sorted(unknown))}")
         return replace(self, settings={**self.settings, **settings})
 
+    @property
+    def gives_probabilities(self) -> bool:
+        """Whether the scores are probabilities."""
+        return self.settings.get("calibrated", True)
+
+    def giving_probabilities(self) -> Candidate:
+        """The same recipe, calibrated if its scores would otherwise be no probabilities."""
+        return self if self.gives_probabilities else self.with_settings(calibrated=True)
+
     def to_document(self) -> dict:
         """The recipe in a form that can be stored as JSON."""
         return asdict(self)

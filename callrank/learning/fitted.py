@@ -1,23 +1,27 @@
 """What fitting returns: something that scores leads and, if it can be deployed, exports itself."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Protocol
 
+import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from callrank.functions.sql import literal, named
+from callrank.frames import scratch_folder
+from callrank.functions.sql import array, literal, named
 from callrank.learning.preparation import Encoding
 from callrank.learning.similarity import neighbour_votes
-from callrank.learning.training_set import TrainingSet, vectorise
+from callrank.learning.training_set import Balance, TrainingSet, vectorise
 from callrank.models.additive import AdditiveModel
+from callrank.models.network import Network
 from callrank.models.scoring import probability_of
-from callrank.models.trees import Node, TreeEnsemble
-from callrank.session import scratch_path
+from callrank.models.trees import Node, Tree, TreeEnsemble, require_sendable
 
 
 class Fitted(Protocol):
@@ -68,6 +72,15 @@ class AdditiveFit:
         return AdditiveModel(features, self.intercept + sum(means), centred)
 
 
+def linear_terms(training: TrainingSet, encoding: Encoding, slopes: Sequence[float]) -> dict:
+    """Each feature's term in a linear model that has one slope per input."""
+    preparation = training.preparation
+    numbers = preparation.numbers(encoding)
+    per_slot = dict(zip(preparation.slots, slopes[len(numbers) :]))
+    terms = {name: f"{literal(slope)} * {numbers[name]}" for name, slope in zip(numbers, slopes)}
+    return terms | preparation.per_level(lambda *slot: literal(per_slot[slot]), otherwise="0D")
+
+
 @dataclass(frozen=True)
 class NeighbourFit:
     """Lets the most similar training rows vote."""
@@ -98,51 +111,91 @@ class MllibFit:
         )
 
 
+class NetworkFit(MllibFit):
+    """An MLlib multilayer perceptron."""
+
+    def export(self) -> Network:
+        """The model in the form that scoring jobs load."""
+        preparation, rest, layers = self.training.preparation, self.model.weights.toArray(), []
+        for inputs, outputs in pairwise(self.model.getLayers()):
+            weights, biases, rest = np.split(rest, [inputs * outputs, (inputs + 1) * outputs])
+            layers.append((weights.reshape(inputs, outputs), biases))
+        # The log-odds are the difference between the two classes' outputs.
+        layers[-1] = tuple(map(np.diff, layers[-1]))
+        numbers = preparation.numbers(self.encoding)
+        examples = self.training.examples(self.encoding, Balance.NONE)
+        return Network(
+            preparation.features,
+            f"concat({array(numbers.values())}, {preparation.one_hot()})",
+            [*numbers, *(feature for feature, _ in preparation.slots)],
+            examples.select(Summarizer.mean(examples.features)).first()[0].toArray().tolist(),
+            [(weights.tolist(), biases.tolist()) for weights, biases in layers],
+        )
+
+
 class TreeFit(MllibFit):
-    """An MLlib tree, forest or boosted ensemble."""
+    """An MLlib tree or forest, which averages its leaves' conversion rates."""
 
     def export(self) -> TreeEnsemble:
         """The model in the form that scoring jobs load, with its splits on named features."""
+        count = getattr(self.model, "getNumTrees", 1)
+        trees = self._trees([1 / count] * count)
+        return TreeEnsemble(self.training.preparation.features, 0.0, trees, gives_log_odds=False)
+
+    def _trees(self, scales: Sequence[float]) -> list[Tree]:
+        require_sendable(getattr(self.model, "totalNumNodes", None) or self.model.numNodes)
         # MLlib shows Python the nodes of a tree only as the table in a saved model.
         spark = self.training.rows.sparkSession
-        path = scratch_path(spark)
-        self.model.save(path)
-        saved = spark.read.parquet(f"{path}/data")
-        if "treeID" in saved.columns:
-            saved = saved.select("treeID", "nodeData.*")
-        else:
-            saved = saved.selectExpr("0 AS treeID", "*")
-        nodes = defaultdict(list)
-        for node in sorted(saved.collect(), key=lambda node: (node.treeID, node.id)):
-            nodes[node.treeID].append(node)
-
-        boosted = isinstance(self.model, GBTClassificationModel)
-        # MLlib's boosted margin is half the log-odds; other trees average their rates.
-        factor = 2 if boosted else 1 / len(nodes)
-        weights = self.model.treeWeights if boosted else [1] * len(nodes)
-        trees = [
-            [self._node(node, factor * weight) for node in tree]
-            for tree, weight in zip(nodes.values(), weights)
-        ]
-        return TreeEnsemble(self.training.preparation.features, 0.0, trees, boosted)
-
-    def _node(self, saved: Row, scale: float) -> Node:
-        if saved.leftChild < 0:
-            return Node(leaf_value=scale * saved.prediction, cover=saved.rawCount)
+        with scratch_folder(spark) as path:
+            self.model.save(path)
+            saved = spark.read.parquet(f"{path}/data")
+            if "treeID" in saved.columns:
+                saved = saved.select("treeID", "nodeData.*")
+            else:
+                saved = saved.selectExpr("0 AS treeID", "*")
+            parts = ("leftChild", "rightChild", "prediction", "rawCount", "split.*")
+            table = saved.select("treeID", "id", *parts).toArrow().sort_by("id")
+        trees = defaultdict(list)
+        for node in table.to_pylist():
+            trees[node["treeID"]].append(self._node(node, scales[node["treeID"]]))
+        return [trees[number] for number in sorted(trees)]
+
+    def _node(self, saved: Mapping, scale: float) -> Node:
+        left, right, cover = saved["leftChild"], saved["rightChild"], saved["rawCount"]
+        if left < 0:
+            return Node(leaf_value=scale * saved["prediction"], cover=cover)
         preparation = self.training.preparation
-        index, chosen = saved.split.featureIndex, saved.split.leftCategoriesOrThreshold
-        left, right = saved.leftChild, saved.rightChild
+        index, chosen = saved["featureIndex"], saved["leftCategoriesOrThreshold"]
         numeric = preparation.features.numeric
         if index < len(numeric):
             test = {"feature": numeric[index], "split_at": chosen[0], "null_left": chosen[0] >= -1}
         elif self.encoding is Encoding.NATIVE:
+            # MLlib tests for the smaller of the two sets, so an unseen level joins the larger.
             feature = preparation.features.names[index]
-            if saved.split.numCategories < 0:
-                chosen = range(int(chosen[0]) + 1)
-            levels = [level for i, level in enumerate(preparation.levels[feature]) if i in chosen]
+            tests_left = len(chosen) <= saved["numCategories"] // 2
+            known = enumerate(preparation.levels[feature])
+            levels = [level for i, level in known if (i in chosen) == tests_left]
             test = {"feature": feature, "levels": levels, "null_left": False}
+            left, right = (left, right) if tests_left else (right, left)
         else:
             feature, level = preparation.slots[index - len(numeric)]
             test = {"feature": feature, "levels": [level], "null_left": False}
             left, right = right, left
-        return Node(**test, left_child=left, right_child=right, cover=saved.rawCount)
+        return Node(**test, left_child=left, right_child=right, cover=cover)
+
+
+@dataclass(frozen=True)
+class BoostedFit(TreeFit):
+    """MLlib's boosted trees, whose raw output is half of what they add to `base_margin`."""
+
+    base_margin: float = 0.0
+
+    def score(self, leads: DataFrame) -> DataFrame:
+        """Add `score`."""
+        margin = f"({literal(self.base_margin)} + 2 * score)"
+        return super().score(leads).withColumn("score", F.expr(f"1 / (1 + exp(-{margin}))"))
+
+    def export(self) -> TreeEnsemble:
+        """The model in the form that scoring jobs load, with its splits on named features."""
+        trees = self._trees([2 * weight for weight in self.model.treeWeights])
+        return TreeEnsemble(self.training.preparation.features, self.base_margin, trees)

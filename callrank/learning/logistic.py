@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callrank.frames import cached, small_table
 from callrank.functions.sql import literal, named
-from callrank.learning.fitted import AdditiveFit
+from callrank.learning.fitted import AdditiveFit, linear_terms
 from callrank.learning.preparation import Encoding
 from callrank.learning.training_set import Balance, TrainingSet
 
@@ -59,12 +59,9 @@ def fit_logistic(
     with cached(examples):
         *slopes, intercept = map(float, solver.fit(examples).coefficients)
 
-    per_number = dict(zip(numbers, slopes))
-    per_slot = dict(zip(slots, slopes[len(numbers) :]))
-    terms = {name: f"{literal(per_number[name])} * {sql}" for name, sql in numbers.items()}
-    terms |= preparation.per_level(lambda *slot: literal(per_slot[slot]), otherwise="0D")
-    by_term = per_number | {f"{name}_{level}": slope for (name, level), slope in per_slot.items()}
-    return LogisticFit(training, intercept, terms, by_term | {INTERCEPT: intercept})
+    names = [*numbers, *(f"{name}_{level}" for name, level in slots), INTERCEPT]
+    terms = linear_terms(training, encoding, slopes)
+    return LogisticFit(training, intercept, terms, dict(zip(names, [*slopes, intercept])))
 
 
 def coefficient_table(spark: SparkSession, coefficients: dict[str, float]) -> DataFrame:

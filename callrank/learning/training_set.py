@@ -16,9 +16,9 @@ from callrank.frames import checkpoint
 from callrank.functions.sql import array, literal, named, once
 from callrank.learning.preparation import Encoding, Preparation, learn_preparation
 from callrank.learning.similarity import synthetic_converters
-from callrank.session import parallelism
 
-_SMALLEST_PARTITION = 16_000
+_SMALLEST_PARTITION = 17_000
+_MOST_SMALL_PARTITIONS = 256
 _LARGEST_PARTITION = 1_000_000
 
 
@@ -34,10 +34,8 @@ def _as_features(values: str, preparation: Preparation, encoding: Encoding) -> C
     """An array as the vector `features`, with the attributes that tell MLlib what it holds."""
     first, attributes = len(preparation.features.numeric), {}
     if encoding is Encoding.NATIVE:
-        sizes = enumerate((len(levels) + 1 for levels in preparation.levels.values()), first)
-        # MLlib refuses more categories than rows. Such a feature's codes count as numbers.
-        nominal = [{"idx": i, "num_vals": size} for i, size in sizes if size <= preparation.rows]
-        attributes = {"attrs": {"nominal": nominal}} if nominal else {}
+        sizes = enumerate(map(len, preparation.levels.values()), first)
+        attributes = {"attrs": {"nominal": [{"idx": i, "num_vals": size} for i, size in sizes]}}
     width = len(preparation.levels if encoding is Encoding.NATIVE else preparation.slots)
     attributes["num_attrs"] = first + width
     return array_to_vector(F.expr(values)).alias("features", metadata={"ml_attr": attributes})
@@ -94,13 +92,13 @@ class TrainingSet:
         return self._vectors[key].select("*", *named(weight=weight))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Order rows by their ids alone, so that seeded fits repeat however the input is stored.
+        """Lay rows out by their ids and number alone, so that seeded fits repeat on any cluster.
 
         Fitting passes over the rows hundreds of times, so few rows get few partitions.
         """
         count = self.preparation.rows
-        to_fill_cluster = min(parallelism(rows.sparkSession), count / _SMALLEST_PARTITION)
-        partitions = math.ceil(max(2, to_fill_cluster, count / _LARGEST_PARTITION))
+        small = min(count / _SMALLEST_PARTITION, _MOST_SMALL_PARTITIONS)
+        partitions = math.ceil(max(1, small, count / _LARGEST_PARTITION))
         return rows.repartition(partitions, "lead_id").sortWithinPartitions("lead_id")
 
     def _store_vectors(self, encoding: Encoding, oversampled: bool) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from callrank.functions.sql import literal, named, rows_of, struct
 from callrank.models.additive import AdditiveModel
+from callrank.models.network import Network
 from callrank.models.trees import TreeEnsemble
 
-Scorer = TreeEnsemble | AdditiveModel
+Scorer = TreeEnsemble | AdditiveModel | Network
 
 # Answers show a rounded probability, while decisions are taken on the unrounded one.
 PUBLISHED_DECIMALS = 5
@@ -38,6 +39,7 @@ class ScoringModel:
         base_rate: The conversion rate of the training rows.
         decile_cuts: The nine deciles of the out-of-fold probabilities.
         cv_metrics: Each metric's mean and standard deviation in cross-validation.
+        threshold_f1: The threshold with the best F1 in cross-validation, for comparison.
     """
 
     scorer: Scorer
@@ -45,6 +47,7 @@ class ScoringModel:
     base_rate: float
     decile_cuts: Sequence[float] = ()
     cv_metrics: Mapping[str, Sequence[float]] = field(default_factory=dict)
+    threshold_f1: float | None = None
 
     def score(self, leads: DataFrame) -> DataFrame:
         """Add `margin`, `probability`, `decile` (1 is best) and `contact_recommended`."""

@@ -19,6 +19,15 @@ from callrank.functions.features import FeatureSet
 from callrank.functions.sql import literals
 from callrank.schema import FEATURE_LEVELS
 
+# An ensemble is broadcast to every executor, at about 40 bytes a node.
+MAX_NODES = 4_000_000
+
+
+def require_sendable(nodes: int) -> None:
+    """Refuse a model that is too large to broadcast, before it is fetched."""
+    if nodes > MAX_NODES:
+        raise ValueError(f"a model of {nodes} nodes is too large; the limit is {MAX_NODES}")
+
 
 class Node(NamedTuple):
     """A split or, without a feature, a leaf. `cover` counts the fitting rows that reached it.

@@ -9,9 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from callrank.config import DEFAULT_ECONOMICS, TOP_PERCENTAGES, Economics
-from callrank.frames import checkpoint
+from callrank.frames import checkpoint, stack
 from callrank.functions.arithmetic import divide_up, leading_bits, lift, percent, ratio, sign_of_sum
-from callrank.functions.sql import literal, named
+from callrank.functions.sql import literal, named, rows_of, struct
 from callrank.operators.histograms import densities
 from callrank.operators.joins import balanced_join
 from callrank.operators.ordering import running_totals
@@ -179,11 +179,12 @@ def at_percentages(
 
 
 def curve_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Every point of the ROC and precision-recall curves: one per distinct score."""
-    sums = {"tp": "conversions", "fp": "n - conversions"}
+    """Every point of the ROC and precision-recall curves: one per distinct score, highest first."""
+    sums = {"points": "1", "tp": "conversions", "fp": "n - conversions"}
     return running_totals(_count_scores(scores, by), by, ["-value"], sums).select(
         *by,
         *named(
+            point_no="cum_points",
             threshold="value",
             tp="cum_tp",
             fp="cum_fp",
@@ -209,6 +210,26 @@ def calibration(scores: DataFrame, by: Sequence[str], bins: int = 10) -> DataFra
     )
 
 
+def comparison_curves(points: DataFrame, bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`curve_points` and `calibration` bins as the numbered points of each list's three curves.
+
+    The curves `roc` and `pr` start with a point 0, at which no one is called.
+    """
+
+    def point(curve: str, number: str, threshold: str, n: str, x: str, y: str) -> str:
+        place = {"point_no": f"bigint({number})", "threshold": f"double({threshold})", "n": n}
+        return struct(curve=literal(curve), **place, x_value=x, y_value=y)
+
+    along = [
+        point("roc", "point_no", "threshold", "tp + fp", "fpr", "recall"),
+        point("pr", "point_no", "threshold", "tp + fp", "recall", "precision"),
+    ]
+    starts = [point(c, "0", "NULL", "0L", "0D", y) for c, y in (("roc", "0D"), ("pr", "1D"))]
+    binned = [point("calibration", "bin_no", "NULL", "n", "mean_score", "conversion_rate")]
+    parts = ((points, along), (points.where("point_no = 1"), starts), (bins, binned))
+    return stack(table.select(*by, rows_of(rows)) for table, rows in parts)
+
+
 def score_densities(scores: DataFrame, by: Sequence[str], bins: int = 40) -> DataFrame:
     """An equal-width density histogram per group, spanning the group's own scores."""
     margin = "if(min(score) = max(score), 0.5D, 0D)"

@@ -80,7 +80,7 @@ def approximate_decile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every point of each model's ROC and precision-recall curves."""
-    return ranking.curve_points(_train(spark, data_dir), _MODEL)
+    return ranking.curve_points(_train(spark, data_dir), _MODEL).drop("point_no")
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from callrank.frames import checkpoint, spread
 from callrank.learning.algorithms import Candidate
 from callrank.learning.training_set import TrainingSet
 from callrank.operators import explanation
-from callrank.sources.contacts import clean_train, valid_holdout
+from callrank.sources.contacts import accepted_requests, clean_train, valid_holdout
 from callrank.sources.model_store import load_final_model
 
 
@@ -38,6 +38,17 @@ def local_cases(spark: SparkSession, data_dir: str, workspace: str | None = None
     return cases.select("case_name", "lead_id", "probability", "raising", "lowering")
 
 
+def monitor_feature_effects(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Show by month which features drive the live scores and move them off the hold-out's."""
+    model = load_final_model(spark, data_dir, workspace)
+    month = "trunc(date(requested_at), 'month') AS period_start"
+    requests = accepted_requests(spark, data_dir).selectExpr("*", month)
+    holdout = spread(valid_holdout(spark, data_dir), "lead_id")
+    return explanation.effect_shifts(requests, "period_start", holdout, model.scorer)
+
+
 def baseline_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by what they add to the logistic baseline's hold-out log-odds.
 

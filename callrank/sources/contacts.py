@@ -1,10 +1,13 @@
-"""The views of the contact tables that many jobs start from."""
+"""The views of the contacts and requests that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callrank.frames import spread
+from callrank import schema
+from callrank.frames import checkpoint, spread
 from callrank.operators.overlap import clean_training_rows
+from callrank.operators.requests import check_requests
 from callrank.operators.validation import labelled_rows, valid_rows
+from callrank.sources.tables import read_table
 from callrank.sources.text_files import read_contacts
 
 
@@ -39,6 +42,17 @@ def valid_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_rows(read_contacts(spark, data_dir, "holdout_contacts"))
 
 
+def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each acceptable request once, with its id, its time and its 15 typed inputs.
+
+    The rows are stored, or else the optimizer would try to carry the checks into every later join.
+    """
+    log = read_table(spark, data_dir, "lead_requests").select("request_id", "requested_at", "body")
+    checked = check_requests(spread(log, "request_id").distinct())
+    accepted = checked.where("accepted").select("request_id", "requested_at", *schema.INPUTS)
+    return checkpoint(accepted)
+
+
 def both_datasets(train: DataFrame, holdout: DataFrame) -> DataFrame:
     """Training and hold-out rows in one table, told apart by `dataset`."""
     return train.selectExpr("'train' AS dataset", "*").unionByName(

@@ -14,16 +14,17 @@ from callrank import schema
 from callrank.frames import estimated_bytes, small_table
 from callrank.functions.features import FeatureSet
 from callrank.models.additive import AdditiveModel
+from callrank.models.network import Network
 from callrank.models.scoring import ScoringModel
-from callrank.models.trees import Node, TreeEnsemble
+from callrank.models.trees import Node, TreeEnsemble, require_sendable
 from callrank.session import concurrently
 from callrank.sources.tables import read_table
 from callrank.sources.workspace import Folder, Workspace
 
 FINAL = "final"
 TRAINING_STAGE = "training"
-# Models are sent to every task, so their tables may not be larger than this.
-MAX_MODEL_BYTES = 256 << 20
+# A table of trees up to this size is fetched without counting the wanted models' nodes first.
+_SURELY_SMALL_BYTES = 1 << 20
 
 
 def _assemble(card, trees: list[list[Node]]) -> ScoringModel:
@@ -44,14 +45,13 @@ def load_stored_models(
     spark: SparkSession, data_dir: str, name: str | None = None
 ) -> dict[str, ScoringModel]:
     """The models in the tables model_cards and model_trees, or only the one called `name`."""
+    cards, tree_rows = (read_table(spark, data_dir, t) for t in ("model_cards", "model_trees"))
+    if name:
+        cards, tree_rows = (table.where(F.col("model") == name) for table in (cards, tree_rows))
+    if estimated_bytes(tree_rows) > _SURELY_SMALL_BYTES:
+        require_sendable(tree_rows.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0])
 
-    def fetch(table_name: str) -> list:
-        table = read_table(spark, data_dir, table_name)
-        if estimated_bytes(table) > MAX_MODEL_BYTES:
-            raise ValueError(f"{table_name} is too large to send to every task")
-        return (table.where(F.col("model") == name) if name else table).collect()
-
-    cards, tree_rows = concurrently(spark, fetch, ["model_cards", "model_trees"])
+    cards, tree_rows = concurrently(spark, lambda table: table.collect(), [cards, tree_rows])
     trees = defaultdict(list)
     for row in sorted(tree_rows, key=attrgetter("tree_id")):
         trees[row.model].append([Node(*node) for node in row.nodes])
@@ -102,4 +102,5 @@ def load_model(folder: Folder, name: str) -> ScoringModel:
     if "trees" in parts:
         parts["trees"] = [[Node(*node) for node in tree] for tree in parts["trees"]]
         return ScoringModel(TreeEnsemble(**parts), **document)
-    return ScoringModel(AdditiveModel(**parts), **document)
+    kind = Network if "layers" in parts else AdditiveModel
+    return ScoringModel(kind(**parts), **document)

@@ -8,6 +8,8 @@ from fractions import Fraction
 from functools import cache
 from itertools import combinations
 
+import numpy as np
+
 from callrank import schema
 from tests.support import read_rows
 
@@ -147,6 +149,15 @@ def metrics(scored: list[tuple[int, float, int]]) -> dict:
     return result
 
 
+def best_thresholds(scores, labels) -> tuple[float, float]:
+    """The lowest grid thresholds with the most profit and with the highest F1."""
+    percentiles = np.quantile(scores, np.arange(1, 100) / 100)
+    grid = np.unique(np.round([*np.arange(1, 191) * 0.005, *percentiles], 4))
+    called = np.asarray(scores) >= grid[:, None]
+    calls, won = called.sum(axis=1), called @ np.asarray(labels, int)
+    return grid[np.argmax(20 * won - calls)], grid[np.argmax(won / (calls + sum(labels)))]
+
+
 def split_line(line: str, separator: str) -> list[str] | None:
     """A line's cells, read character by character; None if a quote is out of place."""
     cells, state = [""], "start"

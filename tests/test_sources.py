@@ -1,20 +1,28 @@
 """Text files, schema checks and the workspace."""
 
 import hashlib
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from callrank import schema
 from callrank.frames import small_table
-from callrank.operators.fingerprints import file_digests, table_fingerprint
+from callrank.operators.fingerprints import table_fingerprint
 from callrank.operators.validation import SchemaError
 from callrank.plans.data.stage import load_clean, prepare_datasets
+from callrank.sources.contacts import clean_train
 from callrank.sources.tables import read_table
-from callrank.sources.text_files import read_contact_files, read_contacts, read_uploads
+from callrank.sources.text_files import (
+    read_contact_files,
+    read_contacts,
+    read_upload_files,
+    read_uploads,
+    upload_files,
+)
 from callrank.sources.workspace import Workspace
 from tests import made_up
-from tests.support import write_file
+from tests.support import run_jobs, write_file, write_tables
 
 HEADER = ";".join(schema.FIELDS)
 
@@ -23,6 +31,19 @@ def line(**changes) -> str:
     return ";".join(str(made_up.contact(0, **changes)[field]) for field in schema.FIELDS)
 
 
+PLAIN = f"{HEADER}\n{line()}\n{line(age=50)}\n"
+UPLOADS = {
+    "plain.csv": (PLAIN, "accepted"),
+    "marked.csv": (f"\ufeff{PLAIN}", "accepted"),
+    "windows 100% +é.csv": (PLAIN.replace("\n", "\r\n"), "accepted"),
+    "unterminated.csv": (PLAIN[:-1], "accepted"),
+    "_list.csv": ("age,job\n30,técnico\n\n31,admin.\n", "missing_columns"),
+    "header.csv": (HEADER, "empty"),
+    "nothing.csv": ("", "empty"),
+}
+ROW_JOBS = ("load_training_files", "score_uploads")
+
+
 def write_lines(path: Path, *lines: str) -> str:
     path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
     return str(path)
@@ -71,15 +92,47 @@ def test_columns_in_another_order_are_refused(spark, odd_dir, tmp_path):
         read_contacts(spark, str(tmp_path), "train_contacts", strict=True)
 
 
-def test_uploaded_files_keep_their_bytes(spark, tmp_path):
-    folder = tmp_path / "uploads"
+@pytest.fixture(scope="module")
+def upload_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("files") / "uploads"
     folder.mkdir()
-    write_lines(folder / "a.csv", "age,job", "30,técnico", "", "31,admin.")
-    write_lines(folder / "b.csv", HEADER)
-    uploads, lines = read_uploads(spark, str(tmp_path))
-    found = file_digests(uploads, lines).join(uploads, "upload_id").select("file_name", "sha256")
-    expected = {p.name: hashlib.sha256(p.read_bytes()).hexdigest() for p in folder.iterdir()}
-    assert dict(found.collect()) == expected
+    for name, (content, _) in UPLOADS.items():
+        (folder / name).write_bytes(content.encode())
+    models = {name: rows for name, rows in made_up.odd_tables().items() if "model" in name}
+    return write_tables(folder.parent, models)
+
+
+def test_every_uploaded_file_gets_a_verdict_and_the_digest_of_its_bytes(spark, upload_dir):
+    names = dict(read_uploads(spark, upload_dir)[0].select("upload_id", "file_name").collect())
+    jobs = run_jobs(spark, upload_dir, ["file_fingerprints", "upload_verdicts", *ROW_JOBS])
+    digests, verdicts, loaded, scored = (job.result() for job in jobs.values())
+    assert len(digests) == len(verdicts) == len(UPLOADS)
+    for row in digests:
+        content = UPLOADS[names[row["upload_id"]]][0].encode()
+        assert row["sha256"] == hashlib.sha256(content).hexdigest()
+        assert (row["n_bytes"], row["n_lines"]) == (len(content), len(content.splitlines()[1:]))
+    assert all(row["status"] == UPLOADS[names[row["upload_id"]]][1] for row in verdicts)
+    accepted = {name: 2 for name, (_, status) in UPLOADS.items() if status == "accepted"}
+    assert Counter(names[row["upload_id"]] for row in scored) == accepted
+    del accepted["marked.csv"]
+    assert Counter(names[row["upload_id"]] for row in loaded) == accepted
+
+
+@pytest.mark.parametrize("block_bytes", [1, 50])
+def test_blocks_cut_no_line_and_lose_none(spark, upload_dir, block_bytes):
+    uploads, lines = read_upload_files(upload_files(spark, upload_dir), block_bytes)
+    lines = lines.orderBy("line_id").collect()
+    for upload in uploads.collect():
+        found = [upload.header, *(row.line for row in lines if row.upload_id == upload.upload_id)]
+        assert found == (UPLOADS[upload.file_name][0].splitlines() or [""])
+
+
+def test_clean_tables_are_built_again_for_other_contacts(spark, sample_dir, odd_dir, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    for data_dir in (sample_dir, odd_dir, odd_dir):
+        clean = load_clean(spark, data_dir, workspace, "train")
+        assert clean.count() == clean_train(spark, data_dir).count()
+    assert (workspace.root / "clean").numbers("run-") == [1, 2]
 
 
 def test_a_fingerprint_ignores_order_but_nothing_else(spark):
