@@ -5,7 +5,7 @@ discloses PMI(e; t) = log(p(e, t) / (p(e) p(t))) of that (Sánchez and Batet, 20
 share of all documents, and p(e, t) that of those in which t stands near e. A term that discloses
 too much is replaced by a broader one, or removed if the broader one discloses too much as well.
 
-Only documents that hold an identifier are ever shuffled or changed.
+Only documents that hold an identifier are changed, and few others are even shuffled.
 """
 
 import re
@@ -15,12 +15,13 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callrank.frames import Store, scratch_space, scratch_table
 from callrank.llm.chunks import arrow_schema, chunked_udf, map_texts, whole_text
 from callrank.llm.identifiers import HINT, Span, entity_of, find_identifiers
+from callrank.llm.row_keys import may_be_among, row_key
 from callrank.llm.words import Words
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -50,7 +51,8 @@ class Policy:
 
     def broader(self, terms: pa.Array) -> pa.Array:
         """What each term is generalised to. The brackets set it apart from every word."""
-        narrow, broad = (pa.array(side, pa.string()) for side in (self.taxonomy.keys(), self.taxonomy.values()))
+        narrow = pa.array(self.taxonomy.keys(), pa.string())
+        broad = pa.array(self.taxonomy.values(), pa.string())
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, _STEM_CHARS), "…", "")
         named = broad.take(pc.index_in(terms, value_set=narrow))
         return pc.binary_join_element_wise("[", pc.coalesce(named, stems), "]", "")
@@ -108,22 +110,18 @@ def _replaced(text: str, replacements: list[tuple[Span, str]]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _is_exposed() -> Column:
-    def check(texts: pa.Array) -> list[bool]:
-        hinted = pc.match_substring_regex(texts, HINT).to_pylist()
-        return [hint and bool(find_identifiers(texts[i].as_py())) for i, hint in enumerate(hinted)]
-
-    return chunked_udf(check, "boolean")(whole_text())
-
-
-def _contexts(exposed: DataFrame, policy: Policy) -> DataFrame:
+def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
     """A row for each document and `entity` in it, with the `terms` near that."""
 
     def find(texts: pa.Array) -> list:
-        return [_ExposedText(text, policy).contexts() for text in texts.to_pylist()]
+        hints = pc.match_substring_regex(texts, HINT).to_pylist()
+        return [
+            _ExposedText(texts[i].as_py(), policy).contexts() if hint else []
+            for i, hint in enumerate(hints)
+        ]
 
-    contexts = chunked_udf(find, "array<struct<entity: string, terms: array<string>>>", 1 << 18)
-    return exposed.select("row_key", F.inline(contexts(whole_text("row.text"))))
+    contexts = chunked_udf(find, "array<struct<entity: string, terms: array<string>>>", 1 << 20)
+    return docs.select(row_key(), F.inline(contexts(whole_text())))
 
 
 def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, store: Store) -> DataFrame:
@@ -139,35 +137,28 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, store: St
         counts = rows.groupBy(*keys).agg(F.sum("count").alias(name), F.count("*").alias("contexts"))
         return counts.where(F.col("contexts") >= policy.min_contexts).drop("contexts")
 
-    distinct = contexts.groupBy("entity", "terms").count()
-    recurring = distinct.join(supported(distinct, ["entity"], "n_entity"), "entity")
+    # Summaries are stored before they are joined, so that adaptive execution can split hot keys.
+    distinct = store(contexts.groupBy("entity", "terms").count())
+    recurring = distinct.join(store(supported(distinct, ["entity"], "n_entity")), "entity")
     near = recurring.withColumn("term", F.explode("terms"))
     together = store(supported(near, ["entity", "n_entity", "term"], "n_both"))
     terms = map_texts(docs, count_documents, "term string, n long")
-    total = float(docs.count())
+    rarity = f"({docs.count()}D / n_entity)"
+    disclosure = f"try_divide(ln(n_both / n_term * {rarity}), ln({rarity}))"
     return (
-        together.join(terms.groupBy("term").agg(F.sum("n").alias("n_term")), "term")
-        .selectExpr(
-            "entity",
-            "term",
-            f"try_divide(ln(n_both / n_term * ({total}D / n_entity)), ln({total}D / n_entity)) AS disclosure",
-        )
+        together.join(store(terms.groupBy("term").agg(F.sum("n").alias("n_term"))), "term")
+        .selectExpr("entity", "term", f"{disclosure} AS disclosure")
         .where(F.col("disclosure") >= policy.max_disclosure)
     )
 
 
-def _exposed(docs: DataFrame) -> DataFrame:
-    row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    return docs.where(_is_exposed()).select(row_key.alias("row_key"), F.struct("*").alias("row"))
-
-
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each `entity` and `term` whose `disclosure` reaches the policy's limit.
 
     An entity that every document holds carries no information, so nothing reveals it.
     """
     with scratch_space(docs.sparkSession) as store:
-        contexts = store(_contexts(_exposed(docs.select("doc_id", "text")), policy))
+        contexts = store(_contexts(docs, policy))
         return scratch_table(_disclosures(docs, contexts, policy, store))
 
 
@@ -186,26 +177,31 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     @F.arrow_udf(f"sanitised string, spans {_SPANS}")
     def rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, revealing in batches:
-            pairs = ((text.as_py(), set(terms.as_py() or ())) for text, terms in zip(texts, revealing))
-            rewritten = [_ExposedText(text, policy).sanitised(terms) for text, terms in pairs]
+            rewritten = [
+                _ExposedText(text.as_py(), policy).sanitised(set(terms.as_py() or ()))
+                for text, terms in zip(texts, revealing)
+            ]
             yield pa.array(rewritten, result_type)
 
     result_type = pa.struct(arrow_schema(f"sanitised string, spans {_SPANS}"))
     with scratch_space(docs.sparkSession) as store:
-        contexts = store(_contexts(_exposed(docs.select("doc_id", "text")), policy))
+        contexts = store(_contexts(docs, policy))
         disclosures = store(_disclosures(docs, contexts, policy, store))
         revealing = scratch_table(
-            contexts.join(disclosures.select("entity").distinct(), "entity")
+            contexts.join(store(disclosures.select("entity").distinct()), "entity")
             .selectExpr("row_key", "entity", "explode(terms) AS term")
             .join(disclosures, ["entity", "term"])
             .groupBy("row_key")
             .agg(F.collect_set("term").alias("revealing"))
         )
-    changed = (
-        _exposed(docs)
+        is_suspect = may_be_among(contexts)
+    rows = docs.select(row_key(), F.struct("*").alias("row"))
+    rewritten = (
+        rows.where(is_suspect)
         .join(revealing, "row_key", "left")
         .select("row", rewrite(whole_text("row.text"), "revealing").alias("result"))
         .select("row", "result.*")
+        .withColumn("sanitised", F.expr("if(size(spans) = 0, row.text, sanitised)"))
     )
-    unchanged = docs.where(~_is_exposed()).select(F.struct("*"), "text", F.array().cast(_SPANS))
-    return changed.union(unchanged)
+    clean = rows.where(~is_suspect).select("row", "row.text", F.array().cast(_SPANS))
+    return rewritten.union(clean)
