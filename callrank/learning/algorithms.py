@@ -274,7 +274,7 @@ ALGORITHMS = {
         Encoding.STANDARDISED,
         (Balance.NONE, Balance.WEIGHTS),
         1,
-        {"penalty": 1.0, "iterations": 10_000, "tolerance": 1e-6, "calibrated": False},
+        {"penalty": 1.0, "iterations": 1000, "tolerance": 1e-5, "calibrated": False},
     ),
 }
 

@@ -11,7 +11,7 @@ months AS (
     GROUP BY month_no, month
 ),
 correlation AS (
-    SELECT corr(a, b) AS rho, count(*) - 2 AS dof
+    SELECT nullif(corr(a, b), 'nan') AS rho, count(*) - 2 AS dof
     FROM (
         SELECT
             rank() OVER volume + count(*) OVER volume AS a,

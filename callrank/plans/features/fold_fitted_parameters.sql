@@ -6,12 +6,12 @@ WITH dealt AS (
 sides AS (
     SELECT *, quantile_cont(campaign, 0.99) OVER (PARTITION BY fold) AS cap
     FROM dealt
-    JOIN range(5) AS folds (fold) ON own_fold != fold
+    RIGHT JOIN range(5) AS folds (fold) ON own_fold != fold
 )
 SELECT
     fold::INT AS fold,
-    count(*) AS n_train,
-    (SELECT count(*) FROM dealt) - count(*) AS n_valid,
+    count(label) AS n_train,
+    (SELECT count(*) FROM dealt) - count(label) AS n_valid,
     avg(label) AS rate_train,
     (SELECT avg(label) FROM dealt WHERE own_fold = sides.fold) AS rate_valid,
     count(*) / nullif(2 * sum(1 - label), 0) AS weight_no,

@@ -4,13 +4,17 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
+from callrank.learning import training_set
 from callrank.learning.algorithms import Candidate
 from callrank.learning.preparation import Encoding, Preparation
 from callrank.learning.training_set import Balance, TrainingSet
+from callrank.models import trees
 from callrank.models.scoring import ScoringModel
 from callrank.operators.explanation import require_additivity
 from callrank.operators.validation import valid_rows
+from callrank.sources import model_store
 from callrank.sources.contacts import clean_train, valid_holdout
 from callrank.sources.tables import CONTACT_SCHEMA
 from tests import made_up
@@ -25,7 +29,7 @@ LEAST_AUC = {
     "margin_classifier_scores": 0.68,
 }
 COMPARISONS = {"<=": "le", ">": "gt", "=": "eq", "!=": "ne"}
-TINY = {"forest": {"trees": 3}, "boosted": {"max_trees": 3}}
+TINY = {"forest": {"trees": 3}, "boosted": {"max_trees": 3}, "margin": {"iterations": 9}}
 
 
 @pytest.fixture(scope="module")
@@ -102,12 +106,15 @@ def test_rules_as_printed_split_the_training_rows(results, design):
         ("tree", Encoding.ONE_HOT),
         ("logistic", Encoding.STANDARDISED),
         ("naive_bayes", Encoding.NATIVE),
+        ("network", Encoding.STANDARDISED),
+        ("margin", Encoding.STANDARDISED),
     ],
 )
 def test_an_exported_model_scores_alike_and_explains_itself(
     spark, odd_dir, training, algorithm, encoding
 ):
-    fitted = replace(Candidate.usual(algorithm, TINY), encoding=encoding).fit(training)
+    candidate = Candidate.usual(algorithm, TINY).giving_probabilities()
+    fitted = replace(candidate, encoding=encoding).fit(training)
     leads = valid_holdout(spark, odd_dir).drop("duration", "y", "label")
     model = ScoringModel(fitted.export(), threshold=0.5, base_rate=0.1)
     explained = model.explain(leads)
@@ -123,10 +130,45 @@ def test_balancing_gives_both_classes_the_same_weight(training, balance):
     assert no[1] == pytest.approx(yes[1])
 
 
-def test_a_seeded_fit_ignores_how_rows_are_stored(training):
-    shuffled = TrainingSet(training.rows.repartition(7), training.preparation)
-    forest = Candidate.usual("forest", TINY).balanced_by(Balance.NONE)
-    assert forest.fit(shuffled).export() == forest.fit(training).export()
+@pytest.mark.parametrize("algorithm", ["forest", "boosted"])
+def test_a_seeded_fit_ignores_the_cluster_and_how_rows_are_stored(training, monkeypatch, algorithm):
+    candidate, models = Candidate.usual(algorithm, TINY).balanced_by(Balance.NONE), []
+    monkeypatch.setattr(training_set, "_SMALLEST_PARTITION", 100)
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        stored = TrainingSet(training.rows.repartition(cores), training.preparation)
+        scored = candidate.with_settings(max_depth=2).fit(stored).score(training.rows)
+        models.append(dict(scored.select("lead_id", "score").collect()))
+    assert models[0] == pytest.approx(models[1], abs=1e-12)
+
+
+def test_boosting_grows_all_its_trees_on_few_rows(training):
+    stumps = Candidate.usual("boosted").with_settings(max_trees=25, max_depth=1, stopping_share=0)
+    assert training.preparation.rows < 2000 and len(stumps.fit(training).export().trees) == 25
+
+
+def test_the_final_boosted_fit_sees_every_row_and_matches_their_rate(training):
+    fitted = Candidate.usual("boosted", TINY).with_settings(row_share=1.0).fit(training)
+    assert {tree[0].cover for tree in fitted.export().trees} == {training.preparation.rows}
+    (mean,) = fitted.score(training.rows).selectExpr("avg(score)").first()
+    assert mean == pytest.approx(training.preparation.conversion_rate, abs=1e-6)
+
+
+def test_the_calls_duration_changes_no_model(training):
+    leaking = TrainingSet.of(training.rows.withColumn("duration", training.rows.label * 999))
+    tree = Candidate.usual("tree").balanced_by(Balance.NONE)
+    assert tree.fit(leaking).export() == tree.fit(training).export()
+    assert replace(tree, with_duration=True).fit(leaking).export().trees[0][0].feature == "duration"
+
+
+def test_only_the_model_in_question_must_be_small_enough(spark, odd_dir, training, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_NODES", 2)
+    monkeypatch.setattr(model_store, "_SURELY_SMALL_BYTES", 0)
+    assert list(model_store.load_stored_models(spark, odd_dir, "prior")) == ["prior"]
+    with pytest.raises(ValueError, match="too large"):
+        model_store.load_stored_models(spark, odd_dir, "final")
+    with pytest.raises(ValueError, match="too large"):
+        Candidate.usual("tree").fit(training).export()
 
 
 def test_a_preparation_can_be_stored(training):
@@ -140,3 +182,6 @@ def test_trees_grow_on_fewer_rows_than_categories(spark):
     fitted = Candidate.usual("tree").with_settings(leaf_rows=1).fit(TrainingSet.of(rows))
     scored = ScoringModel(fitted.export(), threshold=0.5, base_rate=0.3).score(rows)
     assert all(row.probability == row.label for row in scored.collect())
+    unseen = rows.replace("student", "services")
+    exported = ScoringModel(fitted.export(), 0.5, 0.3).score(unseen).select("probability")
+    assert exported.collect() == fitted.score(unseen).select("score").collect() == [(0,)] * 3

@@ -2,17 +2,25 @@
 
 import math
 
+import pandas as pd
 import pytest
 
 from callrank.frames import small_table
-from callrank.learning import selection
+from callrank.learning import selection, tuning
 from callrank.learning.algorithms import Candidate
+from callrank.learning.cross_validation import CrossValidation
 from callrank.learning.training_set import Balance
 from callrank.plans.training.comparisons import tune_hyperparameters
+from callrank.sources.contacts import clean_train
 from callrank.sources.workspace import Workspace
 from tests.support import run_jobs
 
-TINY = {"forest": {"trees": 3}, "boosted": {"max_trees": 2, "max_depth": 3}}
+SMALL = {
+    "forest": {"trees": 12, "max_depth": 5},
+    "boosted": {"max_trees": 1},
+    "network": {"iterations": 15, "stopping_share": 0},
+    "margin": {"iterations": 10},
+}
 
 
 @pytest.mark.parametrize(
@@ -74,18 +82,52 @@ def test_unsupported_balances_and_settings_are_refused():
         Candidate.usual("naive_bayes").balanced_by(Balance.SMOTE)
 
 
-def test_comparisons_choose_one_and_expose_leakage(spark, sample_dir):
-    names = ["leakage_cost", "compare_encodings", "model_decision_matrix"]
-    jobs = run_jobs(spark, sample_dir, names, sizes=TINY)
-    leakage, *choices = (job.result() for job in jobs.values())
-    assert [(len(rows), sum(row["chosen"] for row in rows)) for rows in choices] == [(2, 1), (5, 1)]
-    auc = {(row["feature_set"], row["measured_on"]): row["roc_auc"] for row in leakage}
-    assert len(auc) == 4
-    assert auc["with_duration", "cv"] > auc["pre_contact", "cv"] + 0.04
+@pytest.fixture(scope="module")
+def compared(spark, larger_dir):
+    names = ["compare_imbalance_strategies", "compare_algorithms", "compare_encodings"]
+    names += ["model_decision_matrix", "leakage_cost"]
+    jobs = run_jobs(spark, larger_dir, names, sizes=SMALL)
+    return {name: pd.DataFrame(job.result()) for name, job in jobs.items()}
 
 
-def test_a_search_keeps_to_its_budget_and_marks_its_best_trial(spark, sample_dir, tmp_path):
-    log = tune_hyperparameters(spark, sample_dir, str(tmp_path), algorithm="tree", seconds=0)
+def test_every_algorithm_beats_the_prior_and_is_ranked_by_precision(compared):
+    ranked = compared["compare_algorithms"].sort_values("model_rank").set_index("model")
+    assert list(ranked.model_rank) == list(range(1, 10))
+    assert ranked.pr_auc_mean.is_monotonic_decreasing
+    assert ranked.roc_auc_mean["prior"] == 0.5 and ranked.roc_auc_mean.drop("prior").min() > 0.65
+    assert list(ranked.index[ranked.brier_mean.isna()]) == ["margin"]
+
+
+def test_each_model_gets_the_gentlest_balance_that_is_about_as_good(compared):
+    found = compared["compare_imbalance_strategies"]
+    assert len(found) == 9 and found.roc_auc_mean.min() > 0.68
+    for _, own in found.set_index("strategy").groupby("model"):
+        good = own.index[own.pr_auc_mean >= own.pr_auc_mean.max() - 0.003]
+        assert list(own.index[own.chosen]) == [next(b for b in Balance if b.value in good)]
+        assert own.brier_mean["none"] < own.brier_mean["weights"]
+
+
+def test_one_encoding_and_one_candidate_are_chosen(compared):
+    encodings = compared["compare_encodings"].set_index("encoding")
+    clearly_better = encodings.pr_auc_mean["one_hot"] - encodings.pr_auc_mean["native"] >= 0.003
+    assert dict(encodings.chosen) == {"one_hot": clearly_better, "native": not clearly_better}
+    assert encodings.roc_auc_mean.min() >= 0.7
+    matrix = compared["model_decision_matrix"]
+    assert list(matrix.index[matrix.chosen]) == [matrix.weighted_score.idxmax()]
+    assert len(matrix) == 5 and matrix.lift_20_mean.min() > 1.8
+
+
+def test_the_calls_duration_flatters_a_model(compared):
+    auc = compared["leakage_cost"].pivot(index="measured_on", columns="feature_set").roc_auc
+    assert auc.shape == (2, 2) and auc.pre_contact.between(0.7, 0.87).all()
+    assert (auc.with_duration >= auc.pre_contact + 0.04).all()
+
+
+def test_a_search_keeps_to_its_budget_and_marks_its_best_trial(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setitem(tuning.SEARCH_SPACES["boosted"], "max_trees", lambda rng: 2)
+    log = tune_hyperparameters(spark, sample_dir, str(tmp_path), seconds=0, sizes=SMALL)
     trials = log.orderBy("trial").collect()
     best = max(trials, key=lambda trial: trial.pr_auc_mean)
     assert [trial.trial for trial in trials] == [0, 1]
@@ -94,4 +136,9 @@ def test_a_search_keeps_to_its_budget_and_marks_its_best_trial(spark, sample_dir
     assert best.improvement == pytest.approx(best.pr_auc_mean - best.default_pr_auc)
     written = Workspace(spark, str(tmp_path)).latest("tune_hyperparameters")
     summary = written.read_json("summary.json")
-    assert summary["best_settings"] == {"max_depth": best.max_depth, "leaf_rows": best.leaf_rows}
+    assert summary["best_settings"] == {n: best[n] for n in tuning.SEARCH_SPACES["boosted"]}
+    assert [len(per_fold) for per_fold in summary["trees_grown"]] == [5, 5]
+
+    folds = CrossValidation(clean_train(spark, sample_dir))
+    untuned = folds.evaluate({0: Candidate.usual("boosted", SMALL)}, "trial int")
+    assert best.default_pr_auc == pytest.approx(untuned.selectExpr("avg(pr_auc)").first()[0])
