@@ -249,7 +249,8 @@ ALGORITHMS = {
             "feature_share": 0.8,
             "leaf_rows": 50,
             "min_improvement": 1e-4,
-            "stopping_share": 0.1,
+            # MLlib stops at the first tree that doesn't help, so a small share stops by chance.
+            "stopping_share": 0.3,
         },
     ),
     "naive_bayes": Algorithm(fit_naive_bayes, Encoding.NATIVE, _UNBALANCED, 4, {"smoothing": 1.0}),
