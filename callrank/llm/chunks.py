@@ -4,14 +4,32 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from callrank.llm import ragged
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+# For work whose cost lies in a chunk's distinct words, which repeat more in a larger one.
+LARGE_CHUNK_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has a choice of its own, send Python one large chunk at a time.
+
+    Spark's default holds up to 64 MB per task, several times over and outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, LARGE_CHUNK_BYTES * 15 // 16)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks and would keep the most it ever used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def whole_text(column: str | Column = "text") -> Column:
@@ -48,6 +66,7 @@ def chunked_udf(
                 yield pa.record_batch(values, pa.schema(result_type)).to_struct_array()
             else:
                 yield pa.array(values, result_type)
+        release_memory()
 
     # Unless it is marked like this, a filter on the result makes Spark compute it twice.
     return F.arrow_udf(apply, result).asNondeterministic()
@@ -60,15 +79,18 @@ def map_batches(
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(columns, schema) for columns in function(batches))
+        yield from (pa.record_batch(columns, schema) for columns in function(batches))
+        release_memory()
 
     return df.mapInArrow(apply, ddl)
 
 
-def map_texts(docs: DataFrame, function: Callable[[pa.Array], Mapping], ddl: str) -> DataFrame:
+def map_texts(
+    docs: DataFrame, function: Callable[[pa.Array], Mapping], ddl: str, size: int = CHUNK_BYTES
+) -> DataFrame:
     """Turn each chunk of the documents' texts into any number of rows."""
     return map_batches(
         docs.select(whole_text().alias("text")),
-        lambda batches: map(function, in_chunks(batch["text"] for batch in batches)),
+        lambda batches: map(function, in_chunks((batch["text"] for batch in batches), size)),
         ddl,
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callrank.frames import Store, scratch_space, scratch_table
 from callrank.llm import ragged
-from callrank.llm.chunks import chunked_udf, in_chunks, map_batches, whole_text
+from callrank.llm.chunks import LARGE_CHUNK_BYTES, chunked_udf, in_chunks, map_batches, whole_text
 from callrank.llm.word_classes import (
     END_CLASS,
     RARE_CLASS,
@@ -60,7 +60,8 @@ def _class_sequences(
         classes[offsets[1:] - 1] = END_CLASS
         return ragged.pack(classes, offsets)
 
-    looked_up = chunked_udf(look_up, "classes binary, log_counts double, pending array<string>")
+    fields = "classes binary, log_counts double, pending array<string>"
+    looked_up = chunked_udf(look_up, fields, LARGE_CHUNK_BYTES)
     texts = docs.select("doc_id", "held_out", looked_up(whole_text()).alias("text"))
     texts = texts.select("doc_id", "held_out", "text.*")
     texts = store(texts.withColumn("row", F.monotonically_increasing_id()))

@@ -17,6 +17,7 @@ from callrank.llm import (
     toxicity,
     toxicity_training,
 )
+from callrank.llm.chunks import limit_arrow_batches
 from callrank.llm.identifiers import KINDS
 from callrank.sources.tables import table_path
 
@@ -26,7 +27,8 @@ TOXIC_FROM = 0.3
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the corpus."""
+    """A table of the corpus, on a session that is made ready for rows of its size."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

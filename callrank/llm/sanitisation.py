@@ -120,7 +120,7 @@ def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
             for i, hint in enumerate(hints)
         ]
 
-    contexts = chunked_udf(find, "array<struct<entity: string, terms: array<string>>>", 1 << 20)
+    contexts = chunked_udf(find, "array<struct<entity: string, terms: array<string>>>")
     return docs.select(row_key(), F.inline(contexts(whole_text())))
 
 

@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from callrank.llm import ragged
+from callrank.llm.chunks import release_memory
 from callrank.llm.minhash import LEVELS, prefix_shift
 
-_CELLS_AT_ONCE = 1 << 20
+_CELLS_AT_ONCE = 1 << 18
 
 
 class Links(NamedTuple):
@@ -71,16 +72,23 @@ def find_links(tile: pa.Table, shortest: int, threshold: float) -> Links:
     side = tile["side"].to_numpy()
     pairs = side[:, None] < side if side.any() else ~np.tri(len(tile), dtype=bool)
     paths = pc.list_flatten(tile["paths"]).to_numpy().reshape(len(tile), -1)
-    one, other = np.nonzero(_matched(paths, pairs, shortest))
+    candidates = np.flatnonzero(_matched(paths, pairs, shortest)).astype(np.int32)
 
     hashes, offsets = ragged.unpack(tile["shingles"].combine_chunks(), np.uint64)
     sets, sizes = _as_bits(hashes, offsets), np.diff(offsets)
     prefixes = paths >> prefix_shift(shortest)
-    common, trees = np.zeros((2, len(one)), np.int64)
-    step = max(1, _CELLS_AT_ONCE // (sets.shape[1] + prefixes.shape[1]))
-    for some in (slice(i, i + step) for i in range(0, len(one), step)):
-        common[some] = np.bitwise_count(sets[one[some]] & sets[other[some]]).sum(axis=1)
-        trees[some] = (prefixes[one[some]] == prefixes[other[some]]).sum(axis=1)
-    similarity = common / (sizes[one] + sizes[other] - common)
-    holds = similarity >= threshold
-    return Links(one[holds], other[holds], similarity[holds], trees[holds] == 1)
+
+    def verify(cells: np.ndarray) -> Links:
+        one, other = np.divmod(cells, len(tile))
+        common = np.bitwise_count(sets[one] & sets[other]).sum(axis=1, dtype=np.int64)
+        similarity = common / (sizes[one] + sizes[other] - common)
+        holds = similarity >= threshold
+        one, other = one[holds], other[holds]
+        trees = (prefixes[one] == prefixes[other]).sum(axis=1)
+        return Links(one, other, similarity[holds], trees == 1)
+
+    parts = 1 + len(candidates) * (sets.shape[1] + prefixes.shape[1]) // _CELLS_AT_ONCE
+    links = Links(*map(np.concatenate, zip(*map(verify, np.array_split(candidates, parts)))))
+    if parts > 1:
+        release_memory()
+    return links

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callrank.llm import ragged
-from callrank.llm.chunks import map_batches, map_texts
+from callrank.llm.chunks import LARGE_CHUNK_BYTES, map_batches, map_texts
 from callrank.llm.words import Words
 
 # The token that ends each text. It has a class of its own, which also precedes the first word.
@@ -174,7 +174,7 @@ def _find_anchors(docs: DataFrame, settings: Clustering) -> pa.Array:
         tokens = tokenize(texts)
         return {"word": tokens.vocabulary, "n": np.bincount(tokens.codes)}
 
-    partial = map_texts(docs, count, "word string, n long")
+    partial = map_texts(docs, count, "word string, n long", LARGE_CHUNK_BYTES)
     counts = partial.groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counts.where((F.col("word") != END) & (F.col("n") >= settings.min_anchor_count))
     top = frequent.orderBy(F.desc("n"), "word").take(settings.anchors)
@@ -197,7 +197,7 @@ def _anchor_bigrams(docs: DataFrame, anchors: pa.Array) -> np.ndarray:
     def as_rows(numbers: pa.Array, totals: np.ndarray) -> dict:
         return {"number": numbers, "followers": [row.tobytes() for row in totals]}
 
-    histograms = map_texts(docs, count, "key long, cells binary")
+    histograms = map_texts(docs, count, "key long, cells binary", LARGE_CHUNK_BYTES)
     bigrams = np.zeros((size, size))
     for row in _add_up(histograms, size, as_rows, "number long, followers binary").collect():
         bigrams[row.number] = np.frombuffer(row.followers)
@@ -238,5 +238,5 @@ def cluster_words(docs: DataFrame, settings: Clustering = Clustering()) -> DataF
             "word_class": np.where(anchor < 0, best, assigned[anchor]),
         }
 
-    histograms = map_texts(docs, count, "key string, cells binary")
+    histograms = map_texts(docs, count, "key string, cells binary", LARGE_CHUNK_BYTES)
     return _add_up(histograms, 2 * classes, move, "word string, n long, word_class int")
