@@ -35,7 +35,7 @@ def _pair(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
         known = list(_combine_nearby([pd.concat([*known, batch])]))
     (requests,) = known
     is_ready = (requests.decile != _UNSCORED) & (requests.calls > 0)
-    paired = requests[is_ready]
+    paired = requests.loc[is_ready, list(_COMBINED)]
     requests.loc[is_ready, ["calls", "conversions"]] = 0
     state.update(tuple(requests[name].tolist() for name in _STATE))
     yield paired
@@ -55,7 +55,7 @@ def newly_paired(scores: DataFrame, calls: DataFrame) -> DataFrame:
         .groupBy("id_range")
         .applyInPandasWithState(
             _pair,
-            sides.schema,
+            sides.select(*_COMBINED).schema,
             ", ".join(f"{name} array<{kind}>" for name, kind in _STATE.items()),
             "update",
             GroupStateTimeout.NoTimeout,
