@@ -16,15 +16,15 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
 
 
-def may_be_among(rows: DataFrame) -> Column:
-    """True for every `row_key` of a stored table, and for few others, so that few need a join.
+def may_be_among(rows: DataFrame, key: str = "row_key") -> Column:
+    """True for every `key` of a stored table, and for few others, so that few need a join.
 
     This is a Bloom filter of at most 16 MB. Beyond some millions of keys it lets more and more
     rows pass, which costs time but never a row.
     """
     words = min(1 + rows.count() * _BITS_PER_KEY // 64, _MOST_WORDS)
-    word = F.expr(f"int(pmod(shiftright(xxhash64(row_key), 6), {words}))")
-    bit = "int(xxhash64(row_key) & 63)"
+    word = F.expr(f"int(pmod(shiftright(xxhash64({key}), 6), {words}))")
+    bit = f"int(xxhash64({key}) & 63)"
     found = rows.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))")).toArrow()
     bitmap = np.zeros(words, np.int64)
     bitmap[found[0].to_numpy()] = found[1].to_numpy()

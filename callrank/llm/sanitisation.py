@@ -9,6 +9,8 @@ Only documents that hold an identifier are changed, and few others are even shuf
 """
 
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -19,15 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callrank.frames import Store, scratch_space, scratch_table
+from callrank.functions.sql import named
 from callrank.llm.chunks import arrow_schema, chunked_udf, map_texts, whole_text
 from callrank.llm.identifiers import HINT, Span, entity_of, find_identifiers
 from callrank.llm.row_keys import may_be_among, row_key
 from callrank.llm.words import Words
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
+_CONTEXTS = "array<struct<entity: string, near: array<string>, attached: array<string>>>"
 _WORD = re.compile(r"[^\W_]+")
 _REMOVED = "[REMOVED]"
 _STEM_CHARS = 2
+# Of an entity that has only one surrounding, just the attached terms can count.
+_CANDIDATE = "explode(if(recurs, near, attached)) AS term"
 
 
 @dataclass(frozen=True)
@@ -39,7 +45,10 @@ class Policy:
             terms go that never occur without the entity.
         window: How many words before and after an identifier stand near it.
         min_contexts: In how many different surroundings a term must stand near the entity. A word
-            that was there once, in however many copies, is no evidence of a connection.
+            that was merely near it once, in however many copies, is no evidence of a connection.
+        adjacent: How many words before and after an identifier are attached to it, as a name is in
+            a signature. So is a word anywhere in the text that an e-mail address spells before its
+            @. For attached terms, one surrounding is enough.
         taxonomy: The broader term for some lower-case terms, such as a town's country. That of any
             other term is its first two characters and an ellipsis. It is sent to every task.
     """
@@ -47,6 +56,7 @@ class Policy:
     max_disclosure: float = 0.9
     window: int = 50
     min_contexts: int = 3
+    adjacent: int = 3
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
     def broader(self, terms: pa.Array) -> pa.Array:
@@ -62,29 +72,41 @@ class _ExposedText:
     """A text's identifiers, and its other words with their lower-case and broader forms."""
 
     def __init__(self, text: str, policy: Policy):
-        self._text, self._window = text, policy.window
+        self._text, self._policy = text, policy
         self._identifiers = find_identifiers(text)
         blanks = [(span, " " * (span.end - span.start)) for span in _merged(self._identifiers)]
         words = list(_WORD.finditer(_replaced(text, blanks)))
         self._spans = [Span("term", *word.span()) for word in words]
         terms = pc.utf8_lower(pa.array([word[0] for word in words], pa.string()))
-        self._terms, self._broader = terms.to_pylist(), policy.broader(terms).to_pylist()
+        self._terms = terms.to_pylist()
+        self._broader = dict(zip(self._terms, policy.broader(terms).to_pylist()))
 
-    def contexts(self) -> list[tuple[str, list[str]]]:
-        """Each entity with the terms near it, narrow and broad."""
-        starts, near = np.array([span.start for span in self._spans]), {}
+    def _around(self, identifier: Span, reach: int) -> list[str]:
+        at = bisect_left(self._spans, identifier.start, key=lambda span: span.start)
+        return self._terms[max(0, at - reach) : at + reach]
+
+    def _spelt_in(self, identifier: Span) -> list[str]:
+        mailbox = self._text[identifier.start : identifier.end].rpartition("@")[0]
+        return [word for word in _WORD.findall(mailbox.lower()) if word in self._broader]
+
+    def _with_broader(self, terms: set[str]) -> list[str]:
+        return sorted(terms | {self._broader[term] for term in terms})
+
+    def contexts(self) -> list[tuple[str, list[str], list[str]]]:
+        """Each entity with the terms near it and those of them attached to it, narrow and broad."""
+        near, attached = defaultdict(set), defaultdict(set)
         for span in self._identifiers:
-            at = starts.searchsorted(span.start)
-            window = slice(max(0, at - self._window), at + self._window)
-            terms = near.setdefault(entity_of(self._text, span), set())
-            terms.update(self._terms[window], self._broader[window])
-        return [(entity, sorted(terms)) for entity, terms in near.items()]
+            entity = entity_of(self._text, span)
+            closest = self._around(span, self._policy.adjacent) + self._spelt_in(span)
+            attached[entity].update(closest)
+            near[entity].update(closest, self._around(span, self._policy.window))
+        return [(e, self._with_broader(near[e]), self._with_broader(attached[e])) for e in near]
 
     def sanitised(self, revealing: set[str]) -> tuple[str, list[Span]]:
         """The text without its identifiers and revealing terms, and where they all stood."""
         terms = [
-            (span, _REMOVED if broader in revealing else broader)
-            for span, term, broader in zip(self._spans, self._terms, self._broader)
+            (span, _REMOVED if self._broader[term] in revealing else self._broader[term])
+            for span, term in zip(self._spans, self._terms)
             if term in revealing
         ]
         masks = [(span, f"[{span.kind.upper()}]") for span in _merged(self._identifiers)]
@@ -111,7 +133,7 @@ def _replaced(text: str, replacements: list[tuple[Span, str]]) -> str:
 
 
 def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each document and `entity` in it, with the `terms` near that."""
+    """A row for each document and `entity` in it, with the terms `near` and `attached` to that."""
 
     def find(texts: pa.Array) -> list:
         hints = pc.match_substring_regex(texts, HINT).to_pylist()
@@ -120,8 +142,25 @@ def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
             for i, hint in enumerate(hints)
         ]
 
-    contexts = chunked_udf(find, "array<struct<entity: string, terms: array<string>>>")
-    return docs.select(row_key(), F.inline(contexts(whole_text())))
+    return docs.select(row_key(), F.inline(chunked_udf(find, _CONTEXTS)(whole_text())))
+
+
+def _co_occurrences(contexts: DataFrame, policy: Policy, store: Store) -> DataFrame:
+    """Each `entity` and `term` with evidence of a connection, and in how many documents they are.
+
+    Summaries are stored before they are joined, so that adaptive execution can split hot keys.
+    """
+    distinct = store(contexts.groupBy("entity", "near", "attached").count())
+    recurs = f"count(*) >= {min(2, policy.min_contexts)}"
+    entities = distinct.groupBy("entity").agg(*named(n_entity="sum(count)", recurs=recurs))
+    is_evident = f"count(*) >= {policy.min_contexts} OR any(array_contains(attached, term))"
+    return (
+        distinct.join(store(entities.where("recurs")), "entity", "left")
+        .selectExpr("*", _CANDIDATE)
+        .groupBy("entity", "term", "recurs", *named(n_entity="coalesce(n_entity, count)"))
+        .agg(*named(n_both="sum(count)", is_evident=is_evident))
+        .where("is_evident")
+    )
 
 
 def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, store: Store) -> DataFrame:
@@ -133,21 +172,14 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, store: St
             "n": np.concatenate([narrow.document_frequencies(), broad.document_frequencies()]),
         }
 
-    def supported(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = rows.groupBy(*keys).agg(F.sum("count").alias(name), F.count("*").alias("contexts"))
-        return counts.where(F.col("contexts") >= policy.min_contexts).drop("contexts")
-
-    # Summaries are stored before they are joined, so that adaptive execution can split hot keys.
-    distinct = store(contexts.groupBy("entity", "terms").count())
-    recurring = distinct.join(store(supported(distinct, ["entity"], "n_entity")), "entity")
-    near = recurring.withColumn("term", F.explode("terms"))
-    together = store(supported(near, ["entity", "n_entity", "term"], "n_both"))
+    together = store(_co_occurrences(contexts, policy, store))
     terms = map_texts(docs, count_documents, "term string, n long")
+    terms = terms.where(may_be_among(together, "term"))
     rarity = f"({docs.count()}D / n_entity)"
     disclosure = f"try_divide(ln(n_both / n_term * {rarity}), ln({rarity}))"
     return (
         together.join(store(terms.groupBy("term").agg(F.sum("n").alias("n_term"))), "term")
-        .selectExpr("entity", "term", f"{disclosure} AS disclosure")
+        .selectExpr("entity", "term", "recurs", f"{disclosure} AS disclosure")
         .where(F.col("disclosure") >= policy.max_disclosure)
     )
 
@@ -159,7 +191,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     with scratch_space(docs.sparkSession) as store:
         contexts = store(_contexts(docs, policy))
-        return scratch_table(_disclosures(docs, contexts, policy, store))
+        return scratch_table(_disclosures(docs, contexts, policy, store).drop("recurs"))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -187,9 +219,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     with scratch_space(docs.sparkSession) as store:
         contexts = store(_contexts(docs, policy))
         disclosures = store(_disclosures(docs, contexts, policy, store))
+        recurring = store(disclosures.where("recurs").select("entity", "recurs").distinct())
         revealing = scratch_table(
-            contexts.join(store(disclosures.select("entity").distinct()), "entity")
-            .selectExpr("row_key", "entity", "explode(terms) AS term")
+            contexts.join(recurring, "entity", "left")
+            .selectExpr("row_key", "entity", _CANDIDATE)
             .join(disclosures, ["entity", "term"])
             .groupBy("row_key")
             .agg(F.collect_set("term").alias("revealing"))

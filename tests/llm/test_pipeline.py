@@ -1,4 +1,4 @@
-"""The stages together. The insult and the address are made up for the tests."""
+"""The stages together. The insult, the name and the address are made up for the tests."""
 
 import random
 
@@ -16,7 +16,7 @@ def corpus(spark, tmp_path_factory):
     rng, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
     texts = {i: made_up.prose(rng, 80) for i in range(100)}
     texts |= {i: f"{made_up.prose(rng, 40)} crudwhelp, crudwhelp" for i in range(100, 120)}
-    texts |= {200: texts[0], 201: f"{texts[1]} more", 202: "write to a@example.com", 203: None}
+    texts |= {200: texts[0], 201: f"{texts[1]} more", 202: "to Quixley a@example.com", 203: None}
     rows = [(i, text, None, None, text and len(text)) for i, text in texts.items()]
     rows += [rows[2], (None, "no id", None, None, None)]
     made_up.table(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
@@ -35,13 +35,13 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     assert kept[0] == sorted([2, *range(-1, 100), *range(200, 204)])
     assert kept[1] == kept[2] == [*range(-1, 100), 202, 203]
     changed = docs.where("doc_id > 200").sort("doc_id").select("text", "n_chars")
-    assert changed.collect() == [("write to [EMAIL]", 16), (None, None)]
+    assert changed.collect() == [("to [REMOVED] [EMAIL]", 20), (None, None)]
 
 
 def test_a_run_packs_the_sanitised_survivors(spark, corpus, library_tokenizer):
     lengths = dict(corpus_pipeline.run(spark, corpus).select("doc_id", "length").collect())
     assert lengths.keys() == {None, *range(100), 202, 203}
-    assert lengths[202] == len(library_tokenizer.encode("write to [EMAIL]").ids) + 1
+    assert lengths[202] == len(library_tokenizer.encode("to [REMOVED] [EMAIL]").ids) + 1
 
 
 def test_no_documents_pass_every_stage(spark, corpus):

@@ -59,7 +59,8 @@ def rows():
 
 
 def test_disclosure_is_the_share_of_the_entitys_information(spark, rows):
-    found = revealing_terms(made_up.documents(spark, rows), Policy(max_disclosure=-1)).collect()
+    policy = Policy(max_disclosure=-1, adjacent=0)
+    found = revealing_terms(made_up.documents(spark, rows), policy).collect()
     assert {row.entity for row in found} == {"email:q@example.com"}
     disclosures = {row.term: row.disclosure for row in found}
     for term in ("quixley", "the", "of"):
@@ -70,7 +71,7 @@ def test_disclosure_is_the_share_of_the_entitys_information(spark, rows):
 
 
 def test_revealing_terms_are_generalised_or_removed(spark, rows):
-    policy = Policy(taxonomy={"of": "word", "said": "word", "the": "word"})
+    policy = Policy(adjacent=0, taxonomy={"of": "word", "said": "word", "the": "word"})
     with as_if_large(spark):
         found = records(sanitise(made_up.documents(spark, rows), policy))
     found = {row["row"]["doc_id"]: row for row in found}
@@ -81,11 +82,28 @@ def test_revealing_terms_are_generalised_or_removed(spark, rows):
     assert all((found[i]["sanitised"], found[i]["spans"]) == (text, []) for i, text in rows[:200])
 
 
+def test_a_rare_name_goes_even_if_it_is_attached_to_an_identifier_only_once(spark, rows):
+    apart = "the town market"
+    expected = {
+        f"Yonder {apart} Marwick, the town: +1 555 010 0199": (
+            f"Yonder {apart} [ma…], the town: [PHONE]"
+        ),
+        f"Wyxley, Hither {apart} j.wyxley@example.org": f"[REMOVED], Hither {apart} [EMAIL]",
+        f"Oxlade 10.0.0.2 {apart}": f"[REMOVED] [IP] {apart}",
+        f"Oxlade {apart} 10.0.0.2": f"[REMOVED] {apart} [IP]",
+        "Copied Zwirn 10.0.0.1": "[REMOVED] [REMOVED] [IP]",
+    }
+    docs = made_up.documents(spark, [*rows[:200], *rows[-40:], *enumerate(expected, 300)])
+    for row in records(sanitise(docs)):
+        assert row["sanitised"] == expected.get(row["row"]["text"], row["row"]["text"])
+
+
 def test_odd_rows(spark):
     expected = {text: text for text in made_up.ODD_TEXTS} | {
         "😀 +4222222222222 x": "😀 [PHONE] x",
         "a@b.c": "[EMAIL]",
-        "long " * 30_000 + "1.2.3.4": "long " * 30_000 + "[IP]",
+        "word " * 30_000 + "1.2.3.4": "word " * 30_000 + "[IP]",
+        "rare " * 30_000 + "1.2.3.5": "[REMOVED] " * 30_000 + "[IP]",
         "1.2.3.256 and 4111 1111 1111 1112": "1.2.3.256 and 4111 1111 1111 1112",
     }
     rows = [*enumerate(expected), (None, "a@b.c"), (8, "a@b.c"), (0, "a@b.c")]
@@ -103,6 +121,7 @@ def test_nothing_reveals_an_entity_that_is_everywhere(spark):
 
 def test_the_job_lists_the_plain_patterns_matches(spark, larger_dir):
     found = {row["doc_id"]: row for row in records(queries.personal_data_spans(spark, larger_dir))}
+    assert any("term:" in row["spans"] for row in found.values())
     for doc in read_rows(larger_dir, "documents"):
         spans, row = plainly_found(doc["text"]), found.pop(doc["doc_id"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
