@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callrank.llm import ragged
+from callrank.llm.shards import deal
 from callrank.llm.vectors import as_matrix, best_hits, count_lanes, finite_vectors, search_shards
 
 # The arrays of a shard, as they are stored in its row.
@@ -93,7 +94,7 @@ def build_index(
 
     ddl = "shard long, step long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    table = sharded.repartition(shards, "shard").groupBy("shard").applyInArrow(index_shard, ddl)
+    table = deal(sharded, "shard", shards).groupBy("task", "shard").applyInArrow(index_shard, ddl)
     return ImpactIndex(table, shards, width)
 
 

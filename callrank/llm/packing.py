@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from callrank.frames import scratch_table
 from callrank.llm.bpe import TOKEN_ID
+from callrank.llm.shards import deal
 
 _RULES = ("residual_norm", "dot_product")
 _WIDTH = TOKEN_ID.itemsize
@@ -136,8 +137,7 @@ def pack(
 
     shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
     return (
-        pieces.select(shard.alias("shard"), F.struct("*").alias("row"))
-        .repartition(shards, "shard")
+        deal(pieces.select(shard.alias("shard"), F.struct("*").alias("row")), "shard", shards)
         .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
         # A place depends on the rows before it, so no later filter may be moved ahead of it.
         .select("row", place.asNondeterministic()("shard", "row.length").alias("place"))

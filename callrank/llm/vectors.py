@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from callrank.llm import ragged
 from callrank.llm.chunks import arrow_schema
+from callrank.llm.shards import deal
 from callrank.session import parallelism
 
-# Beyond this, a task works through several blocks, one at a time.
-_MOST_TASKS = 1 << 17
-
 
 def finite_vectors(rows: DataFrame, id_column: str) -> DataFrame:
     """The id and `embedding` of the rows in which neither is null and every component is finite."""
@@ -76,7 +74,7 @@ def search_shards(
     def in_blocks(side: DataFrame, lane: str) -> GroupedData:
         laned = side.withColumn("lane", F.expr(lane))
         numbered = laned.withColumn("block", F.expr(f"bigint(shard) * {lanes} + lane"))
-        return numbered.repartition(min(shards * lanes, _MOST_TASKS), "block").groupBy("block")
+        return deal(numbered, "block", shards * lanes).groupBy("task", "block")
 
     hits = (
         in_blocks(index, f"explode(sequence(0, {lanes - 1}))")
