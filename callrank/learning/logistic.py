@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callrank.frames import cached, small_table
 from callrank.functions.sql import literal, named
@@ -36,7 +36,8 @@ def _penalty_rows(spark: SparkSession, size: int, strength: float) -> DataFrame:
     rows = [
         (0.5, weight, [_PENALTY_SCALE * (i == j) for j in range(size + 1)]) for i in range(size)
     ]
-    return small_table(spark, rows, "label double, weight double, x array<double>").coalesce(1)
+    table = small_table(spark, rows, "label double, weight double, x array<double>").coalesce(1)
+    return table.withColumn("x", array_to_vector("x"))
 
 
 def fit_logistic(
@@ -45,13 +46,14 @@ def fit_logistic(
     """Minimise the weighted sum of logistic losses plus `penalty / 2` times the squared slopes."""
     preparation = training.preparation
     numbers, slots = preparation.numbers(encoding), preparation.slots
-    # The intercept is a last input of 1, which the penalty rows leave at 0.
-    with_one = F.concat(vector_to_array("features"), F.array(F.lit(1.0))).alias("x")
+    # The intercept is a last input of 1, which the penalty rows leave at 0. The assembler also
+    # makes the vectors sparse, and a row costs the solver the square of the inputs that it stores.
+    with_one = VectorAssembler(inputCols=["features", INTERCEPT], outputCol="x")
     examples = (
-        training.examples(encoding, balance)
-        .select("label", "weight", with_one)
+        with_one.transform(training.examples(encoding, balance).selectExpr("*", f"1D {INTERCEPT}"))
+        .select("label", "weight", "x")
         .unionByName(_penalty_rows(training.rows.sparkSession, len(numbers) + len(slots), penalty))
-        .select("label", "weight", array_to_vector("x").alias("features"))
+        .withColumnRenamed("x", "features")
     )
     solver = GeneralizedLinearRegression(
         family="binomial", fitIntercept=False, weightCol="weight", tol=1e-4, maxIter=50
