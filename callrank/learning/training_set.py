@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callrank.config import SEED
-from callrank.frames import checkpoint
+from callrank.frames import Store, checkpoint
 from callrank.functions.sql import array, literal, named, once
 from callrank.learning.preparation import Encoding, Preparation, learn_preparation
 from callrank.learning.similarity import synthetic_converters
@@ -67,9 +67,9 @@ class TrainingSet:
         self._locks = {key: Lock() for key in product(Encoding, (False, True))}
 
     @classmethod
-    def of(cls, rows: DataFrame, seed: int = SEED) -> TrainingSet:
+    def of(cls, rows: DataFrame, seed: int = SEED, store: Store = checkpoint) -> TrainingSet:
         """Store the rows and learn their preparation."""
-        stored = checkpoint(rows)
+        stored = store(rows)
         return cls(stored, learn_preparation(stored), seed)
 
     def seeing_duration(self) -> TrainingSet:
