@@ -5,7 +5,7 @@ pieces' squared lengths because attention doesn't cross documents. Pieces are pl
 each into the best of the sequences that have room in all three.
 
 Pieces are hashed into shards, which are packed independently. That costs at most one partly
-filled sequence per shard, and no source or group of copies can make a shard large.
+filled sequence per shard. No source, group of copies or repeated id can make a shard large.
 """
 
 import math
@@ -14,15 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callrank.frames import scratch_table
 from callrank.llm.bpe import TOKEN_ID
+from callrank.llm.row_keys import may_be_among
 from callrank.llm.shards import deal
 
 _RULES = ("residual_norm", "dot_product")
 _WIDTH = TOKEN_ID.itemsize
+# A shard is crowded if it gets more than so many times its share of the pieces.
+_CROWDED = 2
 
 
 @dataclass(frozen=True)
@@ -111,6 +114,27 @@ def cut_pieces(encoded: DataFrame, max_tokens: int, end_id: int) -> DataFrame:
     )
 
 
+def _in_shards(pieces: DataFrame, pieces_per_shard: int) -> tuple[DataFrame, int]:
+    """Each piece as a `row` with its `shard`, and the number of shards.
+
+    A shard follows from the piece alone, so the packing is the same on any cluster. Only a flood of
+    pieces that look alike can crowd one, which is then scattered by the rows' stored numbers.
+    """
+    number = F.monotonically_increasing_id().alias("number")
+    rows = scratch_table(pieces.select(number, F.struct("*").alias("row")))
+    shards = max(1, math.ceil(rows.count() / pieces_per_shard))
+
+    def hashed(*columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(shards))
+
+    rows = rows.withColumn("shard", hashed("row.doc_id", "row.piece", "row.length"))
+    crowded = rows.groupBy("shard").count().where(F.col("count") > _CROWDED * pieces_per_shard)
+    shard = F.col("shard")
+    if not crowded.isEmpty():
+        shard = F.when(may_be_among(crowded, "shard"), hashed("number")).otherwise(shard)
+    return rows.select(shard.alias("shard"), "row"), shards
+
+
 def pack(
     pieces: DataFrame, capacity: Capacity = Capacity(), pieces_per_shard: int = 16_384
 ) -> DataFrame:
@@ -120,8 +144,7 @@ def pack(
     order. Other columns travel along, so drop `token_ids` if only the layout is needed. Columns
     with the two new names are replaced. No pieces give no rows.
     """
-    pieces = scratch_table(pieces.drop("sequence_id", "offset"))
-    shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
+    rows, shards = _in_shards(pieces.drop("sequence_id", "offset"), pieces_per_shard)
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -135,9 +158,8 @@ def pack(
                 places.append((shard << 32 | sequence, offset))
             yield pa.array(places, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
 
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
     return (
-        deal(pieces.select(shard.alias("shard"), F.struct("*").alias("row")), "shard", shards)
+        deal(rows, "shard", shards)
         .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
         # A place depends on the rows before it, so no later filter may be moved ahead of it.
         .select("row", place.asNondeterministic()("shard", "row.length").alias("place"))

@@ -86,3 +86,16 @@ def test_the_job_packs_every_piece_almost_without_waste(spark, sample_dir, libra
     assert sorted(tuple(row.values())[:5] for row in found) == sorted(expected)
     sizes = [sum(own) for own in lengths_by_sequence(found)]
     assert max(sizes) <= 4096 and len(sizes) <= math.ceil(sum(sizes) / 4096) + 1
+
+
+@pytest.mark.parametrize("doc_id", ["NULL", "7"])
+def test_a_flood_of_one_piece_is_spread_over_the_tasks(spark, doc_id):
+    pieces = spark.range(3000).selectExpr(
+        f"if(id % 3 = 0, {doc_id}, id) AS doc_id", "0 AS piece", "if(id % 3 = 0, 9, id) AS length"
+    )
+    packed = packing.pack(pieces, pieces_per_shard=200)
+    placed = packed.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(placed) == 3000 and placed.task.value_counts().max() < 300
+    for _, sequence in placed.sort_values("offset").groupby("sequence_id"):
+        assert (sequence.offset + sequence.length == sequence.length.cumsum()).all()
+        assert sequence.length.sum() <= 4096
