@@ -6,7 +6,7 @@ The segments still open bound what any row can yet gain, and the exact scores of
 lead bound the k-th best from below. The query stops only once these bounds prove that all but a few
 rows are out, and those few are rescored exactly.
 
-Rows are hashed into shards of bounded size, each with an index of its own.
+Distinct rows are hashed, by id and vector, into shards of bounded size with an index each.
 """
 
 import itertools
@@ -93,7 +93,8 @@ def build_index(
         return pa.table({"shard": rows["shard"][:1], "step": [step], **stored})
 
     ddl = "shard long, step long, " + ", ".join(f"{name} binary" for name in _ARRAYS)
-    sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards))
+    sharded = vectors.distinct().withColumn("shard", shard)
     table = deal(sharded, "shard", shards).groupBy("task", "shard").applyInArrow(index_shard, ddl)
     return ImpactIndex(table, shards, width)
 
@@ -163,7 +164,7 @@ def search(
     Returns:
         `query_id`, `rank` (from 1), `vec_id` and `score`; nothing if a side is empty.
     """
-    queries, width = _integer_vectors(queries, "query_id"), index.width
+    queries, width = _integer_vectors(queries, "query_id").distinct(), index.width
 
     def search_shard(stored: pa.Table, asked: pa.Table) -> dict:
         shard = Shard(stored.to_pylist()[0])

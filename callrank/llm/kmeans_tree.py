@@ -100,7 +100,7 @@ class Tree:
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """A tree, all usable rows (`vec_id`, `embedding`, `leaf`), and how many each node holds."""
+    """A tree, each usable row once (`vec_id`, `embedding`, `leaf`), and how many a node holds."""
 
     tree: Tree
     rows: DataFrame
@@ -113,8 +113,9 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
 
 def _draw(rows: DataFrame, id_column: str, size: int, total: int) -> pa.Table:
     """About `size` of the `total` rows and never more, in a random but repeatable order."""
-    lot = F.pmod(F.xxhash64(id_column), F.lit(max(total, 1)))
-    return rows.where(lot < size).orderBy(F.xxhash64(id_column), "embedding").limit(size).toArrow()
+    lot = F.xxhash64(id_column, "embedding")
+    drawn = rows.where(F.pmod(lot, F.lit(max(total, 1))) < size).distinct()
+    return drawn.orderBy(lot).limit(size).toArrow()
 
 
 def build_index(
@@ -134,7 +135,7 @@ def build_index(
     def leaf_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(tree.leaves_of(tree.matrix(embeddings)))
 
-    rows = scratch_table(vectors.withColumn("leaf", leaf_of("embedding")))
+    rows = scratch_table(vectors.distinct().withColumn("leaf", leaf_of("embedding")))
     sizes = np.zeros(len(tree.children), np.int64)
     for leaf, count in rows.groupBy("leaf").count().collect():
         sizes[leaf] = count
@@ -281,7 +282,7 @@ def search(
     Returns:
         `query_id`, `rank` (from 1), `vec_id` and the exact `score`; nothing if a side is empty.
     """
-    tree, queries = index.tree, _usable(queries, "query_id")
+    tree, queries = index.tree, _usable(queries, "query_id").distinct()
     first, count = _shards(index.sizes, rows_per_shard)
     shards = max(1, int((first + count).max()))
     lanes = count_lanes(queries, shards, queries_per_task)
@@ -299,9 +300,8 @@ def search(
 
     layout = zip(range(len(first)), first.tolist(), count.tolist())
     layout = small_table(queries.sparkSession, layout, "leaf int, first int, shards int")
-    rows = index.rows.join(F.broadcast(layout), "leaf").selectExpr(
-        "vec_id", "embedding", "leaf", "first + int(pmod(xxhash64(vec_id), shards)) AS shard"
-    )
+    shard = "first + int(pmod(xxhash64(vec_id, embedding), shards)) AS shard"
+    rows = index.rows.join(F.broadcast(layout), "leaf").selectExpr(*index.rows.columns, shard)
     visits = _visits(queries, index, leaves, k, first, count)
     return search_shards(rows, visits, search_shard, shards, lanes, k, "double")
 

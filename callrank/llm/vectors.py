@@ -61,7 +61,8 @@ def search_shards(
 ) -> DataFrame:
     """Search each `shard` of the index with the queries sent to it, and rank each query's hits.
 
-    A task holds one shard and one lane of its queries. `search` gives at most k hits per query.
+    A task holds one shard and one lane of its queries, which should be distinct. They may repeat an
+    id without crowding a lane. `search` gives at most k hits per query.
     """
     ddl = f"query_id long, vec_id long, score {score_type}"
     schema = arrow_schema(ddl)
@@ -78,7 +79,7 @@ def search_shards(
 
     hits = (
         in_blocks(index, f"explode(sequence(0, {lanes - 1}))")
-        .cogroup(in_blocks(queries, f"pmod(xxhash64(query_id), {lanes})"))
+        .cogroup(in_blocks(queries, f"pmod(xxhash64(query_id, embedding), {lanes})"))
         .applyInArrow(search_block, ddl)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -91,6 +91,21 @@ def test_the_impact_search_is_exact_at_any_quantisation(spark, largest, levels):
     assert hits_of(found) == brute_force(rows, chosen, 5)
 
 
+def test_a_flood_of_one_id_fills_no_shard_and_costs_no_hit(spark):
+    matrix = np.random.default_rng(3).integers(1, 100, (400, 4)).tolist()
+    rows = [(min(i, 200), vector) for i, vector in enumerate(matrix)] + [(0, matrix[0])] * 200
+    vectors, asked = tables(spark, rows, rows[::20], "long")
+    expected = brute_force(rows, rows[::20], 5)
+
+    index = impact_search.build_index(vectors, rows_per_shard=60)
+    assert max(len(row.ids) // 8 for row in index.table.collect()) <= 60
+    assert hits_of(impact_search.search(index, asked, 5, queries_per_task=8)) == expected
+
+    tree_index = kmeans_tree.build_index(vectors, branching=3, leaf_size=4)
+    assert tree_index.sizes.sum() == 400
+    assert hits_of(kmeans_tree.search(tree_index, asked, 5, 10_000, 60, 8)) == expected
+
+
 def test_the_proof_leaves_few_rows_and_overflow_is_refused(spark):
     matrix = np.random.default_rng(2).integers(-99, 100, (2000, 16))
     vectors, _ = tables(spark, enumerate(matrix.tolist()), [], "long")
