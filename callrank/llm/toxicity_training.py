@@ -19,6 +19,7 @@ from callrank.functions.sql import named, struct
 from callrank.llm.chunks import chunked_udf, in_chunks, map_batches, whole_text
 from callrank.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 from callrank.llm.minhash import Shingles
+from callrank.llm.row_keys import row_key
 from callrank.llm.toxicity import (
     FEATURES,
     Lexicon,
@@ -73,17 +74,23 @@ class Training:
 
 
 def _draw_sample(docs: DataFrame, labels: DataFrame, size: int, store: Store) -> DataFrame:
-    """Labelled texts without near copies, whose every rare word would otherwise look toxic."""
+    """At most `size` labelled texts, however often an id repeats.
+
+    Repeated rows and near copies are left out, or else their every rare word would look toxic.
+    """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(*named(toxic="max(toxic) = 1"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     paths = chunked_udf(lambda texts: list(Shingles.of(texts, 5).paths(_TREES)), "array<long>")
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts = store(texts.withColumns({"text": whole_text(), "paths": paths(whole_text())}))
-    sharers = texts.select("doc_id", F.explode("paths").alias("path"))
-    firsts = sharers.groupBy("path").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(f"count >= {_TREES}")
-    sample = texts.join(F.broadcast(store(originals)), "doc_id", "left_semi")
+    row = F.struct(row_key(), F.monotonically_increasing_id().alias("number"))
+    added = {"row": row, "text": whole_text(), "paths": paths(whole_text())}
+    texts = store(texts.withColumns(added))
+    sharers = texts.select("row", F.explode("paths").alias("path"))
+    firsts = sharers.groupBy("path").agg(F.min("row").alias("row"))
+    originals = firsts.groupBy("row").count().where(f"count >= {_TREES}")
+    originals = store(originals.orderBy(F.xxhash64("row.row_key")).limit(size))
+    sample = texts.join(F.broadcast(originals), "row", "left_semi")
     return sample.select("text", "toxic", *named(set_aside="pmod(xxhash64(text), 4) = 0"))
 
 
@@ -180,7 +187,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     the sample against a lexicon from the rest. The final lexicon comes from the whole sample.
 
     Labels with a null in either column or without a document are ignored. A document that has both
-    labels is toxic. Without labels, only the seed terms count. No other column is read.
+    labels is toxic, and a repeated row counts once. Without labels, only the seed terms count. No
+    other column is read.
     """
     with scratch_space(docs.sparkSession) as store:
         sample = _draw_sample(docs, labels, settings.sample_size, store)

@@ -67,6 +67,15 @@ def test_the_lexicon_holds_the_insults_and_not_the_words_of_near_copies(model):
     assert "bystander" not in model.lexicon.terms.terms
 
 
+def test_a_repeated_row_does_not_make_its_other_words_toxic(spark):
+    rng = random.Random(1)
+    rows = [(i, f"{made_up.prose(rng, 20)} crudwhelp") for i in range(5)]
+    docs = made_up.documents(spark, rows + [(5, "a bystander and a crudwhelp")] * 10)
+    labels = docs.selectExpr("doc_id", "1 AS toxic")
+    terms = toxicity_training.train(docs, labels).lexicon.terms.terms
+    assert "crudwhelp" in terms and "bystander" not in terms
+
+
 def test_misspelt_and_disguised_insults_are_caught(spark, model):
     texts = ["a snollygrub", "you SNOLYGRUB!", "cru*whelp tw1tchw0rm", "crudwelp, twichworm"]
     texts += ["fine " * 30_000 + "you snollygrub and crudwhelp"]
