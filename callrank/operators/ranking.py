@@ -81,12 +81,47 @@ def lead_ranking(
     )
 
 
+def _summarise_lists(
+    per_score: DataFrame, by: Sequence[str], threshold: str, summed: Sequence[str] = ()
+) -> DataFrame:
+    """The metrics of each list, from a row per score with totals that run from the highest down."""
+    squared_error = "conversions * pow(1 - score, 2) + (n - conversions) * pow(score, 2)"
+    per_list = per_score.groupBy(*by, "total_n").agg(
+        *named(
+            conversions="sum(conversions)",
+            mean_score="sum(score * n) / total_n",
+            roc_auc=ROC_AUC,
+            pr_auc=PR_AUC,
+            brier=f"sum({squared_error}) / total_n",
+            tp=f"sum(if(score >= {threshold}, conversions, 0))",
+            fp=f"sum(if(score >= {threshold}, n - conversions, 0))",
+            **{name: f"sum({name})" for name in summed},
+        )
+    )
+    return per_list.withColumnRenamed("total_n", "n").select(
+        "*",
+        *named(fn="conversions - tp", tn="n - conversions - fp"),
+        *named(precision=PRECISION, recall=RECALL, f1=F1, contacted_pct=percent("tp + fp", "n")),
+    )
+
+
+def curve_metrics(scores: DataFrame, by: Sequence[str], threshold: str = "NULL") -> DataFrame:
+    """`score_metrics` without lifts and gains, which alone depend on the order within a tie.
+
+    The leads are counted by score in one scan. Only those counts are stored and sorted.
+    """
+    sums = {"n": "n", "conversions": "conversions"}
+    per_score = running_totals(_count_scores(scores, by), by, ["-value"], sums)
+    return _summarise_lists(per_score.withColumnRenamed("value", "score"), by, threshold)
+
+
 def score_metrics(scores: DataFrame, by: Sequence[str], threshold: str = "NULL") -> DataFrame:
     """One row per list: its size, the ranking metrics, and the outcome of a calling threshold.
 
     `threshold` is SQL over the `by` columns. Metrics that need an absent class are null.
     """
     top_rows = {pct: divide_up(f"{pct} * total_n", 100) for pct in TOP_PERCENTAGES}
+    tops = {f"top_{pct}": f"sum(if(cum_n <= {k}, label, 0))" for pct, k in top_rows.items()}
     per_score = (
         rank_leads(scores, by)
         .groupBy(*by, "total_n", "score")
@@ -96,31 +131,14 @@ def score_metrics(scores: DataFrame, by: Sequence[str], threshold: str = "NULL")
                 conversions="sum(label)",
                 cum_n="max(cum_n)",
                 cum_conversions="max(cum_conversions)",
-                **{f"top_{pct}": f"sum(if(cum_n <= {k}, label, 0))" for pct, k in top_rows.items()},
+                **tops,
             )
         )
     )
-    squared_error = "conversions * pow(1 - score, 2) + (n - conversions) * pow(score, 2)"
-    per_list = per_score.groupBy(*by, "total_n").agg(
-        *named(
-            conversions="sum(conversions)",
-            mean_score="sum(score * n) / total_n",
-            roc_auc=ROC_AUC,
-            pr_auc=PR_AUC,
-            brier=f"sum({squared_error}) / total_n",
-            tp=f"sum(if(score >= {threshold}, conversions, 0))",
-            fp=f"sum(if(score >= {threshold}, n - conversions, 0))",
-            **{f"top_{pct}": f"sum(top_{pct})" for pct in top_rows},
-        )
-    )
     lifts = {f"lift_{p}": lift(f"top_{p}", k, "conversions", "n") for p, k in top_rows.items()}
     gains = {f"gain_{p}": ratio(f"top_{p}", "conversions") for p in top_rows}
-    return per_list.select(
-        "*",
-        *named(n="total_n", **lifts, **gains),
-        *named(fn="conversions - tp", tn="n - conversions - fp"),
-        *named(precision=PRECISION, recall=RECALL, f1=F1, contacted_pct=percent("tp + fp", "n")),
-    ).drop("total_n", *(f"top_{pct}" for pct in top_rows))
+    per_list = _summarise_lists(per_score, by, threshold, list(tops))
+    return per_list.select("*", *named(total_n="n", **lifts, **gains)).drop("total_n", *tops)
 
 
 def decile_table(scores: DataFrame, by: Sequence[str]) -> DataFrame:
