@@ -83,14 +83,14 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, size: int, store: Store) ->
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     paths = chunked_udf(lambda texts: list(Shingles.of(texts, 5).paths(_TREES)), "array<long>")
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    row = F.struct(row_key(), F.monotonically_increasing_id().alias("number"))
-    added = {"row": row, "text": whole_text(), "paths": paths(whole_text())}
-    texts = store(texts.withColumns(added))
-    sharers = texts.select("row", F.explode("paths").alias("path"))
+    number = F.monotonically_increasing_id()
+    added = {"number": number, "text": whole_text(), "paths": paths(whole_text())}
+    texts = store(texts.select("*", row_key()).withColumns(added))
+    sharers = texts.selectExpr("struct(row_key.*, number) AS row", "explode(paths) AS path")
     firsts = sharers.groupBy("path").agg(F.min("row").alias("row"))
-    originals = firsts.groupBy("row").count().where(f"count >= {_TREES}")
-    originals = store(originals.orderBy(F.xxhash64("row.row_key")).limit(size))
-    sample = texts.join(F.broadcast(originals), "row", "left_semi")
+    originals = firsts.select("row.*").groupBy("doc_id", "text_hash", "number").count()
+    originals = originals.where(f"count >= {_TREES}").orderBy("text_hash").limit(size)
+    sample = texts.join(F.broadcast(store(originals.select("number"))), "number", "left_semi")
     return sample.select("text", "toxic", *named(set_aside="pmod(xxhash64(text), 4) = 0"))
 
 
