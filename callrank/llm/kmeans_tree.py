@@ -23,6 +23,7 @@ from callrank.frames import scratch_table, small_table
 from callrank.llm import ragged
 from callrank.llm.chunks import map_batches
 from callrank.llm.vectors import as_matrix, best_hits, count_lanes, finite_vectors, search_shards
+from callrank.session import parallelism
 
 _KMEANS_ROUNDS = 12
 # A branch promises the score of its centre plus so many standard deviations of its scores.
@@ -302,7 +303,9 @@ def search(
     layout = small_table(queries.sparkSession, layout, "leaf int, first int, shards int")
     shard = "first + int(pmod(xxhash64(vec_id, embedding), shards)) AS shard"
     rows = index.rows.join(F.broadcast(layout), "leaf").selectExpr(*index.rows.columns, shard)
-    visits = _visits(queries, index, leaves, k, first, count)
+    # Walking the tree costs far more than the queries' size suggests to adaptive execution.
+    tasks = max(lanes, parallelism(queries.sparkSession))
+    visits = _visits(queries.repartition(tasks, *queries.columns), index, leaves, k, first, count)
     return search_shards(rows, visits, search_shard, shards, lanes, k, "double")
 
 
