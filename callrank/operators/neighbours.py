@@ -9,8 +9,7 @@ it sorts into, which bounds the distance to its neighbours. It then goes only to
 bounding box lies within that distance, and finds those by joining its way down a hierarchy of
 boxes. Tasks therefore see one block and a bounded number of queries at a time.
 
-That search is exact, but the blocks within reach grow in number with the corpus. With `max_blocks`
-a query follows only so many of the nearest boxes on each level, and its work stays flat.
+The search is exact. Its price is that the blocks within reach grow in number with the corpus.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,10 +30,6 @@ from callrank.session import parallelism, rows_per_task
 # At about this size, searching a block costs a query as much as travelling to it.
 BLOCK_ROWS = 6_000
 BOXES_PER_PARENT = 32
-# A `max_blocks` at which the few neighbours that are missed have stand-ins that are hardly farther.
-NEARBY_BLOCKS = 8
-# How much the distance to a box's middle counts beside that to its edge, in choosing the nearest.
-_MIDDLE_WEIGHT = 0.25
 _BLOCKS_PER_TASK = 64
 _MAX_TASKS = 100_000
 _QUERIES_PER_PRODUCT = 256
@@ -165,21 +160,17 @@ class _Blocks:
         for name in self.numbers:
             of_points |= {f"min_{name}": f"min({name})", f"max_{name}": f"max({name})"}
             of_boxes |= {f"min_{name}": f"min(min_{name})", f"max_{name}": f"max(max_{name})"}
-            of_points[f"mean_{name}"] = f"avg({name})"
-            of_boxes[f"mean_{name}"] = f"avg(mean_{name})"
         levels = [scratch_table(self.corpus.groupBy(*named(box="block")).agg(*named(**of_points)))]
         while fan_out ** len(levels) < self.count:
             parents = levels[-1].groupBy(*named(box=f"box div {fan_out}"))
             levels.append(scratch_table(parents.agg(*named(**of_boxes))))
         return levels
 
-    def within_reach(self, queries: DataFrame, fan_out: int, max_blocks: int | None) -> DataFrame:
+    def within_reach(self, queries: DataFrame, fan_out: int) -> DataFrame:
         """One row per query and `block` that may hold a point closer than the query's `reach`."""
         gaps = [f"greatest(min_{name} - {name}, {name} - max_{name}, 0D)" for name in self.numbers]
         differing = "bit_count(flags) + fewest_flags - 2 * bit_count(flags & any_flags)"
         least_squared = "".join(f"pow({gap}, 2) + " for gap in gaps) + f"greatest({differing}, 0)"
-        to_middle = " + ".join(f"pow({name} - mean_{name}, 2)" for name in self.numbers)
-        remoteness = f"least_squared + {_MIDDLE_WEIGHT}D * ({to_middle})"
         levels = self._box_levels(fan_out)
         visits = queries.withColumn("block", F.expr(f"home div {fan_out ** len(levels)}"))
         for height, boxes in reversed(list(enumerate(levels))):
@@ -189,11 +180,7 @@ class _Blocks:
                 balanced_join(visits, children, ["block"], row_id="lead_id")
                 .select("*", *named(least_squared=once(least_squared)))
                 .where(f"{is_home} OR least_squared < reach")
-                .select(*queries.columns, "box", *named(remoteness=remoteness))
             )
-            if max_blocks:
-                order = f"{is_home} DESC, remoteness, box"
-                reached = _first(reached, ["lead_id"], order, max_blocks, "place")
             visits = reached.withColumn("block", F.col("box")).select(*queries.columns)
         return visits
 
@@ -211,12 +198,11 @@ def nearest(
     k: int,
     block_rows: int = BLOCK_ROWS,
     fan_out: int = BOXES_PER_PARENT,
-    max_blocks: int | None = None,
 ) -> DataFrame:
     """Each query's k nearest corpus points by Euclidean distance, or all if there are fewer.
 
     `numbers` names the double coordinates. The result has the query's `lead_id`, `neighbour_no`
-    from 1, `neighbour_id`, `neighbour_label` and `distance`. It is exact without `max_blocks`.
+    from 1, `neighbour_id`, `neighbour_label` and `distance`.
     """
     # No query can use more than k copies of one point, so the others need no place in a block.
     trimmed = _first(corpus, ["flags", *numbers], "xxhash64(lead_id), lead_id", k, "copy_no")
@@ -224,18 +210,16 @@ def nearest(
     visits = blocks.queries
     if blocks.count > 1:
         bounded = blocks.search(visits, partial(_bound_reach, numbers=numbers, k=k), visits.schema)
-        visits = blocks.within_reach(checkpoint(bounded), fan_out, max_blocks)
+        visits = blocks.within_reach(checkpoint(bounded), fan_out)
     found = blocks.search(visits, partial(_candidates, numbers=numbers, k=k), _CANDIDATE_SCHEMA)
     return _first(found, ["lead_id"], "squared, neighbour_id", k, "neighbour_no").selectExpr(
         "lead_id", "neighbour_no", "neighbour_id", "neighbour_label", "sqrt(squared) AS distance"
     )
 
 
-def nearest_others(
-    points: DataFrame, numbers: Sequence[str], k: int, max_blocks: int | None = None
-) -> DataFrame:
+def nearest_others(points: DataFrame, numbers: Sequence[str], k: int) -> DataFrame:
     """Each point's k nearest other points. A copy under another id counts as another point."""
-    found = nearest(points, points, numbers, k + 1, max_blocks=max_blocks)
+    found = nearest(points, points, numbers, k + 1)
     others = found.where("neighbour_id != lead_id").withColumnRenamed("neighbour_no", "found_no")
     return _first(others, ["lead_id"], "found_no", k, "neighbour_no").select(
         "lead_id", "neighbour_no", "neighbour_id", "distance"

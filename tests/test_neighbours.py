@@ -1,14 +1,18 @@
 """The neighbour search and what is built on it, against all distances computed outright."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from callrank.frames import small_table
+from callrank.learning import similarity
 from callrank.learning.preparation import Encoding
 from callrank.learning.similarity import as_points
 from callrank.learning.training_set import TrainingSet
-from callrank.operators.neighbours import BLOCK_ROWS, NEARBY_BLOCKS, nearest
+from callrank.operators import neighbours
+from callrank.operators.neighbours import BLOCK_ROWS, nearest
 from callrank.sources.contacts import clean_train, valid_holdout
 from tests.design import Design
 from tests.support import as_if_large, records, run_jobs
@@ -18,15 +22,25 @@ def distances(queries: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     return np.array([np.linalg.norm(corpus - query, axis=1) for query in queries])
 
 
+@pytest.fixture(scope="module", params=["usual_blocks", "tiny_blocks"])
+def case(request, odd_dir, sample_dir):
+    """A data folder and a block size. Tiny blocks put many within reach, as a large table does."""
+    return (odd_dir, BLOCK_ROWS) if request.param == "usual_blocks" else (sample_dir, 6)
+
+
 @pytest.fixture(scope="module")
-def results(spark, odd_dir):
+def results(spark, case):
+    data_dir, block_rows = case
     names = ["minority_neighbours", "minority_oversampling", "neighbour_vote_scores"]
-    return run_jobs(spark, odd_dir, names)
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (neighbours, similarity):
+            patch.setattr(module, "nearest", partial(nearest, block_rows=block_rows))
+        return run_jobs(spark, data_dir, names)
 
 
 @pytest.fixture(scope="module")
-def design(odd_dir):
-    return Design.of_clean_rows(odd_dir)
+def design(case):
+    return Design.of_clean_rows(case[0])
 
 
 def test_many_blocks_and_levels_lose_no_neighbour(spark):
@@ -53,24 +67,27 @@ def test_many_blocks_and_levels_lose_no_neighbour(spark):
 
 
 @pytest.mark.parametrize(("encoding", "k"), [(Encoding.STANDARDISED, 51), (Encoding.ONE_HOT, 5)])
-def test_a_few_of_many_blocks_hold_nearly_all_neighbours(spark, largest_dir, encoding, k):
+def test_no_neighbour_is_lost_in_a_large_table(spark, largest_dir, encoding, k):
     training = TrainingSet.of(clean_train(spark, largest_dir))
     leads = valid_holdout(spark, largest_dir).where("lead_id % 20 = 0")
     queries, corpus = (as_points(t, training.preparation, encoding) for t in (leads, training.rows))
     numbers = training.preparation.features.numeric
     # At a third of their usual size there are over 60 blocks.
-    exact, nearby = (
-        nearest(queries, corpus, numbers, k, BLOCK_ROWS // 3, max_blocks=limit).toPandas()
-        for limit in (None, NEARBY_BLOCKS)
-    )
-    true, found = (
-        table.groupby("lead_id").agg(radius=("distance", "max"), score=("neighbour_label", "mean"))
-        for table in (exact, nearby)
-    )
-    assert len(nearby) == len(exact)
-    assert (nearby.distance <= nearby.lead_id.map(true.radius) + 1e-9).mean() >= 0.9
-    assert (found.radius <= 1.1 * true.radius).mean() >= 0.95
-    assert (found.score - true.score).abs().mean() <= 0.02
+    found = nearest(queries, corpus, numbers, k, BLOCK_ROWS // 3).toPandas()
+
+    def vectors(points) -> np.ndarray:
+        table = points.drop("locality").toPandas().sort_values("lead_id")
+        bits = table["flags"].to_numpy()[:, None] >> np.arange(64) & 1
+        return np.hstack([table[list(numbers)].to_numpy(), bits])
+
+    targets = vectors(corpus)
+    norms = np.square(targets).sum(axis=1)
+    exact = []
+    for query in vectors(queries):
+        closest = np.argpartition(norms - 2 * (targets @ query), k)[:k]
+        exact.extend(np.sort(np.linalg.norm(targets[closest] - query, axis=1)))
+    found = found.sort_values(["lead_id", "neighbour_no"])
+    np.testing.assert_allclose(found.distance, exact, atol=1e-9)
 
 
 def test_converters_get_their_five_nearest_other_converters(results, design):
