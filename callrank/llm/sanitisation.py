@@ -2,8 +2,8 @@
 
 Each distinct identifier is a protected entity e, with the information content -log p(e). A term t
 discloses PMI(e; t) = log(p(e, t) / (p(e) p(t))) of that (Sánchez and Batet, 2016), where p is the
-share of all documents, and p(e, t) that of those in which t stands near e. A term that discloses
-too much is replaced by a broader one, or removed if the broader one discloses too much as well.
+share of all documents, and p(e, t) that of those with both, however far apart. A term that
+discloses too much is replaced by a broader one, or removed if that discloses too much as well.
 
 Only documents that hold an identifier are changed, and few others are even shuffled.
 """
@@ -28,12 +28,10 @@ from callrank.llm.row_keys import may_be_among, row_key
 from callrank.llm.words import Words
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
-_CONTEXTS = "array<struct<entity: string, near: array<string>, attached: array<string>>>"
+_EXPOSURE = "terms array<string>, entities array<struct<entity: string, attached: array<string>>>"
 _WORD = re.compile(r"[^\W_]+")
 _REMOVED = "[REMOVED]"
 _STEM_CHARS = 2
-# Of an entity that has only one surrounding, just the attached terms can count.
-_CANDIDATE = "explode(if(recurs, near, attached)) AS term"
 
 
 @dataclass(frozen=True)
@@ -43,9 +41,9 @@ class Policy:
     Attributes:
         max_disclosure: The share of an entity's information from which a term must go. At 1, only
             terms go that never occur without the entity.
-        window: How many words before and after an identifier stand near it.
-        min_contexts: In how many different surroundings a term must stand near the entity. A word
-            that was merely near it once, in however many copies, is no evidence of a connection.
+        min_contexts: In how many different surroundings a term must occur with the entity. A
+            surrounding is all the words of a document, and which of them are attached. A word that
+            was merely with the entity once, in however many copies, is no evidence of a connection.
         adjacent: How many words before and after an identifier are attached to it, as a name is in
             a signature. So is a word anywhere in the text that an e-mail address spells before its
             @. For attached terms, one surrounding is enough.
@@ -54,7 +52,6 @@ class Policy:
     """
 
     max_disclosure: float = 0.9
-    window: int = 50
     min_contexts: int = 3
     adjacent: int = 3
     taxonomy: Mapping[str, str] = field(default_factory=dict)
@@ -92,15 +89,14 @@ class _ExposedText:
     def _with_broader(self, terms: set[str]) -> list[str]:
         return sorted(terms | {self._broader[term] for term in terms})
 
-    def contexts(self) -> list[tuple[str, list[str], list[str]]]:
-        """Each entity with the terms near it and those of them attached to it, narrow and broad."""
-        near, attached = defaultdict(set), defaultdict(set)
+    def exposure(self) -> tuple[list[str], list[tuple[str, list[str]]]]:
+        """All the text's terms, and each entity with those attached to it, narrow and broad."""
+        attached = defaultdict(set)
         for span in self._identifiers:
-            entity = entity_of(self._text, span)
             closest = self._around(span, self._policy.adjacent) + self._spelt_in(span)
-            attached[entity].update(closest)
-            near[entity].update(closest, self._around(span, self._policy.window))
-        return [(e, self._with_broader(near[e]), self._with_broader(attached[e])) for e in near]
+            attached[entity_of(self._text, span)].update(closest)
+        entities = [(entity, self._with_broader(terms)) for entity, terms in attached.items()]
+        return self._with_broader(set(self._terms)), entities
 
     def sanitised(self, revealing: set[str]) -> tuple[str, list[Span]]:
         """The text without its identifiers and revealing terms, and where they all stood."""
@@ -132,38 +128,60 @@ def _replaced(text: str, replacements: list[tuple[Span, str]]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each document and `entity` in it, with the terms `near` and `attached` to that."""
+def _contexts(docs: DataFrame, policy: Policy, store: Store) -> tuple[DataFrame, DataFrame]:
+    """A row for each document and `entity` in it, and a row with the `terms` of each `wording`.
+
+    The former has the `attached` terms and only the digest of all others, so that a long list of
+    addresses isn't stored and shuffled once per address.
+    """
 
     def find(texts: pa.Array) -> list:
         hints = pc.match_substring_regex(texts, HINT).to_pylist()
         return [
-            _ExposedText(texts[i].as_py(), policy).contexts() if hint else []
+            _ExposedText(texts[i].as_py(), policy).exposure() if hint else ([], [])
             for i, hint in enumerate(hints)
         ]
 
-    return docs.select(row_key(), F.inline(chunked_udf(find, _CONTEXTS)(whole_text())))
+    exposed = store(
+        docs.select(row_key(), chunked_udf(find, _EXPOSURE)(whole_text()).alias("found"))
+        .where("size(found.entities) > 0")
+        .selectExpr("row_key", "found.*", "unhex(sha2(to_json(found.terms), 256)) AS wording")
+    )
+    contexts = exposed.select("row_key", "wording", F.inline("entities"))
+    return store(contexts), store(exposed.select("wording", "terms").dropDuplicates(["wording"]))
+
+
+def _candidates(contexts: DataFrame, wordings: DataFrame) -> DataFrame:
+    """A row for each context and `term`: all terms if its entity `recurs`, else those attached."""
+    once = contexts.where("recurs IS NULL").withColumn("terms", F.col("attached"))
+    # Lists of terms are far larger in memory than in their files, so they must not be broadcast.
+    recurring = contexts.where("recurs").join(wordings.hint("merge"), "wording")
+    return recurring.unionByName(once).withColumn("term", F.explode("terms")).drop("terms")
 
 
-def _co_occurrences(contexts: DataFrame, policy: Policy, store: Store) -> DataFrame:
+def _co_occurrences(
+    contexts: DataFrame, wordings: DataFrame, policy: Policy, store: Store
+) -> DataFrame:
     """Each `entity` and `term` with evidence of a connection, and in how many documents they are.
 
     Summaries are stored before they are joined, so that adaptive execution can split hot keys.
     """
-    distinct = store(contexts.groupBy("entity", "near", "attached").count())
+    distinct = store(contexts.groupBy("entity", "wording", "attached").count())
     recurs = f"count(*) >= {min(2, policy.min_contexts)}"
     entities = distinct.groupBy("entity").agg(*named(n_entity="sum(count)", recurs=recurs))
     is_evident = f"count(*) >= {policy.min_contexts} OR any(array_contains(attached, term))"
+    marked = store(distinct.join(store(entities.where("recurs")), "entity", "left"))
     return (
-        distinct.join(store(entities.where("recurs")), "entity", "left")
-        .selectExpr("*", _CANDIDATE)
+        _candidates(marked, wordings)
         .groupBy("entity", "term", "recurs", *named(n_entity="coalesce(n_entity, count)"))
         .agg(*named(n_both="sum(count)", is_evident=is_evident))
         .where("is_evident")
     )
 
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, store: Store) -> DataFrame:
+def _disclosures(
+    docs: DataFrame, contexts: DataFrame, wordings: DataFrame, policy: Policy, store: Store
+) -> DataFrame:
     def count_documents(texts: pa.Array) -> dict:
         narrow = Words.split(texts, str.isalnum).lowered()
         broad = narrow.renamed(policy.broader(narrow.vocabulary))
@@ -172,7 +190,7 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy, store: St
             "n": np.concatenate([narrow.document_frequencies(), broad.document_frequencies()]),
         }
 
-    together = store(_co_occurrences(contexts, policy, store))
+    together = store(_co_occurrences(contexts, wordings, policy, store))
     terms = map_texts(docs, count_documents, "term string, n long")
     terms = terms.where(may_be_among(together, "term"))
     rarity = f"({docs.count()}D / n_entity)"
@@ -190,15 +208,15 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     An entity that every document holds carries no information, so nothing reveals it.
     """
     with scratch_space(docs.sparkSession) as store:
-        contexts = store(_contexts(docs, policy))
-        return scratch_table(_disclosures(docs, contexts, policy, store).drop("recurs"))
+        contexts, wordings = _contexts(docs, policy, store)
+        return scratch_table(_disclosures(docs, contexts, wordings, policy, store).drop("recurs"))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Sanitise each whole `text`.
 
-    An identifier becomes its kind, such as `[EMAIL]`. A term that stands near an entity which it
-    reveals is generalised or removed throughout that document. A text without identifiers stays as
+    An identifier becomes its kind, such as `[EMAIL]`. A term that reveals one of a document's
+    entities is generalised or removed throughout that document. A text without identifiers stays as
     it is, a null or empty one too. There is one row per input row, whatever its `doc_id`.
 
     Returns:
@@ -217,12 +235,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     result_type = pa.struct(arrow_schema(f"sanitised string, spans {_SPANS}"))
     with scratch_space(docs.sparkSession) as store:
-        contexts = store(_contexts(docs, policy))
-        disclosures = store(_disclosures(docs, contexts, policy, store))
+        contexts, wordings = _contexts(docs, policy, store)
+        disclosures = store(_disclosures(docs, contexts, wordings, policy, store))
         recurring = store(disclosures.where("recurs").select("entity", "recurs").distinct())
         revealing = scratch_table(
-            contexts.join(recurring, "entity", "left")
-            .selectExpr("row_key", "entity", _CANDIDATE)
+            _candidates(store(contexts.join(recurring, "entity", "left")), wordings)
             .join(disclosures, ["entity", "term"])
             .groupBy("row_key")
             .agg(F.collect_set("term").alias("revealing"))

@@ -98,6 +98,18 @@ def test_a_rare_name_goes_even_if_it_is_attached_to_an_identifier_only_once(spar
         assert row["sanitised"] == expected.get(row["row"]["text"], row["row"]["text"])
 
 
+@pytest.mark.parametrize("gaps", [(60, 60, 60, 60), (2, 2, 2, 60, 600, 6000)])
+def test_a_name_counts_however_far_it_stands_from_a_recurring_identifier(spark, rows, gaps):
+    # These letters are made up for the test.
+    bodies = [f"letter{i} {'the town ' * gap}" for i, gap in enumerate(gaps)]
+    letters = [f"Wyxley {body}+1 555 010 0142" for body in bodies]
+    docs = made_up.documents(spark, [*rows[:200], *enumerate(letters, 300)])
+    disclosures = {row.term: row.disclosure for row in revealing_terms(docs).collect()}
+    assert disclosures.get("wyxley") == pytest.approx(1)
+    found = records(sanitise(docs).where("row.doc_id >= 300").orderBy("row.doc_id"))
+    assert [row["sanitised"] for row in found] == [f"[REMOVED] {body}[PHONE]" for body in bodies]
+
+
 def test_odd_rows(spark):
     expected = {text: text for text in made_up.ODD_TEXTS} | {
         "😀 +4222222222222 x": "😀 [PHONE] x",
