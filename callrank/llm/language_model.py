@@ -128,7 +128,7 @@ def score_documents(
     """
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     with scratch_space(docs.sparkSession) as store:
-        vocabulary = store(cluster_words(docs.where("NOT held_out"), settings))
+        vocabulary = cluster_words(docs.where("NOT held_out"), settings, store)
         totals = vocabulary.groupBy("word_class").agg(F.sum("n"), F.count("*")).collect()
         sequences = scratch_table(_class_sequences(docs, vocabulary, frequent_words, store))
 

@@ -7,6 +7,7 @@ Liermann and Ney, 1998).
 Moving a frequent word changes the class statistics, so these *anchors* are exchanged one by one
 until none moves, on their matrix of bigram counts, whose size is fixed. Any other word barely
 changes the statistics, so all others are exchanged at once, in tasks (Uszkoreit and Brants, 2008).
+That step is repeated, with the neighbours' new classes and new statistics, until it converges.
 """
 
 import math
@@ -20,9 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callrank.frames import Store, scratch_space, scratch_table
 from callrank.llm import ragged
 from callrank.llm.chunks import LARGE_CHUNK_BYTES, map_batches, map_texts
+from callrank.llm.word_graph import PIECES, WordGraph, cut_pieces, join_pieces, kept_in_place
 from callrank.llm.words import Words
+from callrank.session import parallelism
 
 # The token that ends each text. It has a class of its own, which also precedes the first word.
 END = ""
@@ -33,6 +37,7 @@ _RESERVED = 2
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _LONGEST_KEY_BYTES = 64
+_TOKENS_PER_BLOCK = 1 << 20
 _CELL = np.dtype([("cell", "<u2"), ("count", "<u4")])
 
 
@@ -45,12 +50,14 @@ class Clustering:
         anchors: How many of the most frequent words are exchanged one by one.
         min_anchor_count: How often a word must occur to be one of them.
         smoothing: With how many tokens, per class, the transitions are drawn to the class shares.
+        tolerance: The gain in log-likelihood per token up to which a step counts as converged.
     """
 
     classes: int = 32
     anchors: int = 1024
     min_anchor_count: int = 20
     smoothing: float = 20.0
+    tolerance: float = 1e-3
 
     def __post_init__(self):
         if not (_RESERVED < self.classes < 255 and 0 < self.anchors <= 8192):
@@ -204,39 +211,60 @@ def _anchor_bigrams(docs: DataFrame, anchors: pa.Array) -> np.ndarray:
     return bigrams
 
 
-def cluster_words(docs: DataFrame, settings: Clustering = Clustering()) -> DataFrame:
+def _exchange_others(
+    graph: WordGraph, of_anchors: np.ndarray, price: np.ndarray, settings: Clustering, store: Store
+) -> DataFrame:
+    """Move all words but the anchors until the likelihood, less the prices, has converged.
+
+    Neighbours that move at once may swap classes for ever, so the moves themselves needn't end.
+    """
+    assignment = store(graph.all_in(RARE_CLASS))
+    previous, reached = assignment, -math.inf
+    while True:
+        of_others, sizes = graph.class_bigrams(assignment)
+        counts = of_anchors + of_others
+        likelihood = _growth(0, counts).sum() - 2 * _growth(0, counts.sum(axis=1)).sum()
+        likelihood -= sizes[sizes > 0] @ price[sizes > 0]
+        if likelihood <= reached + settings.tolerance * counts.sum():
+            return assignment if likelihood >= reached else previous
+        after = np.log(transition_probabilities(counts, settings.smoothing))
+        before = np.log(transition_probabilities(counts.T, settings.smoothing))
+        previous, reached = assignment, likelihood
+        assignment = store(graph.moved(assignment, np.hstack([before, after]).T, price))
+
+
+def cluster_words(
+    docs: DataFrame, settings: Clustering = Clustering(), keep: Store = scratch_table
+) -> DataFrame:
     """Every distinct token of the documents' `text`, as `word`, `n` (its count) and `word_class`.
 
     A word that is no anchor leaves the rare class only if that gains more likelihood than it
     costs to name a class, so single occurrences don't teach the model their chance neighbours.
     A null text is empty, repeated rows count each time, and no documents give no words.
+    The result is stored by `keep`.
     """
     classes = settings.classes
     anchors = _find_anchors(docs, settings)
     bigrams = _anchor_bigrams(docs, anchors)
     assigned = exchange(bigrams, classes)
 
-    counts = class_bigrams(bigrams, assigned, classes)
-    after = np.log(transition_probabilities(counts, settings.smoothing))
-    before = np.log(transition_probabilities(counts.T, settings.smoothing))
-    fit = np.hstack([before, after]).T
     price = np.where(np.isin(np.arange(classes), assigned[_RESERVED:]), math.log(classes), np.inf)
     price[RARE_CLASS] = 0
+    of_anchors = class_bigrams(bigrams, assigned, classes)
+    other_tokens = of_anchors[RARE_CLASS].sum()
+    of_anchors[RARE_CLASS] = of_anchors[:, RARE_CLASS] = 0
+    blocks = max(parallelism(docs.sparkSession), math.ceil(other_tokens / _TOKENS_PER_BLOCK))
 
-    def count(texts: pa.Array) -> dict:
+    def fixed(words: pa.Array) -> np.ndarray:
+        anchor = pc.index_in(words, value_set=anchors).fill_null(-1).to_numpy()
+        return np.where(anchor < 0, -1, assigned[anchor])
+
+    def cut(texts: pa.Array) -> dict:
         tokens = tokenize(texts)
-        around = assigned[_anchor_numbers(tokens, anchors)]
-        neighbours = np.concatenate([np.roll(around, 1), classes + np.roll(around, -1)])
-        return _sparse_histograms(tokens.vocabulary, np.tile(tokens.codes, 2), neighbours)
+        return cut_pieces(tokens, fixed(tokens.vocabulary), blocks)
 
-    def move(words: pa.Array, neighbours: np.ndarray) -> dict:
-        anchor = pc.index_in(words, value_set=anchors).fill_null(-1).to_numpy()
-        best = (neighbours @ fit - price).argmax(axis=1)
-        return {
-            "word": words,
-            "n": neighbours[:, :classes].sum(axis=1).astype(np.int64),
-            "word_class": np.where(anchor < 0, best, assigned[anchor]),
-        }
-
-    histograms = map_texts(docs, count, "key string, cells binary", LARGE_CHUNK_BYTES)
-    return _add_up(histograms, 2 * classes, move, "word string, n long, word_class int")
+    table = join_pieces(map_texts(docs, cut, PIECES, LARGE_CHUNK_BYTES), blocks)
+    with kept_in_place(table), scratch_space(docs.sparkSession) as store:
+        graph = WordGraph(table, blocks, classes)
+        assignment = _exchange_others(graph, of_anchors, price, settings, store)
+        return keep(graph.words(assignment, fixed))

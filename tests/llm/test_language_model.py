@@ -66,6 +66,21 @@ def test_words_of_a_kind_share_a_class_even_beyond_the_anchors(spark):
     assert sorted(tuple({classes[word] for word in kind}) for kind in KINDS) == [(2,), (3,), (4,)]
 
 
+def test_words_with_no_anchor_beside_them_are_told_apart_by_their_neighbours(spark):
+    rng = random.Random(0)
+    kinds = ("the", "cat", "ran")
+    common = [" ".join(f"{kind}{rng.randrange(4)}" for kind in kinds * 9) for _ in range(300)]
+    noise = [" ".join(str(rng.random()) for _ in range(1000)) for _ in range(10)]
+    # The words in x stand beside anchors, and those in y only between words in x.
+    outer = "the0 catx ran0 thex cat0 ranx the0 cat0 ran0"
+    inner = "the0 catx rany thex caty ranx they catx ran0"
+    docs = made_up.documents(spark, enumerate([*common, *noise, *[outer] * 200, *[inner] * 10]))
+    with as_if_large(spark):
+        classes = {row.word: row.word_class for row in cluster_words(docs, SETTINGS).collect()}
+    found = [tuple({classes[kind + end] for end in "0xy"}) for kind in kinds]
+    assert sorted(found) == [(2,), (3,), (4,)]
+
+
 @pytest.mark.parametrize("frequent_words", [4, 1000])
 def test_scores_follow_the_formulas(spark, frequent_words):
     rng = random.Random(1)
