@@ -7,6 +7,7 @@ import string
 import zlib
 from collections import Counter
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from callrank.llm import queries
 from callrank.llm.language_model import score_documents
 from callrank.llm.word_classes import RARE_CLASS, Clustering, cluster_words, exchange
+from callrank.llm.word_graph import kept_in_place
 from tests.llm import made_up
 from tests.support import as_if_large, read_rows, records
 
@@ -115,6 +117,19 @@ def test_scores_follow_the_formulas(spark, frequent_words):
         assert row == row | unigram_row(text, counts) | {"score": pytest.approx(score)}
 
 
+def test_a_kept_table_takes_its_shuffle_files_with_it(spark):
+    def shuffle_files() -> set[Path]:
+        disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    dealt = spark.range(100).repartition(2, "id").selectExpr("id", "rand(0) AS draw")
+    with kept_in_place(dealt.repartition(3, "draw")) as table:
+        assert len(table.select("id").collect()) == 100
+        made = shuffle_files() - before
+    assert made and not made & shuffle_files()
+
+
 def test_very_long_words_are_told_apart(spark):
     docs = made_up.documents(spark, [(0, "a" * 3000), (1, "A" * 3000), (2, "a" * 3000 + "b")])
     found = score_documents(docs, F.expr("doc_id > 0")).select("doc_id", "n_known")
