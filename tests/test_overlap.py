@@ -30,7 +30,7 @@ def test_contacts_cross_shuffles_without_their_texts_and_lose_nothing(spark):
             assert not re.search(r"hashpartitioning\([^)]*job#|struct\([^)]*job#", plan)
         found_flags, found_clean, tally = map(records, results)
     assert_same_rows(found_flags, flagged)
-    assert_same_rows(found_clean, clean)
+    assert_same_rows(found_clean, [row | {"label": int(row["y"] == "yes")} for row in clean])
     assert {tuple(row[f] for f in FIELDS): row["train_raw"] for row in tally} == Counter(keys)
 
 
