@@ -54,20 +54,15 @@ def rank_uploads(scored: DataFrame, economics: Economics = DEFAULT_ECONOMICS) ->
 
 
 def ranked_text(ranked: DataFrame, layout: DataFrame) -> DataFrame:
-    """Ranked uploads as lines of comma-separated `text`, sorted by upload and rank.
+    """Ranked uploads as lines of comma-separated `text`, each with its `lead_rank`.
 
-    `layout` holds the accepted uploads. A large upload spans consecutive partitions, of which the
-    first starts with the header.
+    `layout` holds the accepted uploads, whose headers get the rank 0.
     """
     header = "concat('rank,', carried, ',probability,decile,contact_recommended')"
     results = f"{fixed('probability', PUBLISHED_DECIMALS)}, decile, contact_recommended"
     line = f"concat_ws(',', lead_rank, carried, {results})"
-    return (
-        layout.select("upload_id", *named(lead_rank="0L", text=header))
-        .unionByName(ranked.select("upload_id", "lead_rank", *named(text=line)))
-        .orderBy("upload_id", "lead_rank")
-        .drop("lead_rank")
-    )
+    headers = layout.select("upload_id", *named(lead_rank="0L", text=header))
+    return headers.unionByName(ranked.select("upload_id", "lead_rank", *named(text=line)))
 
 
 def with_plans(

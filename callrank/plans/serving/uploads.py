@@ -7,6 +7,7 @@ from callrank.frames import Store, checkpoint, scratch_space
 from callrank.models.scoring import ScoringModel
 from callrank.operators import campaigns, uploads
 from callrank.operators.fingerprints import byte_digests, file_digests
+from callrank.sources.keyed_text import write_text_by_key
 from callrank.sources.model_store import load_final_model
 from callrank.sources.text_files import read_uploads, upload_files
 from callrank.sources.workspace import Workspace
@@ -97,7 +98,7 @@ def score_uploads(spark: SparkSession, data_dir: str, workspace: str | None = No
         rows = ranks.join(checked.select(_UPLOAD, "line_id", "carried"), [_UPLOAD, "line_id"])
         accepted = layout.join(verdicts.where("status = 'accepted'"), _UPLOAD, "left_semi")
         text = campaigns.ranked_text(rows, accepted)
-        text.write.partitionBy(_UPLOAD).text((out / "ranked").path)
+        write_text_by_key(text, _UPLOAD, "lead_rank", out / "ranked")
     return ranks
 
 
