@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from callrank.operators import overlap
+from callrank.operators import joins, overlap
 from callrank.schema import FIELDS, LEVELS
 from callrank.sources.tables import CONTACT_SCHEMA
 from tests import made_up
@@ -41,3 +41,22 @@ def test_a_shared_hash_alone_is_no_overlap(spark):
     overlap.require_no_overlap(one, other)
     with pytest.raises(ValueError, match="1 training rows"):
         overlap.require_no_overlap(one.union(other), other)
+
+
+@pytest.mark.parametrize(("filter_words", "most_joined"), [(1000, 150), (1, 1000)])
+def test_only_contacts_that_may_overlap_are_joined(spark, monkeypatch, filter_words, most_joined):
+    rows, joined = [made_up.contact(i, balance=i) for i in range(1000)], []
+
+    def noting_join(contacts, *arguments, **options):
+        joined.append(contacts.count())
+        return joins.balanced_join(contacts, *arguments, **options)
+
+    monkeypatch.setattr(overlap, "balanced_join", noting_join)
+    monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", filter_words)
+    train, holdout = (spark.createDataFrame(part, CONTACT_SCHEMA) for part in (rows, rows[::10]))
+    with as_if_large(spark):
+        flags = dict(overlap.flag_overlap(train, holdout).select("lead_id", "in_holdout").collect())
+        clean = [row.lead_id for row in overlap.clean_training_rows(train, holdout).collect()]
+    assert flags == {i: i % 10 == 0 for i in range(1000)}
+    assert sorted(clean) == [i for i in range(1000) if i % 10]
+    assert len(joined) == 2 and max(joined) <= most_joined
