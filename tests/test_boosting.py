@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from callrank.learning import bins
+from callrank.learning import bins, training_set
 from callrank.learning.algorithms import Candidate
 from callrank.learning.blocks import Block
 from callrank.learning.preparation import Encoding
@@ -82,3 +82,32 @@ def test_a_fit_that_stops_early_matches_the_conversion_rate(training):
     (mean,) = fitted.score(training.rows).selectExpr("avg(score)").first()
     assert 0 < len(fitted.export().trees) < 50
     assert mean == pytest.approx(training.preparation.conversion_rate, abs=1e-6)
+
+
+def test_small_trees_are_looked_up_and_counted_together():
+    rng, size, counts = np.random.default_rng(1), 5000, [1, 2, 4, 8, 16, 32]
+    inputs, amounts = rng.integers(0, 32, (size, 6)), rng.random((2, size)) / 4
+    binning = bins.Binning([np.arange(31) + 0.5] * 6, [])
+    (rows,) = bins.in_bins(0, iter([Block(inputs, np.zeros(size), np.ones(size))]), binning, 0)
+    admitted = [np.ones((count, 6, 32), bool) for count in counts]
+    for tree, own in enumerate(admitted):
+        own[:, tree] = np.arange(len(own))[:, None] == np.arange(32) % len(own)
+    groups = list(rows.groups(bins.leaf_masks(np.vstack(admitted).reshape(-1, 192)), counts))
+    assert (np.transpose(groups) == 1 + inputs % counts).all()
+
+    groupings = [(own * (rng.random(size) < 0.8), count) for own, count in zip(groups, counts)]
+    amounts = bins.row_amounts(*amounts)
+    alone = [rows.histogram([grouping], amounts, 192) for grouping in groupings]
+    assert (rows.histogram(groupings, amounts, 192) == np.hstack(alone)).all()
+    assert len(list(bins._combined(groupings))) == 4
+
+
+def test_fits_share_their_bins_and_take_only_their_share_of_tasks(training, monkeypatch):
+    monkeypatch.setattr(training_set, "_SMALLEST_PARTITION", 5)
+    alone, fold = (TrainingSet(training.rows, training.preparation, side_by_side=n) for n in (1, 5))
+    binned = [own.binned(Encoding.NATIVE, Balance.NONE) for own in (alone, fold)]
+    assert [rows.getNumPartitions() for _, rows in binned] == [4, 2]
+
+    monkeypatch.setattr(training_set, "learn_binning", None)
+    candidate = Candidate.usual("boosted").with_settings(max_trees=3).balanced_by(Balance.WEIGHTS)
+    assert candidate.fit(alone).export() == candidate.fit(fold).export()
