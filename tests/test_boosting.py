@@ -111,3 +111,11 @@ def test_fits_share_their_bins_and_take_only_their_share_of_tasks(training, monk
     monkeypatch.setattr(training_set, "learn_binning", None)
     candidate = Candidate.usual("boosted").with_settings(max_trees=3).balanced_by(Balance.WEIGHTS)
     assert candidate.fit(alone).export() == candidate.fit(fold).export()
+
+
+def test_oversampled_slots_are_cut_once_and_no_row_is_lost(training):
+    binning, rows = training.binned(Encoding.ONE_HOT, Balance.SMOTE)
+    preparation = training.preparation
+    assert {tuple(cuts) for cuts in binning.cuts[-len(preparation.slots) :]} - {()} == {(0.5,)}
+    classes = rows.map(lambda own: np.bincount(own.labels, minlength=2)).sum()
+    assert list(classes) == [preparation.rows - preparation.conversions] * 2
