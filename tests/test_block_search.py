@@ -23,3 +23,15 @@ def test_a_block_is_searched_exactly_without_copying_its_distances(k):
     rows = np.concatenate([row for _, row, _ in found]).reshape(-1, k)
     assert (rows == squared.argsort(kind="stable")[:, :k]).all()
     assert peak < 12e6
+
+
+def test_visitors_with_few_rows_in_reach_need_no_further_bound(monkeypatch):
+    monkeypatch.setattr(neighbours, "_kth_at_most", None)
+    x = np.random.default_rng(0).random(size := neighbours.BLOCK_ROWS) * 10
+    block = pa.table({"x": x, "flags": np.arange(size) % 16, "reach": np.full(size, 1e-3)})
+    parts = neighbours._closest(block[:300], block, ["x"], 51)
+    query, row, squared = map(np.concatenate, zip(*parts))
+
+    exact = (x[:300, None] - x) ** 2 + (np.arange(300)[:, None] % 16 != np.arange(size) % 16)
+    found = zip(query[squared <= 1e-3], row[squared <= 1e-3])
+    assert sorted(found) == list(zip(*np.nonzero(exact <= 1e-3)))
