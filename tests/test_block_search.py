@@ -35,3 +35,43 @@ def test_visitors_with_few_rows_in_reach_need_no_further_bound(monkeypatch):
     exact = (x[:300, None] - x) ** 2 + (np.arange(300)[:, None] % 16 != np.arange(size) % 16)
     found = zip(query[squared <= 1e-3], row[squared <= 1e-3])
     assert sorted(found) == list(zip(*np.nonzero(exact <= 1e-3)))
+
+
+def test_a_visitor_is_compared_only_with_the_cells_in_its_reach(monkeypatch):
+    rng, size, k = np.random.default_rng(0), neighbours.BLOCK_ROWS, 5
+    # Whole numbers give many ties, also exactly at the reach.
+    x, flags = rng.integers(0, 400, size).astype(float), rng.integers(0, 16, size)
+    same = {"label": np.zeros(size, np.int32), "home": np.zeros(size), "reach": np.full(size, 2.0)}
+    block = pa.table({"lead_id": np.arange(size), "x": x, "flags": flags, **same})
+    closest, pairs = neighbours._closest, []
+
+    def counted(queries, rows, *settings):
+        pairs.append(len(queries) * len(rows))
+        return closest(queries, rows, *settings)
+
+    monkeypatch.setattr(neighbours, "_closest", counted)
+    found = neighbours._candidates(block, block, numbers=["x"], k=k).to_pylist()
+    assert sum(pairs) < size**2 / 8 and len(found) == size
+    for row in found:
+        lead = row["lead_id"]
+        exact = (x[lead] - x) ** 2 + np.bitwise_count(flags[lead] ^ flags)
+        wanted = sorted(zip(exact[exact <= 2], np.flatnonzero(exact <= 2)))[:k]
+        assert sorted(own for own in zip(row["squared"], row["ids"]) if own[0] <= 2) == wanted
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 4])
+def test_a_leads_lists_are_merged_across_batches(batch_rows):
+    lists = {
+        "lead_id": [1, 1, 1, 2],
+        "ids": [[7, 8], [9], [5, 6], [7]],
+        "squared": [[4.0, 9.0], [1.0], [4.0, 16.0], [0.0]],
+        "labels": [[0, 0], [1], [1, 0], [0]],
+    }
+    merged = neighbours._merged(iter(pa.table(lists).to_batches(batch_rows)), 2)
+    rows = [tuple(row.values()) for batch in merged for row in batch.to_pylist()]
+    assert rows == [(1, 1, 9, 1, 1.0), (1, 2, 5, 1, 2.0), (2, 1, 7, 0, 0.0)]
+
+
+def test_a_block_without_visitors_gives_no_candidates():
+    block = pa.table({name: [0] for name in ("lead_id", "label", "home", "flags", "x", "reach")})
+    assert len(neighbours._candidates(block[:0], block, numbers=["x"], k=3)) == 0
