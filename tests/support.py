@@ -65,6 +65,17 @@ def as_if_large(spark):
             spark.conf.unset(name)
 
 
+@contextmanager
+def job_group(spark, name: str):
+    """Give a function that lists the Spark jobs that the block has run."""
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        yield lambda: context.statusTracker().getJobIdsForGroup(name)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def run_jobs(spark, data_dir: str, names, **options) -> dict[str, Future]:
     """Run jobs side by side. Each future gives one job's rows, or raises its error."""
     with ThreadPoolExecutor(6) as pool:

@@ -12,6 +12,7 @@ from callrank.learning.preparation import Encoding
 from callrank.learning.training_set import Balance, TrainingSet
 from callrank.models import trees
 from callrank.sources.contacts import clean_train
+from tests.support import job_group
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +120,24 @@ def test_oversampled_slots_are_cut_once_and_no_row_is_lost(training):
     assert {tuple(cuts) for cuts in binning.cuts[-len(preparation.slots) :]} - {()} == {(0.5,)}
     classes = rows.map(lambda own: np.bincount(own.labels, minlength=2)).sum()
     assert list(classes) == [preparation.rows - preparation.conversions] * 2
+
+
+def test_related_inputs_share_a_code_wherever_they_stand():
+    fine = np.random.default_rng(2).integers(0, 32, (5000, 4))
+    inputs = np.hstack([fine, fine // 4, fine // 16])
+    binning = bins.Binning([np.arange(top) + 0.5 for top in inputs.max(axis=0)], [])
+    (rows,) = bins.in_bins(0, iter([Block(inputs, np.zeros(5000), np.ones(5000))]), binning, 0)
+    assert len(rows.codes) == 2
+    assert (rows.table() == inputs + np.cumsum([0, *binning.sizes[:-1]])).all()
+
+
+def test_storing_margins_takes_no_jobs_and_leaves_nothing_behind(spark, training):
+    candidate = Candidate.usual("boosted").with_settings(max_trees=52, stopping_share=0)
+    training.binned(candidate.encoding, candidate.balance, 0)
+    context = spark.sparkContext
+    stored = set(context._jsc.getPersistentRDDs())
+    with job_group(spark, "margins") as jobs:
+        candidate.with_settings(max_depth=1).fit(training)
+    # Besides the trees: a census, two checkpoints and the steps that level the base margin.
+    assert len(jobs()) <= 52 + 7
+    assert set(context._jsc.getPersistentRDDs()) <= stored
