@@ -141,3 +141,13 @@ def test_storing_margins_takes_no_jobs_and_leaves_nothing_behind(spark, training
     # Besides the trees: a census, two checkpoints and the steps that level the base margin.
     assert len(jobs()) <= 52 + 7
     assert set(context._jsc.getPersistentRDDs()) <= stored
+
+
+def test_a_fold_of_one_partition_gets_the_same_trees_from_one_job(spark, training):
+    candidate = Candidate.usual("boosted").with_settings(learning_rate=0.5, leaf_rows=2)
+    fold = TrainingSet(training.rows, training.preparation, side_by_side=5)
+    fold.binned(candidate.encoding, candidate.balance)
+    with job_group(spark, "small fold") as jobs:
+        fitted = candidate.fit(fold)
+    assert len(jobs()) == 1
+    assert fitted.export() == candidate.fit(training).export()
